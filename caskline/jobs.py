@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskline.operators import history, staging, standardize
+from caskline.operators import audits, history, profiling, quality, segments, staging, standardize
+from caskline.operators.materialize import materialize
 from caskline.plans import fact as fact_plan
-from caskline.plans import marts
+from caskline.plans import insights, marts
 from caskline.sources import tables
 
 # Run time of the store snapshot applied by the store jobs.
@@ -75,3 +76,213 @@ def county_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.store_mart(build_fact_sales(spark, source_dir), dim_store(spark, source_dir))
+
+
+# --- executive, category and vendor analyses -------------------------------
+
+def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.executive_kpis(build_fact_sales(spark, source_dir))
+
+
+def daily_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.daily_moving_average(build_fact_sales(spark, source_dir))
+
+
+def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.category_revenue(category_mart(spark, source_dir))
+
+
+def category_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.category_kpis(category_mart(spark, source_dir))
+
+
+def category_momentum(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.category_momentum(category_mart(spark, source_dir))
+
+
+def category_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.category_trends(materialize(category_mart(spark, source_dir)))
+
+
+def growth_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.growth_matrix(category_mart(spark, source_dir))
+
+
+def overall_vendor_hhi(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.overall_hhi(vendor_mart(spark, source_dir))
+
+
+def top_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.top_vendors(vendor_mart(spark, source_dir))
+
+
+def vendor_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.vendor_pareto(vendor_mart(spark, source_dir))
+
+
+def vendor_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.vendor_scorecard(materialize(vendor_mart(spark, source_dir)))
+
+
+# --- county and store analyses ------------------------------------------------
+
+def county_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.county_kpis(county_mart(spark, source_dir))
+
+
+def county_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.county_revenue(county_mart(spark, source_dir))
+
+
+def approx_active_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.approx_active_stores(build_fact_sales(spark, source_dir))
+
+
+def store_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.store_kpis(store_mart(spark, source_dir))
+
+
+def top_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.top_stores(store_mart(spark, source_dir))
+
+
+def store_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.store_efficiency(store_mart(spark, source_dir))
+
+
+def top_efficient_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.top_efficient_stores(store_mart(spark, source_dir))
+
+
+def revenue_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.revenue_risk(store_mart(spark, source_dir))
+
+
+def store_health_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.store_health_report(store_mart(spark, source_dir))
+
+
+def segment_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_stores(store_mart(spark, source_dir))
+
+
+# --- dashboard filters ----------------------------------------------------------
+
+# Filter choices of the sales explorer page.
+FILTER_START, FILTER_END = "2024-11-01", "2025-02-28"
+FILTER_CATEGORIES = ("VODKA", "RUM")
+
+
+def filter_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.filter_sales(build_fact_sales(spark, source_dir), FILTER_START, FILTER_END,
+                                 list(FILTER_CATEGORIES), [])
+
+
+def filter_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = materialize(build_fact_sales(spark, source_dir))
+    return insights.filter_domains(fact, marts.category_mart(fact), marts.vendor_mart(fact))
+
+
+# --- audits, cleaning and profiling ---------------------------------------------
+
+# Word searched by the vendor-variant lookup.
+VARIANT_NEEDLE = "SPIRITS"
+
+
+def audit_unmapped_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_unmapped_categories(standardize_sales(spark, source_dir))
+
+
+def audit_unmapped_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_unmapped_vendors(standardize_sales(spark, source_dir))
+
+
+def strip_legal_suffix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.cleaned_vendor_names(tables.invoice_lines(spark, source_dir))
+
+
+def primary_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.primary_vendor_names(tables.invoice_lines(spark, source_dir))
+
+
+def find_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.find_variants(tables.invoice_lines(spark, source_dir), VARIANT_NEEDLE)
+
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.profile_columns(tables.invoice_lines(spark, source_dir))
+
+
+def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.value_counts(tables.invoice_lines(spark, source_dir), "vendor_name")
+
+
+def missing_county_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.missing_value_context(tables.invoice_lines(spark, source_dir), "county",
+                                           ["city", "address", "zipcode"])
+
+
+def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.correlation_matrix(tables.invoice_lines(spark, source_dir))
+
+
+def correlation_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.correlation_by_type(tables.invoice_lines(spark, source_dir))
+
+
+# --- data-quality checks ----------------------------------------------------------
+
+CORE_REQUIRED = ("transaction_date", "city", "revenue", "bottles_sold")
+STORE_METRICS = ("total_revenue", "total_transactions", "total_bottles_sold",
+                 "total_volume_liters")
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique(tables.invoice_lines(spark, source_dir), "invoice_line_no")
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_null(core_sales(spark, source_dir), CORE_REQUIRED, "invoice_id")
+
+
+def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_empty(core_sales(spark, source_dir), ["city", "county"], "invoice_id")
+
+
+def check_between(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_between(core_sales(spark, source_dir), "revenue", "invoice_id")
+
+
+def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_non_negative(store_mart(spark, source_dir), STORE_METRICS, "store_id")
+
+
+def _reconciliation_inputs(fact: DataFrame) -> dict:
+    return {
+        "vendor_mart": (marts.vendor_mart(fact), marts.VENDOR),
+        "county_mart": (marts.county_mart(fact), "county"),
+        "category_mart": (marts.category_mart(fact), "category_name_standardized"),
+    }
+
+
+def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = materialize(build_fact_sales(spark, source_dir))
+    return quality.check_reconciliation(fact, _reconciliation_inputs(fact))
+
+
+def check_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = materialize(build_fact_sales(spark, source_dir))
+    return quality.check_grid(fact, marts.vendor_mart(fact), marts.VENDOR)
+
+
+def check_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = materialize(dim_store(spark, source_dir))
+    return quality.check_coverage(dim, marts.store_mart(build_fact_sales(spark, source_dir), dim))
+
+
+def check_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_churn(store_mart(spark, source_dir))
+
+
+def check_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_inactivity(materialize(store_mart(spark, source_dir)))

@@ -13,11 +13,11 @@ them, and every later window runs on them instead of on sales lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.casts import safe_divide
+from caskline.operators.materialize import materialize, scalar
 from caskline.operators.timeseries import (
     decompose,
     dense_grid,
@@ -30,7 +30,6 @@ from caskline.operators.timeseries import (
     rolling_trend,
     seasonal_index,
 )
-from caskline.session import ensure_checkpoint_dir
 
 VENDOR = "vendor_name_standardized"
 CATEGORY_KEYS = ["category_group", "category_name_standardized"]
@@ -67,23 +66,8 @@ CHURNED = ("CHURNED_90_PLUS", 4)
 NO_ACTIVITY = ("NO_ACTIVITY", 0)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write aggregated rows to the shared checkpoint folder and cut their lineage.
-
-    Without a configured folder the rows are persisted instead, which keeps
-    the lineage for recomputation after a lost executor.
-    """
-    try:
-        ensure_checkpoint_dir(df.sparkSession)
-    except RuntimeError:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
-    return df.checkpoint(eager=True)
-
-
 def _grid_mart(fact: DataFrame, entity: str, with_stores: bool) -> DataFrame:
-    cells = _materialize(monthly_metrics(fact, [entity], with_stores=with_stores))
+    cells = materialize(monthly_metrics(fact, [entity], with_stores=with_stores))
     first, last = month_range(cells)
     metrics = ["total_revenue", "total_volume", "transaction_count"]
     if with_stores:
@@ -141,8 +125,8 @@ def churn_columns(inactivity) -> dict:
 
 def store_mart(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """One row per current store of the dimension with its lifetime metrics and churn stage."""
-    metrics = _materialize(store_metrics(fact))
-    latest = metrics.agg(F.max("last_purchase_date")).first()[0]
+    metrics = materialize(store_metrics(fact))
+    latest = scalar(metrics, F.max("last_purchase_date"))
     current = dim_store.where(F.col("is_current")).select("store_id", "store_name", "county", "city")
     joined = current.join(metrics, "store_id", "left")
     inactivity = (F.datediff(F.lit(latest), F.col("last_purchase_date")).cast("bigint")

@@ -28,6 +28,45 @@ DEPENDS: dict[str, list[str]] = {
     "county_mart": ["build_fact_sales"],
     "category_mart": ["build_fact_sales"],
     "store_mart": ["build_fact_sales", "dim_store"],
+    "executive_kpis": ["build_fact_sales"],
+    "daily_moving_average": ["build_fact_sales"],
+    "category_revenue": ["category_mart"],
+    "category_kpis": ["category_mart"],
+    "category_momentum": ["category_mart"],
+    "category_trends": ["category_mart"],
+    "growth_matrix": ["category_mart"],
+    "overall_vendor_hhi": ["vendor_mart"],
+    "top_vendors": ["vendor_mart"],
+    "vendor_pareto": ["vendor_mart"],
+    "vendor_scorecard": ["vendor_mart"],
+    "county_kpis": ["county_mart"],
+    "county_revenue": ["county_mart"],
+    "store_kpis": ["store_mart"],
+    "top_stores": ["store_mart"],
+    "store_efficiency": ["store_mart"],
+    "top_efficient_stores": ["store_mart"],
+    "revenue_risk": ["store_mart"],
+    "store_health_report": ["store_mart"],
+    "filter_sales": ["build_fact_sales"],
+    "filter_domains": ["build_fact_sales", "category_mart", "vendor_mart"],
+    "audit_unmapped_categories": ["standardize_sales"],
+    "audit_unmapped_vendors": ["standardize_sales"],
+    "strip_legal_suffix": [],
+    "primary_vendor": [],
+    "find_variants": [],
+    "profile_columns": [],
+    "value_counts": [],
+    "missing_county_context": [],
+    "correlation_by_type": [],
+    "check_unique": [],
+    "check_not_null": ["core_sales"],
+    "check_not_empty": ["core_sales"],
+    "check_between": ["core_sales"],
+    "check_non_negative": ["store_mart"],
+    "check_grid": ["build_fact_sales", "vendor_mart"],
+    "check_coverage": ["dim_store", "store_mart"],
+    "check_churn": ["store_mart"],
+    "check_inactivity": ["store_mart"],
 }
 
 
