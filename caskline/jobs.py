@@ -9,12 +9,15 @@ except where a top-k is the report itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskline.operators import audits, history, profiling, quality, segments, staging, standardize
 from caskline.operators.materialize import materialize
 from caskline.plans import fact as fact_plan
-from caskline.plans import insights, marts
-from caskline.sources import tables
+from caskline.plans import build, insights, marts
+from caskline.session import new_work_dir
+from caskline.sources import feed, landing, ledger, tables
+from caskline.streaming import jobs as streaming
 
 # Run time of the store snapshot applied by the store jobs.
 SNAPSHOT_RUN_AT = "2025-07-04 06:30:00"
@@ -286,3 +289,125 @@ def check_churn(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_inactivity(materialize(store_mart(spark, source_dir)))
+
+
+def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = tables.invoice_lines(spark, source_dir)
+    core = materialize(core_sales(spark, source_dir))
+    fact = materialize(build_fact_sales(spark, source_dir))
+    dim = materialize(dim_store(spark, source_dir))
+    vendor = materialize(marts.vendor_mart(fact))
+    county = materialize(marts.county_mart(fact))
+    category = materialize(marts.category_mart(fact))
+    store = materialize(marts.store_mart(fact, dim))
+    checks = build.quality_checks(raw, core, fact, vendor, county, category, dim, store)
+    return build.run_quality_suite(checks, new_work_dir(spark, "quality"))
+
+
+# --- landing, feed pages and the count ledger ---------------------------------------
+
+# Sale month selected by the month slice, and the cursor day of the incremental extract.
+SLICE_YEAR, SLICE_MONTH = 2024, 12
+EXTRACT_CURSOR = "2025-03-01"
+
+
+def ingest_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.ingest_feed_pages(tables.feed_pages(spark, source_dir))
+
+
+def land_raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = new_work_dir(spark, "landed")
+    landing.land_batch(spark, tables.invoice_lines(spark, source_dir), target)
+    return landing.read_landed(spark, target)
+
+
+def month_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.month_slice(tables.invoice_lines(spark, source_dir), SLICE_YEAR, SLICE_MONTH)
+
+
+def cursor_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.cursor_extract(tables.invoice_lines(spark, source_dir), EXTRACT_CURSOR)
+
+
+def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.union_batches(tables.invoice_lines(spark, source_dir),
+                                 ingest_feed_pages(spark, source_dir))
+
+
+def expected_count_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger.expected_count_ledger(tables.count_checks(spark, source_dir),
+                                        tables.invoice_lines(spark, source_dir))
+
+
+# --- incremental refreshes ------------------------------------------------------------
+
+# Loads before this id form the first run of the incremental jobs; later loads the second.
+FIRST_RUN_BEFORE_LOAD = "1743465600"
+
+
+def incremental_stage_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = tables.invoice_lines(spark, source_dir)
+    target = new_work_dir(spark, "staged")
+    build.refresh_staged(spark, raw.where(raw.load_id < FIRST_RUN_BEFORE_LOAD), target)
+    build.refresh_staged(spark, raw, target)
+    return build.read_staged(spark, target)
+
+
+def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = tables.invoice_lines(spark, source_dir)
+    aliases = (tables.vendor_aliases(spark, source_dir), tables.category_aliases(spark, source_dir))
+    target = new_work_dir(spark, "fact")
+    first = fact_plan.build_fact(raw.where(raw.load_id < FIRST_RUN_BEFORE_LOAD), *aliases)
+    build.refresh_fact(spark, first, target)
+    full = fact_plan.build_fact(raw, *aliases)
+    build.refresh_fact(spark, full, target)
+    return build.read_fact(spark, target, full.schema)
+
+
+# --- builds ---------------------------------------------------------------------------------
+
+def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.full_refresh_build(
+        spark, tables.invoice_lines(spark, source_dir), tables.vendor_aliases(spark, source_dir),
+        tables.category_aliases(spark, source_dir), tables.store_versions(spark, source_dir),
+        new_work_dir(spark, "build"), SNAPSHOT_RUN_AT)
+
+
+def serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = materialize(build_fact_sales(spark, source_dir))
+    dim = materialize(dim_store(spark, source_dir))
+    views = build.serving_views(fact, materialize(marts.store_mart(fact, dim)),
+                                marts.category_mart(fact), marts.vendor_mart(fact),
+                                marts.county_mart(fact))
+    rows = None
+    for name, view in views.items():
+        one = view.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("view_name"), F.lit(", ".join(view.columns)).alias("columns"), "rows")
+        rows = one if rows is None else rows.unionByName(one)
+    return rows
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def stream_land_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-landing")
+    lines = streaming.file_stream(spark, source_dir, tables.RAW_SCHEMA, "invoice_lines.parquet")
+    streaming.stream_land_lines(spark, lines, f"{work}/landed", f"{work}/_checkpoint") \
+        .awaitTermination()
+    return landing.read_landed(spark, f"{work}/landed")
+
+
+def stream_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-feed")
+    pages = streaming.file_stream(spark, source_dir, tables.FEED_PAGE_SCHEMA, "feed_pages.parquet")
+    streaming.stream_feed_pages(spark, pages, f"{work}/pages", f"{work}/seen",
+                                f"{work}/_checkpoint").awaitTermination()
+    return streaming.read_feed_lines(spark, f"{work}/pages")
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-daily")
+    lines = streaming.file_stream(spark, source_dir, tables.RAW_SCHEMA, "invoice_lines.parquet")
+    streaming.stream_daily_revenue(spark, lines, f"{work}/latest", f"{work}/daily",
+                                   f"{work}/_checkpoint").awaitTermination()
+    return streaming.read_daily(spark, f"{work}/daily")

@@ -67,6 +67,20 @@ DEPENDS: dict[str, list[str]] = {
     "check_coverage": ["dim_store", "store_mart"],
     "check_churn": ["store_mart"],
     "check_inactivity": ["store_mart"],
+    "check_reconciliation": ["build_fact_sales", "vendor_mart", "county_mart", "category_mart"],
+    "run_quality_suite": ["check_unique", "check_not_null", "check_not_empty", "check_between",
+                          "check_non_negative", "check_reconciliation", "check_grid",
+                          "check_coverage", "check_churn", "check_inactivity"],
+    "ingest_feed_pages": [],
+    "land_raw_lines": [],
+    "month_slice": [],
+    "cursor_extract": [],
+    "union_batches": ["ingest_feed_pages"],
+    "expected_count_ledger": [],
+    "incremental_stage_sales": ["stage_sales"],
+    "stream_land_lines": ["land_raw_lines"],
+    "stream_feed_pages": ["ingest_feed_pages"],
+    "stream_daily_revenue": ["stage_sales"],
 }
 
 
