@@ -58,18 +58,22 @@ def _partition_path(cols: Sequence[str], row) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      files_per_partition: int = 1, sort_cols: Sequence[str] = (),
-                      salt_key: str | None = None) -> None:
-    """Overwrite the partitions present in ``df`` (dynamic overwrite), ``files_per_partition``
-    files each, rows sorted within files so Parquet statistics can skip data."""
-    cols = [F.col(c) for c in partition_cols]
-    if files_per_partition > 1 and salt_key:
-        cols.append(F.pmod(F.xxhash64(salt_key), F.lit(files_per_partition)))
-    out = df.repartition(*cols)
+                      sort_cols: Sequence[str] = (), dynamic: bool = True) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, rows sorted within files so Parquet
+    statistics can skip data.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks: a
+    month holding a third of all rows is split over several files, small
+    months are packed together.  With ``dynamic`` only the partitions present
+    in ``df`` are replaced; otherwise the whole table is.
+    """
+    out = df.hint("rebalance", *partition_cols)
     if sort_cols:
-        out = out.sortWithinPartitions(*sort_cols)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols).parquet(path))
+        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
+    writer = out.write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_cols).parquet(path)
 
 
 def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, key: str,

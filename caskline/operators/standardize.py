@@ -19,6 +19,11 @@ from caskline.operators.joins import lookup_join
 # Group and spirit type given to categories without a match.
 OTHER = "OTHER"
 
+# Column layouts of the two alias lists, as DDL strings.
+VENDOR_ALIAS_COLS = "raw_vendor_name string, canonical_vendor_name string, notes string"
+CATEGORY_ALIAS_COLS = ("raw_category_name string, canonical_category string, "
+                       "category_group string, spirit_type string")
+
 STANDARDIZED_EXTRA = [
     "vendor_key", "category_key", "vendor_name_standardized", "vendor_mapping_match",
     "category_name_standardized", "category_mapping_match", "category_group", "spirit_type",

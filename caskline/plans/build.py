@@ -32,10 +32,10 @@ CORE_REQUIRED = ("transaction_date", "city", "revenue", "bottles_sold")
 
 
 def _save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a table (replacing it) and return the stored copy."""
+    """Write a table (replacing it whole) and return the stored copy."""
     spark = df.sparkSession
     if partition_by:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        write_partitioned(df, path, partition_by, dynamic=False)
     else:
         df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -43,17 +43,27 @@ def _save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
 
 # --- incremental refreshes -------------------------------------------------------
 
+# The staged table is partitioned by the month of its transaction date: daily
+# folders would hold too little data per file at any realistic volume.
+STAGED_PARTITION = "transaction_month"
+
+
+def with_staged_partition(staged: DataFrame) -> DataFrame:
+    return staged.withColumn(STAGED_PARTITION, F.trunc("transaction_date", "month"))
+
+
 def refresh_staged(spark: SparkSession, raw: DataFrame, target: str) -> list:
     """Stage only loads newer than the target's newest load and merge them by invoice_id."""
-    schema = staging.stage_sales(raw.limit(0)).schema
+    schema = with_staged_partition(staging.stage_sales(raw.limit(0))).schema
     last = max_value(spark, target, schema, "load_id")
-    updates = staging.stage_sales(new_loads(raw, last))
-    return merge_partitions(spark, target, updates, "invoice_id", ["transaction_date"],
-                            newest=[F.col("load_id").desc(), F.col("row_id").desc()])
+    updates = with_staged_partition(staging.stage_sales(new_loads(raw, last)))
+    return merge_partitions(spark, target, updates, "invoice_id", [STAGED_PARTITION],
+                            newest=[F.col("load_id").desc(), F.col("row_id").desc()],
+                            sort_cols=["store_id", "invoice_id"])
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
-    schema = staging.stage_sales(spark.createDataFrame([], RAW_SCHEMA)).schema
+    schema = with_staged_partition(staging.stage_sales(spark.createDataFrame([], RAW_SCHEMA))).schema
     return spark.read.schema(schema).parquet(target).select(*staging.STAGED_COLUMNS)
 
 
@@ -63,7 +73,8 @@ def refresh_fact(spark: SparkSession, fact: DataFrame, target: str,
     first load) by invoice_id, rewriting only the months that change."""
     last_day = max_value(spark, target, fact.schema, "transaction_date")
     updates = lookback_window(fact, last_day, lookback_days)
-    return merge_partitions(spark, target, updates, "invoice_id", ["sales_month"])
+    return merge_partitions(spark, target, updates, "invoice_id", ["sales_month"],
+                            sort_cols=["store_id", "invoice_id"])
 
 
 def read_fact(spark: SparkSession, target: str, schema) -> DataFrame:
@@ -116,7 +127,8 @@ def full_refresh_build(spark: SparkSession, raw: DataFrame, vendor_aliases: Data
         written.append((name, path))
         return _save(df, path, partition_by)
 
-    staged = keep("staged_sales", staging.stage_sales(raw), ["transaction_date"])
+    staged = keep("staged_sales", with_staged_partition(staging.stage_sales(raw)),
+                  [STAGED_PARTITION]).select(*staging.STAGED_COLUMNS)
     core = keep("core_sales", staging.core_sales(staged))
     std = keep("standardized_sales",
                standardize.standardize_sales(core, vendor_aliases, category_aliases))
