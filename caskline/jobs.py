@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caskline.operators import audits, history, profiling, quality, segments, staging, standardize
 from caskline.operators.materialize import materialize
 from caskline.plans import fact as fact_plan
-from caskline.plans import build, insights, marts
+from caskline.plans import build, calendar, insights, marts, monthly
 from caskline.session import new_work_dir
 from caskline.sources import feed, landing, ledger, tables
 from caskline.streaming import jobs as streaming
@@ -411,3 +411,33 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     streaming.stream_daily_revenue(spark, lines, f"{work}/latest", f"{work}/daily",
                                    f"{work}/_checkpoint").awaitTermination()
     return streaming.read_daily(spark, f"{work}/daily")
+
+
+# --- calendars and the monthly close ----------------------------------------------------------
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.dim_date(materialize(build_fact_sales(spark, source_dir)))
+
+
+def dim_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.dim_month(dim_date(spark, source_dir))
+
+
+def monthly_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close the latest fetched month on top of the landed history."""
+    raw = tables.invoice_lines(spark, source_dir)
+    pages = tables.feed_pages(spark, source_dir)
+    work = new_work_dir(spark, "monthly-close")
+    landed, staged, fact = f"{work}/landed", f"{work}/staged", f"{work}/fact"
+    # State before the close: the landed history, staged and in the fact.
+    landing.land_batch(spark, raw, landed)
+    build.refresh_staged(spark, landing.read_landed(spark, landed), staged)
+    history_fact = fact_plan.fact_sales(standardize.standardize_sales(
+        staging.core_sales(build.read_staged(spark, staged)),
+        tables.vendor_aliases(spark, source_dir), tables.category_aliases(spark, source_dir)))
+    build.refresh_fact(spark, history_fact, fact)
+    month = pages.agg(F.max("month")).first()[0]
+    return monthly.monthly_close(
+        spark, month, pages, landed, staged, fact, tables.vendor_aliases(spark, source_dir),
+        tables.category_aliases(spark, source_dir), tables.store_versions(spark, source_dir),
+        tables.count_checks(spark, source_dir), f"{work}/close")

@@ -223,3 +223,20 @@ def test_grid_check_reports_null_vendor(spark):
     out = quality.check_grid(fact, marts.vendor_mart(fact), "vendor_name_standardized").collect()
     assert sorted(r["sales_month"] for r in out) == [month(2025, 1), month(2025, 2)]
     assert all(r["vendor_name_standardized"] is None for r in out)
+
+
+def test_calendar_weeks(spark):
+    from caskline.plans.calendar import dim_date, dim_month
+    fact = fact_rows(spark, [{"transaction_date": dt.date(2021, 3, 1), "revenue": 1.0},
+                             {"transaction_date": dt.date(2025, 6, 1), "revenue": 1.0}])
+    days = dim_date(fact)
+    got = {r["date_day"]: (r["day_of_week"], r["week_of_year"], r["iso_week"])
+           for r in days.where(F.col("date_day").isin(
+               dt.date(2025, 1, 1), dt.date(2025, 1, 5), dt.date(2021, 1, 1))).collect()}
+    assert got == {dt.date(2025, 1, 1): (4, 0, 1), dt.date(2025, 1, 5): (1, 1, 1),
+                   dt.date(2021, 1, 1): (6, 0, 53)}
+    assert days.count() == 365 * 5 + 1
+    q_end = days.where("is_quarter_end").select("date_day").orderBy("date_day").first()[0]
+    assert q_end == dt.date(2021, 3, 31)
+    months = dim_month(days).collect()
+    assert len(months) == 60 and months[0]["year_month_string"] == "2021-01"
