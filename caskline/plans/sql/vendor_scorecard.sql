@@ -10,7 +10,7 @@ p AS (
 s AS (
   SELECT vendor_name_standardized, avg(revenue_share) AS avg_revenue_share,
          CAST(count(*) FILTER (WHERE transaction_count > 0) AS BIGINT) AS months_active,
-         arg_max(mom_growth_pct, sales_month) AS latest_mom_growth
+         max(mom_growth_pct) FILTER (WHERE sales_month = (SELECT max(sales_month) FROM vendor_mart)) AS latest_mom_growth
   FROM vendor_mart GROUP BY 1
 )
 SELECT p.vendor_name_standardized, p.total_revenue, p.rank, p.cum_pct, s.avg_revenue_share,

@@ -1,4 +1,4 @@
-"""Small hand-built inputs for tests."""
+"""Small hand-built inputs for tests; every name and value in them is made up."""
 
 from __future__ import annotations
 
