@@ -53,10 +53,15 @@ def latest_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.latest_store(stage_sales(spark, source_dir))
 
 
+def _snapshot(spark: SparkSession, source_dir: str, staged: DataFrame,
+              as_of: str = SNAPSHOT_RUN_AT) -> DataFrame:
+    return history.snapshot_history(tables.store_versions(spark, source_dir),
+                                    staging.latest_store(staged), as_of)
+
+
 def snapshot_store_history(spark: SparkSession, source_dir: str,
                            as_of: str = SNAPSHOT_RUN_AT) -> DataFrame:
-    return history.snapshot_history(tables.store_versions(spark, source_dir),
-                                    latest_store(spark, source_dir), as_of)
+    return _snapshot(spark, source_dir, stage_sales(spark, source_dir), as_of)
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,8 +82,17 @@ def county_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.county_mart(build_fact_sales(spark, source_dir))
 
 
+def _fact_from_staged(spark: SparkSession, source_dir: str, staged: DataFrame) -> DataFrame:
+    return fact_plan.fact_sales(standardize.standardize_sales(
+        staging.core_sales(staged), tables.vendor_aliases(spark, source_dir),
+        tables.category_aliases(spark, source_dir)))
+
+
 def store_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.store_mart(build_fact_sales(spark, source_dir), dim_store(spark, source_dir))
+    # The fact and the store history both start from the staged lines: stage once.
+    staged = materialize(stage_sales(spark, source_dir))
+    dim = history.dim_store(_snapshot(spark, source_dir, staged))
+    return marts.store_mart(_fact_from_staged(spark, source_dir, staged), dim)
 
 
 # --- executive, category and vendor analyses -------------------------------
@@ -279,8 +293,10 @@ def check_grid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim = materialize(dim_store(spark, source_dir))
-    return quality.check_coverage(dim, marts.store_mart(build_fact_sales(spark, source_dir), dim))
+    staged = materialize(stage_sales(spark, source_dir))
+    dim = materialize(history.dim_store(_snapshot(spark, source_dir, staged)))
+    return quality.check_coverage(
+        dim, marts.store_mart(_fact_from_staged(spark, source_dir, staged), dim))
 
 
 def check_churn(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,9 +309,10 @@ def check_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = tables.invoice_lines(spark, source_dir)
-    core = materialize(core_sales(spark, source_dir))
-    fact = materialize(build_fact_sales(spark, source_dir))
-    dim = materialize(dim_store(spark, source_dir))
+    staged = materialize(stage_sales(spark, source_dir))
+    core = staging.core_sales(staged)
+    fact = materialize(_fact_from_staged(spark, source_dir, staged))
+    dim = materialize(history.dim_store(_snapshot(spark, source_dir, staged)))
     vendor = materialize(marts.vendor_mart(fact))
     county = materialize(marts.county_mart(fact))
     category = materialize(marts.category_mart(fact))
@@ -374,8 +391,9 @@ def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = materialize(build_fact_sales(spark, source_dir))
-    dim = materialize(dim_store(spark, source_dir))
+    staged = materialize(stage_sales(spark, source_dir))
+    fact = materialize(_fact_from_staged(spark, source_dir, staged))
+    dim = history.dim_store(_snapshot(spark, source_dir, staged))
     views = build.serving_views(fact, materialize(marts.store_mart(fact, dim)),
                                 marts.category_mart(fact), marts.vendor_mart(fact),
                                 marts.county_mart(fact))

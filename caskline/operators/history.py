@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caskline.operators.materialize import materialize
+
 HISTORY_COLUMNS = ["store_id", "store_name", "city", "county", "scd_id", "updated_at",
                    "valid_from", "valid_to"]
 CHECK_COLUMNS = ("store_name", "city", "county")
@@ -36,7 +38,8 @@ def snapshot_history(history: DataFrame, current: DataFrame, as_of: dt.datetime
     # Explicit markers tell a matched side with NULL attributes from an absent side.
     cur = current.select(key, *[F.col(c).alias(f"cur_{c}") for c in check_cols],
                          F.lit(True).alias("_cur"))
-    j = open_.join(cur, key, "full_outer")
+    # One row per store; checkpointed because three branches read it.
+    j = materialize(open_.join(cur, key, "full_outer"))
 
     same = F.lit(True)
     for c in check_cols:

@@ -105,6 +105,16 @@ def quality_checks(raw: DataFrame, core: DataFrame, fact: DataFrame, vendor_mart
     }
 
 
+def staged_checks(staged: DataFrame) -> dict[str, DataFrame]:
+    """Checks of the staged table: required values and unique line and row ids."""
+    return {
+        "staged_not_null": quality.check_not_null(
+            staged, ["transaction_date", "store_id", "bottles_sold", "revenue"], "invoice_id"),
+        "staged_unique_invoice_id": quality.check_unique(staged, "invoice_id"),
+        "staged_unique_row_id": quality.check_unique(staged, "row_id"),
+    }
+
+
 def run_quality_suite(checks: Mapping[str, DataFrame], out_dir: str | None = None) -> DataFrame:
     """Violation count and status per check; with ``out_dir`` each check's rows are written
     to ``out_dir/<check>`` and the summary to ``out_dir/summary``."""
@@ -140,7 +150,8 @@ def full_refresh_build(spark: SparkSession, raw: DataFrame, vendor_aliases: Data
     county = keep("county_mart", marts.county_mart(fact))
     category = keep("category_mart", marts.category_mart(fact))
     store = keep("store_mart", marts.store_mart(fact, dim))
-    checks = quality_checks(raw, core, fact, vendor, county, category, dim, store)
+    checks = {**staged_checks(staged),
+              **quality_checks(raw, core, fact, vendor, county, category, dim, store)}
     summary = run_quality_suite(checks, f"{out_dir}/checks")
     written.append(("quality_summary", f"{out_dir}/checks/summary"))
     failed = summary.where(F.col("status") == "FAIL").count()

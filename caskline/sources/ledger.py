@@ -44,3 +44,15 @@ def expected_count_ledger(checks: DataFrame, raw: DataFrame) -> DataFrame:
     return joined.select(
         "partition", "expected_rows", "checked_at", landed.alias("landed_rows"),
         (landed - F.col("expected_rows")).alias("difference"))
+
+
+def write_ledger(ledger: DataFrame, path: str) -> None:
+    """Replace the stored ledger (one row per month) as a single CSV file with a header."""
+    (ledger.coalesce(1).write.mode("overwrite").option("header", True)
+           .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+
+
+def read_ledger(spark, path: str) -> DataFrame:
+    return (spark.read.option("header", True)
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .schema("partition string, expected_rows bigint, checked_at timestamp").csv(path))
