@@ -71,6 +71,8 @@ DEPENDS: dict[str, list[str]] = {
     "run_quality_suite": ["check_unique", "check_not_null", "check_not_empty", "check_between",
                           "check_non_negative", "check_reconciliation", "check_grid",
                           "check_coverage", "check_churn", "check_inactivity"],
+    "dim_date": ["build_fact_sales"],
+    "dim_month": ["dim_date"],
     "ingest_feed_pages": [],
     "land_raw_lines": [],
     "month_slice": [],
