@@ -73,7 +73,8 @@ def _grid_mart(fact: DataFrame, entity: str, with_stores: bool) -> DataFrame:
     if with_stores:
         metrics.append("active_stores")
     grid = dense_grid(cells, entity, first, last, metrics)
-    return monthly_hhi(period_growth(market_share(grid), [entity]))
+    # Both per-month windows first, so they share one exchange; then the per-entity lags.
+    return period_growth(monthly_hhi(market_share(grid)), [entity])
 
 
 def vendor_mart(fact: DataFrame) -> DataFrame:
