@@ -62,27 +62,52 @@ def check_non_negative(df: DataFrame, cols: Sequence[str], key: str) -> DataFram
 
 
 def check_reconciliation(fact: DataFrame, marts: Mapping[str, tuple[DataFrame, str]],
-                         metric: str = "revenue", threshold: float = 0.01) -> DataFrame:
-    """Per mart, month and entity present in both: mart total minus fact sum beyond ``threshold``.
-
-    ``marts`` maps a mart name to (mart, entity column).  Matching is an inner
-    join, so a NULL entity never matches.
+                         metric: str = "revenue", threshold: float = 0.01,
+                         strict: bool = False) -> DataFrame:
+    """Per mart, month and entity: mart total minus fact sum beyond ``threshold``.
+
+    ``marts`` maps a mart name to (mart, entity column).  By default pairs are
+    matched with an inner join, so only VALUE_MISMATCH can be reported and a
+    NULL entity never matches.  With ``strict`` the sides are fully joined
+    (NULL-safe): a fact pair without a mart row is MISSING_IN_GOLD, and a mart
+    row with lines but no fact pair is MISSING_IN_FACT; zero-filled grid rows
+    are ignored.
     """
     out = None
     for name, (mart, entity) in marts.items():
-        fact_side = (fact.where(F.col("sales_month").isNotNull() & F.col(entity).isNotNull())
+        fact_side = (fact.where(F.col("sales_month").isNotNull()
+                                & (F.col(entity).isNotNull() | F.lit(strict)))
                      .groupBy("sales_month", entity)
                      .agg(F.sum(metric).alias(f"fact_{metric}")))
-        mart_side = (mart.where(F.col(entity).isNotNull())
-                     .groupBy("sales_month", entity)
+        mart_rows = mart.where(F.col(entity).isNotNull() | F.lit(strict))
+        if strict and "transaction_count" in mart.columns:
+            mart_rows = mart_rows.where(F.col("transaction_count") > 0)
+        mart_side = (mart_rows.groupBy("sales_month", entity)
                      .agg(F.sum(f"total_{metric}").alias(f"mart_{metric}")))
-        diff = (mart_side.join(fact_side, ["sales_month", entity], "inner")
-                .select(F.lit(name).alias("mart"), "sales_month",
-                        F.col(entity).alias("entity"), f"mart_{metric}", f"fact_{metric}",
-                        (F.col(f"mart_{metric}") - F.col(f"fact_{metric}")).alias("diff"))
-                .where(F.abs(F.col("diff")) > threshold)
-                .withColumn("test_type", F.lit("VALUE_MISMATCH")))
-        out = diff if out is None else out.unionByName(diff)
+        m, f = mart_side.alias("m"), fact_side.alias("f")
+        if strict:
+            on = (F.col("m.sales_month") == F.col("f.sales_month")) & \
+                F.col(f"m.{entity}").eqNullSafe(F.col(f"f.{entity}"))
+            joined = m.join(f, on, "full_outer").select(
+                F.coalesce("m.sales_month", "f.sales_month").alias("sales_month"),
+                F.coalesce(f"m.{entity}", f"f.{entity}").alias("entity"),
+                F.col(f"m.mart_{metric}").alias(f"mart_{metric}"),
+                F.col(f"f.fact_{metric}").alias(f"fact_{metric}"),
+                F.col("m.sales_month").isNull().alias("_no_mart"),
+                F.col("f.sales_month").isNull().alias("_no_fact"))
+        else:
+            joined = m.join(f, ["sales_month", entity], "inner").select(
+                "sales_month", F.col(entity).alias("entity"), f"mart_{metric}", f"fact_{metric}",
+                F.lit(False).alias("_no_mart"), F.lit(False).alias("_no_fact"))
+        diff = F.col(f"mart_{metric}") - F.col(f"fact_{metric}")
+        test_type = (F.when(F.col("_no_mart"), F.lit("MISSING_IN_GOLD"))
+                     .when(F.col("_no_fact"), F.lit("MISSING_IN_FACT"))
+                     .when(F.abs(diff) > threshold, F.lit("VALUE_MISMATCH")))
+        found = (joined.select(F.lit(name).alias("mart"), "sales_month", "entity",
+                               f"mart_{metric}", f"fact_{metric}", diff.alias("diff"),
+                               test_type.alias("test_type"))
+                 .where(F.col("test_type").isNotNull()))
+        out = found if out is None else out.unionByName(found)
     return out
 
 

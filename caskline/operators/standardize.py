@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskline.functions.text import normalize_key, strip_unicode
+from caskline.functions.text import normalize_key, primary_vendor, strip_unicode
 from caskline.operators.joins import lookup_join
 
 # Group and spirit type given to categories without a match.
@@ -58,8 +58,15 @@ def category_lookup(aliases: DataFrame) -> DataFrame:
 
 
 def standardize_sales(core: DataFrame, vendor_aliases: DataFrame,
-                      category_aliases: DataFrame) -> DataFrame:
-    """Canonical vendor and category names with fallbacks and audit columns."""
+                      category_aliases: DataFrame, vendor_fallback: str = "name") -> DataFrame:
+    """Canonical vendor and category names with fallbacks and audit columns.
+
+    An unmapped vendor keeps its staged name (``vendor_fallback="name"``), or,
+    with ``vendor_fallback="primary"``, the first firm of a joint name without
+    its legal suffix.
+    """
+    if vendor_fallback not in ("name", "primary"):
+        raise ValueError(f"unknown vendor fallback: {vendor_fallback}")
     keyed = core.withColumns({
         "vendor_key": normalize_key("vendor_name"),
         "category_key": normalize_key("category_name"),
@@ -70,7 +77,9 @@ def standardize_sales(core: DataFrame, vendor_aliases: DataFrame,
         *core.columns,
         "vendor_key",
         "category_key",
-        F.coalesce("vendor_mapping_match", "vendor_name").alias("vendor_name_standardized"),
+        F.coalesce("vendor_mapping_match",
+                   primary_vendor("vendor_name") if vendor_fallback == "primary"
+                   else F.col("vendor_name")).alias("vendor_name_standardized"),
         "vendor_mapping_match",
         F.coalesce("category_mapping_match", "category_name").alias("category_name_standardized"),
         "category_mapping_match",

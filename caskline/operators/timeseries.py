@@ -66,15 +66,23 @@ def market_share(df: DataFrame) -> DataFrame:
               .withColumn("volume_share", safe_divide("total_volume", "state_total_volume")))
 
 
-def period_growth(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Revenue 1 and 12 rows earlier within the entity, and growth as fractions.
+def period_growth(df: DataFrame, keys: Sequence[str], dense: bool = False) -> DataFrame:
+    """Revenue one month and twelve months earlier within the entity, and growth as fractions.
 
-    Lags count rows, so on a sparse series "previous month" is the previous
-    observed month; on a dense grid it is the calendar month before.
+    By default lags count rows, so on a sparse series "previous month" is the
+    previous observed month (on a dense grid, the calendar month before).  With
+    ``dense`` the previous values are those of the calendar month one and
+    twelve months back, NULL when the entity had no row then.
     """
-    w = Window.partitionBy(*keys).orderBy(MONTH)
-    prev_m = F.lag("total_revenue", 1).over(w)
-    prev_y = F.lag("total_revenue", 12).over(w)
+    if dense:
+        index = F.year(MONTH) * 12 + F.month(MONTH)
+        w = Window.partitionBy(*keys).orderBy(index)
+        prev_m = F.max("total_revenue").over(w.rangeBetween(-1, -1))
+        prev_y = F.max("total_revenue").over(w.rangeBetween(-12, -12))
+    else:
+        w = Window.partitionBy(*keys).orderBy(MONTH)
+        prev_m = F.lag("total_revenue", 1).over(w)
+        prev_y = F.lag("total_revenue", 12).over(w)
     return (df.withColumn("prev_month_revenue", prev_m)
               .withColumn("prev_year_revenue", prev_y)
               .withColumn("mom_growth_pct", safe_divide(

@@ -88,10 +88,14 @@ def county_mart(fact: DataFrame) -> DataFrame:
     return mart.select(*COUNTY_MART_COLUMNS)
 
 
-def category_mart(fact: DataFrame) -> DataFrame:
-    """Observed category months with growth, trend, seasonal index and decomposition."""
+def category_mart(fact: DataFrame, dense: bool = False) -> DataFrame:
+    """Observed category months with growth, trend, seasonal index and decomposition.
+
+    Growth compares with the previous observed month; ``dense`` compares with
+    the calendar month before instead.
+    """
     cells = monthly_metrics(fact, CATEGORY_KEYS)
-    mart = decompose(seasonal_index(rolling_trend(period_growth(cells, CATEGORY_KEYS),
+    mart = decompose(seasonal_index(rolling_trend(period_growth(cells, CATEGORY_KEYS, dense),
                                                   CATEGORY_KEYS), CATEGORY_KEYS))
     return mart.select(*CATEGORY_MART_COLUMNS)
 

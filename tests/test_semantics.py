@@ -240,3 +240,40 @@ def test_calendar_weeks(spark):
     assert q_end == dt.date(2021, 3, 31)
     months = dim_month(days).collect()
     assert len(months) == 60 and months[0]["year_month_string"] == "2021-01"
+
+
+def test_strict_reconciliation_reports_missing_rows(spark):
+    fact = fact_rows(spark, [{"transaction_date": dt.date(2025, 1, 5), "revenue": 100.0,
+                              "vendor_name_standardized": v} for v in ("P", None)])
+    mart = spark.createDataFrame(
+        [(month(2025, 2), "Z", 5.0, 1), (month(2025, 3), "Z", 0.0, 0)],
+        "sales_month date, vendor_name_standardized string, total_revenue double, transaction_count bigint")
+    lenient = quality.check_reconciliation(fact, {"vendor_mart": (mart, "vendor_name_standardized")})
+    assert lenient.count() == 0
+    strict = quality.check_reconciliation(
+        fact, {"vendor_mart": (mart, "vendor_name_standardized")}, strict=True).collect()
+    got = sorted((r["entity"] or "", r["test_type"]) for r in strict)
+    assert got == [("", "MISSING_IN_GOLD"), ("P", "MISSING_IN_GOLD"), ("Z", "MISSING_IN_FACT")]
+
+
+def test_primary_vendor_fallback_is_opt_in(spark):
+    raw = raw_lines(spark, [{"vendor_name": "Acme Corp. / Beta Ltd"}])
+    core = staging.core_sales(staging.stage_sales(raw))
+    no_aliases = spark.createDataFrame([], standardize.VENDOR_ALIAS_COLS)
+    cats = spark.createDataFrame([], standardize.CATEGORY_ALIAS_COLS)
+    plain = standardize.standardize_sales(core, no_aliases, cats).first()
+    assert plain["vendor_name_standardized"] == "ACME CORP. / BETA LTD"
+    primary = standardize.standardize_sales(core, no_aliases, cats, vendor_fallback="primary").first()
+    assert primary["vendor_name_standardized"] == "ACME"
+    assert primary["vendor_mapping_match"] is None
+
+
+def test_dense_category_growth_uses_calendar_months(spark):
+    cells = series(spark, "category_name_standardized")
+    sparse = {r["sales_month"].month: r["mom_growth_pct"] for r in marts.category_mart(cells).collect()
+              if r["category_name_standardized"] == "A"}
+    dense = {r["sales_month"].month: r["mom_growth_pct"]
+             for r in marts.category_mart(cells, dense=True).collect()
+             if r["category_name_standardized"] == "A"}
+    assert sparse == {1: None, 3: pytest.approx(0.5)}
+    assert dense == {1: None, 3: None}
