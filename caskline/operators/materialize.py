@@ -1,28 +1,40 @@
 """Cutting lineage and reading scalars.
 
-Aggregated intermediates that feed several branches of a plan (a month range,
-a dataset-wide mean) are checkpointed to the shared folder named by
-``spark.checkpoint.dir``, so the expensive upstream plan runs once and a lost
-executor never forces a rerun from raw lines.
+Intermediates that feed several branches of a plan (staged lines shared by
+the fact and the store history, a month range, a dataset-wide mean) are
+written once as a Parquet table under the shared folder named by
+``spark.checkpoint.dir`` and read back, so the expensive upstream plan runs
+once and a lost executor never forces a rerun from raw lines.  Parquet keeps
+the copy columnar and compressed, which matters when the intermediate is the
+size of the raw data.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 
-from caskline.session import ensure_checkpoint_dir
+from caskline.session import checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` eagerly; persist it when no checkpoint folder is configured."""
+    """Store ``df`` as a Parquet table in the checkpoint folder and return the stored copy.
+
+    Without a configured folder the rows are persisted instead, which keeps
+    the lineage for recomputation after a lost executor.
+    """
+    spark = df.sparkSession
     try:
-        ensure_checkpoint_dir(df.sparkSession)
+        base = checkpoint_dir(spark)
     except RuntimeError:
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         kept.count()
         return kept
-    return df.checkpoint(eager=True)
+    path = f"{base}/caskline-work/stored-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scalar(df: DataFrame, expr: Column):

@@ -52,17 +52,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() usable when only the conf names the folder."""
-    path = checkpoint_dir(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(path)
-    except Exception:
-        pass
-    return path
-
-
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for one run of one job."""
     return f"{checkpoint_dir(spark)}/caskline-work/{label}-{uuid.uuid4().hex[:12]}"
