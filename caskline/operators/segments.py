@@ -18,15 +18,19 @@ from pyspark.sql import functions as F
 from caskline.operators.materialize import materialize
 
 
-def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
-    """Nearest centre index per point (first index wins on ties)."""
+def _nearest(centers: list[tuple[float, float]]):
+    """Index of the nearest centre of the point (x, y); the first index wins on ties."""
     dists = [(F.col("x") - F.lit(cx)) ** 2 + (F.col("y") - F.lit(cy)) ** 2 for cx, cy in centers]
     best = F.lit(0)
     best_d = dists[0]
     for i, d in enumerate(dists[1:], start=1):
         best = F.when(d < best_d, F.lit(i)).otherwise(best)
         best_d = F.least(best_d, d)
-    return points.withColumn("cluster_id", best)
+    return best
+
+
+def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
+    return points.withColumn("cluster_id", _nearest(centers))
 
 
 def _means(assigned: DataFrame, k: int) -> dict[int, tuple[float, float]]:
@@ -42,7 +46,7 @@ def kmeans_segments(points: DataFrame, key: str, x: str, y: str, k: int = 3, see
     distinct_points = pts.select("x", "y").distinct().limit(k).count()
     k = max(1, min(k, distinct_points))
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(features)
+    model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features").fit(features)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     # k-means|| can return fewer centres than asked; add the points farthest from them.
     while len(centers) < k:
@@ -54,8 +58,8 @@ def kmeans_segments(points: DataFrame, key: str, x: str, y: str, k: int = 3, see
         row = far.orderBy(dist.desc(), F.col(key)).select("x", "y").first()
         centers.append((row["x"], row["y"]))
 
-    assigned = materialize(_assign(pts, centers))
     for _ in range(max_steps):
+        assigned = _assign(pts, centers)
         means = _means(assigned, k)
         for i in range(k):
             if i not in means:
@@ -68,12 +72,12 @@ def kmeans_segments(points: DataFrame, key: str, x: str, y: str, k: int = 3, see
                 row = assigned.orderBy(own.desc(), F.col(key)).select("x", "y").first()
                 means[i] = (row["x"], row["y"])
         new_centers = [means[i] for i in range(k)]
-        reassigned = materialize(_assign(pts, new_centers))
-        changed = (reassigned.alias("n").join(assigned.alias("o"), key)
-                   .where(F.col("n.cluster_id") != F.col("o.cluster_id")).limit(1).count())
-        centers, assigned = new_centers, reassigned
-        if changed == 0 and len(_means(assigned, k)) == k:
+        # Converged when no point changes cluster under the recomputed centres.
+        moved = pts.where(_nearest(centers) != _nearest(new_centers)).limit(1).count()
+        centers = new_centers
+        if moved == 0:
             break
+    assigned = materialize(_assign(pts, centers))
     final = _means(assigned, k)
     order = sorted(final, key=lambda i: (final[i][0], final[i][1], i))
     label = {cid: str(rank) for rank, cid in enumerate(order)}
