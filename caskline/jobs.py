@@ -20,7 +20,7 @@ from caskline.sources import feed, landing, ledger, tables
 from caskline.streaming import jobs as streaming
 
 # Run time of the store snapshot applied by the store jobs.
-SNAPSHOT_RUN_AT = "2025-07-04 06:30:00"
+SNAPSHOT_RUN_AT = "2025-07-04 06:30:00+00:00"
 
 
 # --- staging and the fact -------------------------------------------------

@@ -18,7 +18,6 @@ from caskline.operators.incremental import (
     max_value,
     merge_partitions,
     new_loads,
-    read_table_or_none,
     write_partitioned,
 )
 from caskline.plans import fact as fact_plan
@@ -181,11 +180,7 @@ def serving_views(fact: DataFrame, store_mart: DataFrame, category_mart: DataFra
     return views
 
 
-def table_exists(spark: SparkSession, path: str, schema) -> bool:
-    return read_table_or_none(spark, path, schema) is not None
-
-
 __all__ = [
     "full_refresh_build", "quality_checks", "read_fact", "read_staged", "refresh_fact",
-    "refresh_staged", "run_quality_suite", "serving_views", "table_exists", "write_partitioned",
+    "refresh_staged", "run_quality_suite", "serving_views", "staged_checks",
 ]
