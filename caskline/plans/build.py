@@ -7,7 +7,9 @@ tables rather than from raw lines.  Checks report and never abort a build.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from caskline.plans import fact as fact_plan
 from caskline.plans import marts
 from caskline.sources.tables import RAW_SCHEMA
 
+T = TypeVar("T")
+
 LOOKBACK_DAYS = 10
 STORE_METRICS = ("total_revenue", "total_transactions", "total_bottles_sold",
                  "total_volume_liters")
@@ -40,6 +44,14 @@ def _save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], T]], workers: int = 4) -> dict[str, T]:
+    """Run independent Spark jobs from a small thread pool; the scheduler interleaves their
+    stages so small jobs fill idle executors.  Results keep the order of ``tasks``."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 # --- incremental refreshes -------------------------------------------------------
 
 # The staged table is partitioned by the month of its transaction date: daily
@@ -119,7 +131,8 @@ def run_quality_suite(checks: Mapping[str, DataFrame], out_dir: str | None = Non
     to ``out_dir/<check>`` and the summary to ``out_dir/summary``."""
     if out_dir is None:
         return quality.quality_summary(checks)
-    stored = {name: _save(df, f"{out_dir}/{name}") for name, df in checks.items()}
+    stored = run_concurrently({name: (lambda df=df, name=name: _save(df, f"{out_dir}/{name}"))
+                               for name, df in checks.items()})
     return _save(quality.quality_summary(stored), f"{out_dir}/summary")
 
 
@@ -145,16 +158,22 @@ def full_refresh_build(spark: SparkSession, raw: DataFrame, vendor_aliases: Data
                     history.snapshot_history(store_history, staging.latest_store(staged), as_of))
     dim = keep("dim_store", history.dim_store(snapshot))
     fact = keep("fact_sales", fact_plan.fact_sales(std), ["sales_month"])
-    vendor = keep("vendor_mart", marts.vendor_mart(fact))
-    county = keep("county_mart", marts.county_mart(fact))
-    category = keep("category_mart", marts.category_mart(fact))
-    store = keep("store_mart", marts.store_mart(fact, dim))
+    built = run_concurrently({
+        "vendor_mart": lambda: keep("vendor_mart", marts.vendor_mart(fact)),
+        "county_mart": lambda: keep("county_mart", marts.county_mart(fact)),
+        "category_mart": lambda: keep("category_mart", marts.category_mart(fact)),
+        "store_mart": lambda: keep("store_mart", marts.store_mart(fact, dim)),
+    })
+    vendor, county, category, store = (built[n] for n in
+                                       ("vendor_mart", "county_mart", "category_mart", "store_mart"))
     checks = {**staged_checks(staged),
               **quality_checks(raw, core, fact, vendor, county, category, dim, store)}
     summary = run_quality_suite(checks, f"{out_dir}/checks")
     written.append(("quality_summary", f"{out_dir}/checks/summary"))
     failed = summary.where(F.col("status") == "FAIL").count()
-    rows = [(name, spark.read.parquet(path).count(), path) for name, path in written]
+    counts = run_concurrently({name: (lambda path=path: spark.read.parquet(path).count())
+                               for name, path in written})
+    rows = [(name, counts[name], path) for name, path in sorted(written, key=lambda w: w[1])]
     report = spark.createDataFrame(rows, "table string, rows bigint, path string")
     return report.withColumn("failed_checks", F.lit(failed).cast("bigint"))
 
