@@ -178,6 +178,15 @@ def full_refresh_build(spark: SparkSession, raw: DataFrame, vendor_aliases: Data
     return report.withColumn("failed_checks", F.lit(failed).cast("bigint"))
 
 
+BUILT_TABLES = ("staged_sales", "core_sales", "standardized_sales", "store_history", "dim_store",
+                "fact_sales", "vendor_mart", "county_mart", "category_mart", "store_mart")
+
+
+def load_build(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The tables of a finished full build, for analyses that should not recompute them."""
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in BUILT_TABLES}
+
+
 def serving_views(fact: DataFrame, store_mart: DataFrame, category_mart: DataFrame,
                   vendor_mart: DataFrame, county_mart: DataFrame) -> dict[str, DataFrame]:
     """The five column subsets the dashboards read, registered as temporary views."""
@@ -200,6 +209,6 @@ def serving_views(fact: DataFrame, store_mart: DataFrame, category_mart: DataFra
 
 
 __all__ = [
-    "full_refresh_build", "quality_checks", "read_fact", "read_staged", "refresh_fact",
+    "full_refresh_build", "load_build", "quality_checks", "read_fact", "read_staged", "refresh_fact",
     "refresh_staged", "run_quality_suite", "serving_views", "staged_checks",
 ]

@@ -58,6 +58,7 @@ DEPENDS: dict[str, list[str]] = {
     "value_counts": [],
     "missing_county_context": [],
     "correlation_by_type": [],
+    "correlation_matrix": [],
     "check_unique": [],
     "check_not_null": ["core_sales"],
     "check_not_empty": ["core_sales"],

@@ -27,6 +27,8 @@ def test_full_refresh_build_stores_the_same_tables(spark, data_root, scratch_dir
         expected = job(spark, source)
         stored = spark.read.parquet(paths[table]).select(*expected.columns)
         assert_same_rows(spark_rows(stored), spark_rows(expected))
+    stored_tables = build.load_build(spark, out)
+    assert stored_tables["fact_sales"].count() == jobs.build_fact_sales(spark, source).count()
     summary = {r["check_name"]: r["violations"] for r in spark.read.parquet(paths["quality_summary"]).collect()}
     suite = {r["check_name"]: r["violations"] for r in jobs.run_quality_suite(spark, source).collect()}
     assert {k: summary[k] for k in suite} == suite
