@@ -125,15 +125,28 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame,
             empty.write.mode("overwrite").parquet(f"{path}/{_partition_path(partition_cols, row)}")
 
 
-def _in_partitions(df: DataFrame, parts: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` in the listed partitions; NULL partition values match (NULL-safe).
+# Up to this many partitions are selected with a literal predicate, which Spark
+# prunes at planning time; longer lists use a NULL-safe semi-join.
+LITERAL_PARTITION_LIMIT = 1000
 
-    The partition list has one row per partition, so it is broadcast when its
-    size is within the usual bound.
-    """
+
+def partition_predicate(partition_cols: Sequence[str], rows: Sequence) -> Column:
+    """True for rows in one of the listed partitions (NULL partition values match)."""
+    cond = F.lit(False)
+    for row in rows:
+        one = F.lit(True)
+        for c in partition_cols:
+            one = one & F.col(c).eqNullSafe(F.lit(row[c]))
+        cond = cond | one
+    return cond
+
+
+def _in_partitions(df: DataFrame, parts: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` in the listed partitions; NULL partition values match (NULL-safe)."""
+    rows = parts.limit(LITERAL_PARTITION_LIMIT + 1).collect()
+    if len(rows) <= LITERAL_PARTITION_LIMIT:
+        return df.where(partition_predicate(partition_cols, rows))
     side = parts.select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols])
-    if parts.count() <= 100_000:
-        side = F.broadcast(side)
     cond = None
     for c in partition_cols:
         eq = df[c].eqNullSafe(side[f"_p_{c}"])

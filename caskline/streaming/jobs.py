@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from caskline.operators.incremental import read_table_or_none, replace_partitions
+from caskline.operators.incremental import (
+    partition_predicate,
+    read_table_or_none,
+    replace_partitions,
+)
 from caskline.operators.materialize import materialize
 from caskline.operators.staging import stage_columns
 from caskline.sources import feed
@@ -82,9 +86,7 @@ def stream_daily_revenue(spark: SparkSession, lines: DataFrame, latest_lines: st
         touched = land_batch(spark, batch, latest_lines)
         if not touched:
             return
-        months = spark.createDataFrame(touched, "year int, month int")
-        in_months = read_landed(spark, latest_lines).join(F.broadcast(months), PARTITIONS,
-                                                          "left_semi")
+        in_months = read_landed(spark, latest_lines).where(partition_predicate(PARTITIONS, touched))
         totals = materialize(daily_totals(in_months).select(*DAILY_SCHEMA.names))
         replace_partitions(spark, daily, totals, PARTITIONS, touched)
     return _run(lines, handle, checkpoint, available_now)
