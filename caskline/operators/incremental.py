@@ -154,12 +154,24 @@ def _in_partitions(df: DataFrame, parts: DataFrame, partition_cols: Sequence[str
     return df.join(side, cond, "left_semi")
 
 
-def max_value(spark: SparkSession, path: str, schema: T.StructType, col: str):
-    """Largest ``col`` of the table at ``path``; None for a missing or empty table."""
-    existing = read_table_or_none(spark, path, schema)
-    if existing is None:
+def read_watermark(spark: SparkSession, path: str, name: str) -> str | None:
+    """Greatest value recorded under ``name`` for the table at ``path``; None if never recorded.
+
+    Watermarks live in ``<path>/_<name>``, which table reads skip (a leading
+    underscore hides a folder from Spark's file listing).  Each successful
+    refresh appends one record, so a refresh that stopped before recording
+    leaves the previous watermark in force and a rerun repeats it safely.
+    """
+    try:
+        return scalar(spark.read.schema("value string").json(f"{path}/_{name}"), F.max("value"))
+    except AnalysisException:
         return None
-    return scalar(existing, F.max(col))
+
+
+def record_watermark(spark: SparkSession, path: str, name: str, value) -> None:
+    """Append a watermark record after a refresh has been written."""
+    (spark.createDataFrame([(str(value),)], "value string").coalesce(1)
+          .write.mode("append").json(f"{path}/_{name}"))
 
 
 def new_loads(raw: DataFrame, last_load_id: str | None, col: str = "load_id") -> DataFrame:

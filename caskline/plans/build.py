@@ -7,6 +7,7 @@ tables rather than from raw lines.  Checks report and never abort a build.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from caskline.operators import history, quality, staging, standardize
 from caskline.operators.incremental import (
     lookback_window,
-    max_value,
     merge_partitions,
     new_loads,
+    read_watermark,
+    record_watermark,
     write_partitioned,
 )
+from caskline.operators.materialize import scalar
 from caskline.plans import fact as fact_plan
 from caskline.plans import marts
 from caskline.sources.tables import RAW_SCHEMA
@@ -64,13 +67,20 @@ def with_staged_partition(staged: DataFrame) -> DataFrame:
 
 
 def refresh_staged(spark: SparkSession, raw: DataFrame, target: str) -> list:
-    """Stage only loads newer than the target's newest load and merge them by invoice_id."""
-    schema = with_staged_partition(staging.stage_sales(raw.limit(0))).schema
-    last = max_value(spark, target, schema, "load_id")
+    """Stage only loads newer than the last recorded load and merge them by invoice_id.
+
+    The last load id is recorded after each merge (load ids are fixed-width
+    text, so text order is load order); with no record, every row is staged.
+    """
+    last = read_watermark(spark, target, "last_load_id")
     updates = with_staged_partition(staging.stage_sales(new_loads(raw, last)))
-    return merge_partitions(spark, target, updates, "invoice_id", [STAGED_PARTITION],
-                            newest=[F.col("load_id").desc(), F.col("row_id").desc()],
-                            sort_cols=["store_id", "invoice_id"])
+    touched = merge_partitions(spark, target, updates, "invoice_id", [STAGED_PARTITION],
+                               newest=[F.col("load_id").desc(), F.col("row_id").desc()],
+                               sort_cols=["store_id", "invoice_id"])
+    if touched:
+        newest = scalar(read_staged(spark, target), F.max("load_id"))
+        record_watermark(spark, target, "last_load_id", newest)
+    return touched
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
@@ -81,11 +91,21 @@ def read_staged(spark: SparkSession, target: str) -> DataFrame:
 def refresh_fact(spark: SparkSession, fact: DataFrame, target: str,
                  lookback_days: int = LOOKBACK_DAYS) -> list:
     """Merge fact rows dated within ``lookback_days`` of the target's last day (all rows on a
-    first load) by invoice_id, rewriting only the months that change."""
-    last_day = max_value(spark, target, fact.schema, "transaction_date")
+    first load) by invoice_id, rewriting only the months that change.
+
+    The last day is recorded after each merge, so a refresh stopped midway
+    reruns with the same window.
+    """
+    recorded = read_watermark(spark, target, "last_day")
+    last_day = dt.date.fromisoformat(recorded) if recorded else None
     updates = lookback_window(fact, last_day, lookback_days)
-    return merge_partitions(spark, target, updates, "invoice_id", ["sales_month"],
-                            sort_cols=["store_id", "invoice_id"])
+    touched = merge_partitions(spark, target, updates, "invoice_id", ["sales_month"],
+                               sort_cols=["store_id", "invoice_id"])
+    if touched:
+        newest = scalar(read_fact(spark, target, fact.schema), F.max("transaction_date"))
+        if newest is not None:
+            record_watermark(spark, target, "last_day", newest.isoformat())
+    return touched
 
 
 def read_fact(spark: SparkSession, target: str, schema) -> DataFrame:

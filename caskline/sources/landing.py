@@ -74,7 +74,8 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
 
 def _done_months(spark: SparkSession, progress: str) -> set[str]:
     try:
-        return {r["month"] for r in spark.read.json(progress).select("month").collect()}
+        done = spark.read.schema("month string").json(progress)
+        return {r["month"] for r in done.distinct().collect()}
     except AnalysisException:
         return set()
 
@@ -98,8 +99,8 @@ def land_months(spark: SparkSession, raw: DataFrame, target: str, progress: str,
             continue
         write_partitioned(rows.where(F.col("_ym") == ym).drop("_ym"), target, PARTITIONS,
                           sort_cols=["invoice_line_no"])
-        spark.createDataFrame([(ym,)], "month string").write.mode("overwrite") \
-            .json(f"{progress}/month={ym}")
+        spark.createDataFrame([(ym,)], "month string").coalesce(1).write.mode("append") \
+            .json(progress)
         landed.append(ym)
     return landed
 

@@ -121,3 +121,17 @@ def test_staging_does_not_depend_on_batching(spark, data_root, scratch_dir):
         build.refresh_staged(spark, raw.where(F.col("load_id") <= cut), target)
     assert_same_rows(spark_rows(build.read_staged(spark, target)),
                      spark_rows(staging.stage_sales(raw)))
+
+
+def test_staging_rerun_after_a_stop_before_the_watermark(spark, data_root, scratch_dir):
+    raw = tables.invoice_lines(spark, str(data_root / "odd"))
+    target = f"{scratch_dir}/staged"
+    cut = jobs.FIRST_RUN_BEFORE_LOAD
+    build.refresh_staged(spark, raw.where(F.col("load_id") < cut), target)
+    # A second run that wrote its merge but stopped before recording its watermark.
+    later = build.with_staged_partition(staging.stage_sales(raw.where(F.col("load_id") >= cut)))
+    merge_partitions(spark, target, later, "invoice_id", [build.STAGED_PARTITION],
+                     newest=[F.col("load_id").desc(), F.col("row_id").desc()])
+    build.refresh_staged(spark, raw, target)
+    assert_same_rows(spark_rows(build.read_staged(spark, target)),
+                     spark_rows(staging.stage_sales(raw)))
