@@ -277,3 +277,22 @@ def test_dense_category_growth_uses_calendar_months(spark):
              if r["category_name_standardized"] == "A"}
     assert sparse == {1: None, 3: pytest.approx(0.5)}
     assert dense == {1: None, 3: None}
+
+
+def test_hot_store_and_piles_of_copies(spark):
+    # Made-up skewed input: one store holds a third of the lines and one line has 600 copies.
+    rows = [{"invoice_line_no": "HOT", "row_id": "R-HOT", "store": "70001",
+             "load_id": "1700000100.000000"} for _ in range(600)]
+    rows += [{"invoice_line_no": "HOT", "row_id": "R-NEW", "store": "70001",
+              "load_id": "1700000200.000000", "sale_dollars": "99"}]
+    rows += [{"store": "70001" if i % 3 == 0 else str(i % 17), "load_id": "1700000000.000000"}
+             for i in range(1200)]
+    raw = raw_lines(spark, rows).repartition(8)
+    staged = staging.stage_sales(raw)
+    assert staged.count() == 1201
+    hot = staged.where("invoice_id = 'HOT'").collect()
+    assert len(hot) == 1 and hot[0]["revenue"] == 99.0
+    stores = staging.latest_store(staged).collect()
+    assert len(stores) == len({r["store_id"] for r in staged.select("store_id").collect()})
+    assert quality.check_unique(raw, "invoice_line_no").where("invoice_line_no = 'HOT'") \
+        .first()["occurrences"] == 601
