@@ -26,30 +26,36 @@ SNAPSHOT_RUN_AT = "2025-07-04 06:30:00+00:00"
 # --- staging and the fact -------------------------------------------------
 
 def stage_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged lines: newest landed version per line, renamed ids, cleaned text, lenient casts."""
     return staging.stage_sales(tables.invoice_lines(spark, source_dir))
 
 
 def core_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged lines with missing geography filled and sales told from returns."""
     return staging.core_sales(stage_sales(spark, source_dir))
 
 
 def standardize_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core lines with canonical vendor and category names from the alias lists."""
     return standardize.standardize_sales(core_sales(spark, source_dir),
                                          tables.vendor_aliases(spark, source_dir),
                                          tables.category_aliases(spark, source_dir))
 
 
 def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The line-grain sales fact: calendar parts and price per litre and per bottle."""
     return fact_plan.fact_sales(standardize_sales(spark, source_dir))
 
 
 def mapping_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendor alias keys with repeated entries, padded or conflicting canonical names."""
     return standardize.mapping_conflicts(tables.vendor_aliases(spark, source_dir))
 
 
 # --- store history --------------------------------------------------------
 
 def latest_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's attributes from its newest staged line, input to the store history."""
     return staging.latest_store(stage_sales(spark, source_dir))
 
 
@@ -61,24 +67,29 @@ def _snapshot(spark: SparkSession, source_dir: str, staged: DataFrame,
 
 def snapshot_store_history(spark: SparkSession, source_dir: str,
                            as_of: str = SNAPSHOT_RUN_AT) -> DataFrame:
+    """The saved store history after one type-2 snapshot run at ``as_of``."""
     return _snapshot(spark, source_dir, stage_sales(spark, source_dir), as_of)
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store dimension: one row per version with a surrogate key and a current flag."""
     return history.dim_store(snapshot_store_history(spark, source_dir))
 
 
 # --- marts ----------------------------------------------------------------
 
 def vendor_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendor x month grid: revenue, volume, market share, growth and monthly HHI."""
     return marts.vendor_mart(build_fact_sales(spark, source_dir))
 
 
 def category_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed category months: growth, rolling trend, seasonal index, decomposition."""
     return marts.category_mart(build_fact_sales(spark, source_dir))
 
 
 def county_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """County x month grid: active stores, share, growth, pooled seasonality and HHI."""
     return marts.county_mart(build_fact_sales(spark, source_dir))
 
 
@@ -89,6 +100,7 @@ def _fact_from_staged(spark: SparkSession, source_dir: str, staged: DataFrame) -
 
 
 def store_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stores with lifetime sales, activity, diversity, inactivity and churn stage."""
     # The fact and the store history both start from the staged lines: stage once.
     staged = materialize(stage_sales(spark, source_dir))
     dim = history.dim_store(_snapshot(spark, source_dir, staged))
@@ -98,88 +110,109 @@ def store_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- executive, category and vendor analyses -------------------------------
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-period net revenue, litres and the mean line unit price."""
     return insights.executive_kpis(build_fact_sales(spark, source_dir))
 
 
 def daily_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net revenue with its mean over seven observed days."""
     return insights.daily_moving_average(build_fact_sales(spark, source_dir))
 
 
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-period revenue per category, largest first."""
     return insights.category_revenue(category_mart(spark, source_dir))
 
 
 def category_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top category by revenue and the mean month-over-month growth of all rows."""
     return insights.category_kpis(category_mart(spark, source_dir))
 
 
 def category_momentum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean month-over-month growth per category, ranked."""
     return insights.category_momentum(category_mart(spark, source_dir))
 
 
 def category_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue of the first month's five leading categories."""
     return insights.category_trends(materialize(category_mart(spark, source_dir)))
 
 
 def growth_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category x month mean growth in long form for the momentum heatmap."""
     return insights.growth_matrix(category_mart(spark, source_dir))
 
 
 def overall_vendor_hhi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-period vendor concentration (HHI, 0-1)."""
     return insights.overall_hhi(vendor_mart(spark, source_dir))
 
 
 def top_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vendors with the largest whole-period revenue."""
     return insights.top_vendors(vendor_mart(spark, source_dir))
 
 
 def vendor_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendors by revenue with their cumulative share, for the Pareto curve."""
     return insights.vendor_pareto(vendor_mart(spark, source_dir))
 
 
 def vendor_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor: revenue, rank, cumulative share, mean share, active months, latest growth."""
     return insights.vendor_scorecard(materialize(vendor_mart(spark, source_dir)))
 
 
 # --- county and store analyses ------------------------------------------------
 
 def county_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leading county, counties covered and the share of revenue without a county."""
     return insights.county_kpis(county_mart(spark, source_dir))
 
 
 def county_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-period revenue per county with a known location."""
     return insights.county_revenue(county_mart(spark, source_dir))
 
 
 def approx_active_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct active stores per county and month."""
     return insights.approx_active_stores(build_fact_sales(spark, source_dir))
 
 
 def store_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of stores and mean store revenue."""
     return insights.store_kpis(store_mart(spark, source_dir))
 
 
 def top_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten stores with the largest lifetime revenue."""
     return insights.top_stores(store_mart(spark, source_dir))
 
 
 def store_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per litre per store and the unweighted mean of the ratios."""
     return insights.store_efficiency(store_mart(spark, source_dir))
 
 
 def top_efficient_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten stores with the highest revenue per litre."""
     return insights.top_efficient_stores(store_mart(spark, source_dir))
 
 
 def revenue_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores more than 20,000 below the mean store revenue."""
     return insights.revenue_risk(store_mart(spark, source_dir))
 
 
 def store_health_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store: revenue, churn stage, revenue risk flag and efficiency."""
     return insights.store_health_report(store_mart(spark, source_dir))
 
 
 def segment_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three store segments by lifetime revenue and litres (k-means)."""
     return segments.segment_stores(store_mart(spark, source_dir))
 
 
@@ -191,11 +224,13 @@ FILTER_CATEGORIES = ("VODKA", "RUM")
 
 
 def filter_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines passing the explorer page's date-range and category filters."""
     return insights.filter_sales(build_fact_sales(spark, source_dir), FILTER_START, FILTER_END,
                                  list(FILTER_CATEGORIES), [])
 
 
 def filter_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date range and sorted category and vendor lists offered by the filters."""
     fact = materialize(build_fact_sales(spark, source_dir))
     return insights.filter_domains(fact, marts.category_mart(fact), marts.vendor_mart(fact))
 
@@ -207,43 +242,53 @@ VARIANT_NEEDLE = "SPIRITS"
 
 
 def audit_unmapped_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category names the alias list misses, with line counts and revenue."""
     return audits.audit_unmapped_categories(standardize_sales(spark, source_dir))
 
 
 def audit_unmapped_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top twenty unmapped vendor names by revenue and their share of the pool."""
     return audits.audit_unmapped_vendors(standardize_sales(spark, source_dir))
 
 
 def strip_legal_suffix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw vendor spelling without legal-form words."""
     return audits.cleaned_vendor_names(tables.invoice_lines(spark, source_dir))
 
 
 def primary_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw vendor spelling reduced to its first named firm."""
     return audits.primary_vendor_names(tables.invoice_lines(spark, source_dir))
 
 
 def find_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw vendor spellings containing a word, with their line counts."""
     return audits.find_variants(tables.invoice_lines(spark, source_dir), VARIANT_NEEDLE)
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw column: type, filled and NULL counts, distinct values."""
     return profiling.profile_columns(tables.invoice_lines(spark, source_dir))
 
 
 def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most frequent raw vendor spellings."""
     return profiling.value_counts(tables.invoice_lines(spark, source_dir), "vendor_name")
 
 
 def missing_county_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City, address and zip code values of lines without a county."""
     return profiling.missing_value_context(tables.invoice_lines(spark, source_dir), "county",
                                            ["city", "address", "zipcode"])
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlations among cost, price, bottles, dollars and litres."""
     return profiling.correlation_matrix(tables.invoice_lines(spark, source_dir))
 
 
 def correlation_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of litres with dollars for sales and for returns."""
     return profiling.correlation_by_type(tables.invoice_lines(spark, source_dir))
 
 
@@ -255,22 +300,27 @@ STORE_METRICS = ("total_revenue", "total_transactions", "total_bottles_sold",
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw line ids occurring more than once."""
     return quality.check_unique(tables.invoice_lines(spark, source_dir), "invoice_line_no")
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core lines missing date, city, revenue or bottles."""
     return quality.check_not_null(core_sales(spark, source_dir), CORE_REQUIRED, "invoice_id")
 
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core lines whose city or county is blank."""
     return quality.check_not_empty(core_sales(spark, source_dir), ["city", "county"], "invoice_id")
 
 
 def check_between(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core lines with revenue outside the accepted range."""
     return quality.check_between(core_sales(spark, source_dir), "revenue", "invoice_id")
 
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores with a negative lifetime metric."""
     return quality.check_non_negative(store_mart(spark, source_dir), STORE_METRICS, "store_id")
 
 
@@ -283,16 +333,19 @@ def _reconciliation_inputs(fact: DataFrame) -> dict:
 
 
 def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mart revenue that differs from the fact's by more than a cent."""
     fact = materialize(build_fact_sales(spark, source_dir))
     return quality.check_reconciliation(fact, _reconciliation_inputs(fact))
 
 
 def check_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact vendor-month pairs missing from the vendor mart's grid."""
     fact = materialize(build_fact_sales(spark, source_dir))
     return quality.check_grid(fact, marts.vendor_mart(fact), marts.VENDOR)
 
 
 def check_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stores of the dimension missing from the store mart."""
     staged = materialize(stage_sales(spark, source_dir))
     dim = materialize(history.dim_store(_snapshot(spark, source_dir, staged)))
     return quality.check_coverage(
@@ -300,14 +353,17 @@ def check_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores whose churn status disagrees with their inactivity band."""
     return quality.check_churn(store_mart(spark, source_dir))
 
 
 def check_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores with negative inactivity, beside the latest purchase date."""
     return quality.check_inactivity(materialize(store_mart(spark, source_dir)))
 
 
 def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every check after a build: violations written, one summary row per check."""
     raw = tables.invoice_lines(spark, source_dir)
     staged = materialize(stage_sales(spark, source_dir))
     core = staging.core_sales(staged)
@@ -329,29 +385,35 @@ EXTRACT_CURSOR = "2025-03-01"
 
 
 def ingest_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines parsed from fetched feed pages, one per line id."""
     return feed.ingest_feed_pages(tables.feed_pages(spark, source_dir))
 
 
 def land_raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed raw table after landing all lines: newest version per line."""
     target = new_work_dir(spark, "landed")
     landing.land_batch(spark, tables.invoice_lines(spark, source_dir), target)
     return landing.read_landed(spark, target)
 
 
 def month_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines of one calendar month."""
     return landing.month_slice(tables.invoice_lines(spark, source_dir), SLICE_YEAR, SLICE_MONTH)
 
 
 def cursor_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines dated on or after the extract cursor."""
     return landing.cursor_extract(tables.invoice_lines(spark, source_dir), EXTRACT_CURSOR)
 
 
 def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed lines followed by lines parsed from feed pages."""
     return landing.union_batches(tables.invoice_lines(spark, source_dir),
                                  ingest_feed_pages(spark, source_dir))
 
 
 def expected_count_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest expected source count per month beside the landed lines."""
     return ledger.expected_count_ledger(tables.count_checks(spark, source_dir),
                                         tables.invoice_lines(spark, source_dir))
 
@@ -363,6 +425,7 @@ FIRST_RUN_BEFORE_LOAD = "1743465600"
 
 
 def incremental_stage_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged table built in two incremental runs by load id; equals a rebuild."""
     raw = tables.invoice_lines(spark, source_dir)
     target = new_work_dir(spark, "staged")
     build.refresh_staged(spark, raw.where(raw.load_id < FIRST_RUN_BEFORE_LOAD), target)
@@ -371,6 +434,7 @@ def incremental_stage_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact refreshed from new loads with the ten-day lookback merge."""
     raw = tables.invoice_lines(spark, source_dir)
     aliases = (tables.vendor_aliases(spark, source_dir), tables.category_aliases(spark, source_dir))
     target = new_work_dir(spark, "fact")
@@ -384,6 +448,7 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- builds ---------------------------------------------------------------------------------
 
 def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every table rebuilt from raw lines in dependency order, with all checks."""
     return build.full_refresh_build(
         spark, tables.invoice_lines(spark, source_dir), tables.vendor_aliases(spark, source_dir),
         tables.category_aliases(spark, source_dir), tables.store_versions(spark, source_dir),
@@ -391,6 +456,7 @@ def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five column subsets the dashboards read, as temporary views."""
     staged = materialize(stage_sales(spark, source_dir))
     fact = materialize(_fact_from_staged(spark, source_dir, staged))
     dim = history.dim_store(_snapshot(spark, source_dir, staged))
@@ -408,6 +474,7 @@ def serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------------------------
 
 def stream_land_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines landed continuously from a file stream."""
     work = new_work_dir(spark, "stream-landing")
     lines = streaming.file_stream(spark, source_dir, tables.RAW_SCHEMA, "invoice_lines.parquet")
     streaming.stream_land_lines(spark, lines, f"{work}/landed", f"{work}/_checkpoint") \
@@ -416,6 +483,7 @@ def stream_land_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed pages parsed continuously; current raw lines per line id."""
     work = new_work_dir(spark, "stream-feed")
     pages = streaming.file_stream(spark, source_dir, tables.FEED_PAGE_SCHEMA, "feed_pages.parquet")
     streaming.stream_feed_pages(spark, pages, f"{work}/pages", f"{work}/seen",
@@ -424,6 +492,7 @@ def stream_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net revenue and line counts kept current from a stream of lines."""
     work = new_work_dir(spark, "stream-daily")
     lines = streaming.file_stream(spark, source_dir, tables.RAW_SCHEMA, "invoice_lines.parquet")
     streaming.stream_daily_revenue(spark, lines, f"{work}/latest", f"{work}/daily",
@@ -434,10 +503,12 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- calendars and the monthly close ----------------------------------------------------------
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day calendar over the whole years spanned by the sale days."""
     return calendar.dim_date(materialize(build_fact_sales(spark, source_dir)))
 
 
 def dim_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month calendar derived from the day calendar."""
     return calendar.dim_month(dim_date(spark, source_dir))
 
 
