@@ -11,11 +11,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Target bytes per task: input splits, shuffle partitions after adaptive coalescing and files
+# written all aim at this size, which keeps a task's working set well inside executor memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
 # Settings a cluster run should carry; tests use the same with fewer partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+    "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -23,16 +30,34 @@ RECOMMENDED_CONF = {
 }
 
 
+def suggested_shuffle_partitions(input_bytes: int, cores: int,
+                                 target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``: about one target-sized
+    partition per input slice (decoded rows are larger than Parquet, so this errs high),
+    at least two waves of ``cores``.  Adaptive execution coalesces what turns out small."""
+    return max(2 * cores, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "caskline",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings above; the master comes from spark-submit if not given."""
+                  shuffle_partitions: int | None = None,
+                  input_bytes: int | None = None, cores: int | None = None) -> SparkSession:
+    """A session with the settings above; the master comes from spark-submit if not given.
+
+    Give ``shuffle_partitions``, or ``input_bytes`` and ``cores`` to size them
+    from the raw input (100 TB on 8,000 cores gives about 400,000 initial
+    partitions of 256 MB, coalesced at run time).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if shuffle_partitions is None and input_bytes and cores:
+        shuffle_partitions = suggested_shuffle_partitions(input_bytes, cores)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                                 str(shuffle_partitions))
     return builder.getOrCreate()
 
 
