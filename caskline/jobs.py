@@ -389,6 +389,11 @@ def ingest_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.ingest_feed_pages(tables.feed_pages(spark, source_dir))
 
 
+def feed_page_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages (month, page_number) attempted but never fetched usably, to plan re-fetches."""
+    return feed.missing_pages(tables.feed_pages(spark, source_dir))
+
+
 def land_raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed raw table after landing all lines: newest version per line."""
     target = new_work_dir(spark, "landed")

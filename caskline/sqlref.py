@@ -75,6 +75,7 @@ DEPENDS: dict[str, list[str]] = {
     "dim_date": ["build_fact_sales"],
     "dim_month": ["dim_date"],
     "ingest_feed_pages": [],
+    "feed_page_gaps": [],
     "land_raw_lines": [],
     "month_slice": [],
     "cursor_extract": [],
