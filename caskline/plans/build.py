@@ -37,7 +37,7 @@ STORE_METRICS = ("total_revenue", "total_transactions", "total_bottles_sold",
 CORE_REQUIRED = ("transaction_date", "city", "revenue", "bottles_sold")
 
 
-def _save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a table (replacing it whole) and return the stored copy."""
     spark = df.sparkSession
     if partition_by:
@@ -151,9 +151,9 @@ def run_quality_suite(checks: Mapping[str, DataFrame], out_dir: str | None = Non
     to ``out_dir/<check>`` and the summary to ``out_dir/summary``."""
     if out_dir is None:
         return quality.quality_summary(checks)
-    stored = run_concurrently({name: (lambda df=df, name=name: _save(df, f"{out_dir}/{name}"))
+    stored = run_concurrently({name: (lambda df=df, name=name: save_table(df, f"{out_dir}/{name}"))
                                for name, df in checks.items()})
-    return _save(quality.quality_summary(stored), f"{out_dir}/summary")
+    return save_table(quality.quality_summary(stored), f"{out_dir}/summary")
 
 
 # --- full refresh ------------------------------------------------------------------
@@ -167,7 +167,7 @@ def full_refresh_build(spark: SparkSession, raw: DataFrame, vendor_aliases: Data
     def keep(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         path = f"{out_dir}/{name}"
         written.append((name, path))
-        return _save(df, path, partition_by)
+        return save_table(df, path, partition_by)
 
     staged = keep("staged_sales", with_staged_partition(staging.stage_sales(raw)),
                   [STAGED_PARTITION]).select(*staging.STAGED_COLUMNS)
@@ -229,6 +229,6 @@ def serving_views(fact: DataFrame, store_mart: DataFrame, category_mart: DataFra
 
 
 __all__ = [
-    "full_refresh_build", "load_build", "quality_checks", "read_fact", "read_staged", "refresh_fact",
+    "full_refresh_build", "load_build", "quality_checks", "save_table", "read_fact", "read_staged", "refresh_fact",
     "refresh_staged", "run_quality_suite", "serving_views", "staged_checks",
 ]

@@ -59,7 +59,7 @@ def monthly_close(spark: SparkSession, month: str, pages: DataFrame, landed_path
                    batch.count()))
     landed = landing.read_landed(spark, landed_path)
 
-    counts = build._save(ledger.expected_count_ledger(checks, landed), f"{out_dir}/count_ledger")
+    counts = build.save_table(ledger.expected_count_ledger(checks, landed), f"{out_dir}/count_ledger")
     report.append(("count_ledger", "months with a source count", counts.count()))
 
     touched = build.refresh_staged(spark, landed, staged_path)
@@ -73,15 +73,15 @@ def monthly_close(spark: SparkSession, month: str, pages: DataFrame, landed_path
     report.append(("refresh_fact", f"{len(touched)} months rewritten", fact.count()))
 
     run_at = scalar(month_pages, F.max("fetched_at"))
-    snapshot = build._save(history.snapshot_history(store_history, staging.latest_store(staged),
+    snapshot = build.save_table(history.snapshot_history(store_history, staging.latest_store(staged),
                                                     run_at), f"{out_dir}/store_history")
-    dim = build._save(history.dim_store(snapshot), f"{out_dir}/dim_store")
+    dim = build.save_table(history.dim_store(snapshot), f"{out_dir}/dim_store")
     report.append(("snapshot_stores", f"run at {run_at}", snapshot.count()))
 
-    vendor = build._save(marts.vendor_mart(fact), f"{out_dir}/vendor_mart")
-    county = build._save(marts.county_mart(fact), f"{out_dir}/county_mart")
-    category = build._save(marts.category_mart(fact), f"{out_dir}/category_mart")
-    store = build._save(marts.store_mart(fact, dim), f"{out_dir}/store_mart")
+    vendor = build.save_table(marts.vendor_mart(fact), f"{out_dir}/vendor_mart")
+    county = build.save_table(marts.county_mart(fact), f"{out_dir}/county_mart")
+    category = build.save_table(marts.category_mart(fact), f"{out_dir}/category_mart")
+    store = build.save_table(marts.store_mart(fact, dim), f"{out_dir}/store_mart")
     report.append(("rebuild_marts", "vendor, county, category and store marts",
                    vendor.count() + county.count() + category.count() + store.count()))
 
