@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from caskline.operators.incremental import (
-    partition_predicate,
-    read_table_or_none,
-    replace_partitions,
-)
+from pyspark.sql.utils import AnalysisException
+
+from caskline.functions.casts import DECIMAL_TEXT, to_iso_day
+from caskline.operators.dedup import keep_newest
+from caskline.operators.incremental import read_table_or_none, replace_partitions
 from caskline.operators.materialize import materialize
-from caskline.operators.staging import stage_columns
 from caskline.sources import feed
-from caskline.sources.landing import PARTITIONS, land_batch, read_landed
-from caskline.sources.tables import FEED_FIELDS, FEED_PAGE_SCHEMA, RAW_SCHEMA
+from caskline.sources.landing import land_batch, landed_rows, newest_first, read_landed
+from caskline.sources.tables import FEED_FIELDS, FEED_PAGE_SCHEMA
+
+KEY = "invoice_line_no"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -59,42 +60,101 @@ def stream_land_lines(spark: SparkSession, lines: DataFrame, target: str, checkp
 
 # --- daily revenue -----------------------------------------------------------------------
 
+# Exact type for revenue deltas: sums and differences of the feed's decimal text never drift.
+EXACT_MONEY = "decimal(38,10)"
 DAILY_SCHEMA = T.StructType([
     T.StructField("transaction_date", T.DateType()),
-    T.StructField("daily_revenue", T.DoubleType()),
+    T.StructField("revenue", T.DecimalType(38, 10)),
     T.StructField("lines", T.LongType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
 ])
 
 
-def daily_totals(landed: DataFrame) -> DataFrame:
-    """Net revenue and line count per staged sale day of landed newest-version lines."""
-    staged = stage_columns(landed.select(*RAW_SCHEMA.names))
-    return (staged.where(F.col("transaction_date").isNotNull())
+def _exact_revenue(c: str):
+    return F.when(F.col(c).rlike(DECIMAL_TEXT), F.col(c).try_cast(EXACT_MONEY))
+
+
+def day_contributions(lines: DataFrame, sign: int) -> DataFrame:
+    """Per staged sale day: signed exact revenue and line count of raw line versions."""
+    days = lines.select(to_iso_day("date").alias("transaction_date"),
+                        _exact_revenue("sale_dollars").alias("revenue"))
+    return (days.where(F.col("transaction_date").isNotNull())
             .groupBy("transaction_date")
-            .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("daily_revenue"),
-                 F.count(F.lit(1)).alias("lines"))
-            .withColumn("year", F.year("transaction_date"))
-            .withColumn("month", F.month("transaction_date")))
+            .agg((F.coalesce(F.sum("revenue"), F.lit(0).cast(EXACT_MONEY)) * sign)
+                 .cast(EXACT_MONEY).alias("revenue"),
+                 (F.count(F.lit(1)) * sign).alias("lines")))
+
+
+def _applied_epochs(spark: SparkSession, daily: str) -> set[int]:
+    try:
+        log = spark.read.schema("epoch long").json(f"{daily}/_applied")
+        return {r["epoch"] for r in log.distinct().collect()}
+    except AnalysisException:
+        return set()
+
+
+def _daily_version(spark: SparkSession, daily: str, epoch: int) -> DataFrame:
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{daily}/epoch={epoch}")
+
+
+def record_daily_delta(spark: SparkSession, batch: DataFrame, epoch_id: int, latest_lines: str,
+                       daily: str) -> bool:
+    """Write the daily table version of batch ``epoch_id`` and log it as applied.
+
+    The version adds the staged revenue of line versions that win (are newer
+    than what is landed) and subtracts the versions they replace.  Returns
+    False, changing nothing, when the batch was already applied.
+    """
+    applied = _applied_epochs(spark, daily)
+    if epoch_id in applied:
+        return False
+    new = materialize(landed_rows(batch))
+    landed = read_table_or_none(spark, latest_lines, new.schema)
+    old = (materialize(landed.join(new.select(KEY), KEY, "left_semi"))
+           if landed is not None else new.where(F.lit(False)))
+    versions = new.withColumn("_new", F.lit(True)).unionByName(old.withColumn("_new", F.lit(False)))
+    won = keep_newest(versions, [KEY], newest_first()).where("_new").select(KEY)
+    delta = (day_contributions(new.join(won, KEY, "left_semi"), 1)
+             .unionByName(day_contributions(old.join(won, KEY, "left_semi"), -1)))
+    if applied:
+        delta = delta.unionByName(_daily_version(spark, daily, max(applied)))
+    current = (delta.groupBy("transaction_date")
+               .agg(F.sum("revenue").cast(EXACT_MONEY).alias("revenue"),
+                    F.sum("lines").alias("lines"))
+               .where(F.col("lines") != 0))
+    current.coalesce(1).write.mode("overwrite").parquet(f"{daily}/epoch={epoch_id}")
+    (spark.createDataFrame([(epoch_id,)], "epoch long").coalesce(1)
+          .write.mode("append").json(f"{daily}/_applied"))
+    return True
+
+
+def apply_daily_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, latest_lines: str,
+                      daily: str) -> None:
+    """One micro-batch: record its daily delta (once), then merge its lines (idempotent)."""
+    record_daily_delta(spark, batch, epoch_id, latest_lines, daily)
+    land_batch(spark, batch, latest_lines)
 
 
 def stream_daily_revenue(spark: SparkSession, lines: DataFrame, latest_lines: str, daily: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep newest line versions and recompute the daily totals of every month they touch."""
+    """Keep daily net revenue and line counts current from a stream of raw lines.
+
+    The work per micro-batch grows with the batch, not with the history: only
+    the landed versions of the batch's lines are read, and the small daily
+    table gets a new version per batch.  A batch replayed after a failure
+    finds itself logged as applied and only repeats the idempotent line merge.
+    """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        touched = land_batch(spark, batch, latest_lines)
-        if not touched:
-            return
-        in_months = read_landed(spark, latest_lines).where(partition_predicate(PARTITIONS, touched))
-        totals = materialize(daily_totals(in_months).select(*DAILY_SCHEMA.names))
-        replace_partitions(spark, daily, totals, PARTITIONS, touched)
+        apply_daily_batch(spark, batch, epoch_id, latest_lines, daily)
     return _run(lines, handle, checkpoint, available_now)
 
 
 def read_daily(spark: SparkSession, daily: str) -> DataFrame:
-    return spark.read.schema(DAILY_SCHEMA).parquet(daily).select(
-        "transaction_date", "daily_revenue", "lines")
+    """The latest applied version of the daily table."""
+    applied = _applied_epochs(spark, daily)
+    if not applied:
+        return spark.createDataFrame([], "transaction_date date, daily_revenue double, lines bigint")
+    return _daily_version(spark, daily, max(applied)).select(
+        "transaction_date", F.col("revenue").cast("double").alias("daily_revenue"), "lines")
 
 
 # --- feed pages ------------------------------------------------------------------------------
@@ -159,5 +219,5 @@ def read_missing_pages(spark: SparkSession, page_state: str, seen: str) -> DataF
     return attempted.join(state.distinct(), feed.PAGE_KEYS, "left_anti")
 
 
-__all__ = ["FEED_PAGE_SCHEMA", "file_stream", "read_daily", "read_feed_lines", "read_landed",
+__all__ = ["FEED_PAGE_SCHEMA", "apply_daily_batch", "file_stream", "record_daily_delta", "read_daily", "read_feed_lines", "read_landed",
            "read_missing_pages", "stream_daily_revenue", "stream_feed_pages", "stream_land_lines"]

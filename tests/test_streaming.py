@@ -72,3 +72,23 @@ def test_stream_feed_pages_any_order_equals_batch(spark, data_root, scratch_dir)
                      spark_rows(feed.ingest_feed_pages(pages)))
     assert_same_rows(spark_rows(streaming.read_missing_pages(spark, f"{work}/pages", f"{work}/seen")),
                      spark_rows(feed.missing_pages(pages)))
+
+
+def test_daily_batch_replay_does_not_double_count(spark, data_root, scratch_dir):
+    raw = tables.invoice_lines(spark, str(data_root / "odd"))
+    loads = sorted(r[0] for r in raw.select("load_id").distinct().collect())
+    first = raw.where(F.col("load_id") <= loads[10])
+    second = raw.where(F.col("load_id") > loads[10])
+    latest, daily = f"{scratch_dir}/latest", f"{scratch_dir}/daily"
+    streaming.apply_daily_batch(spark, first, 0, latest, daily)
+    # A failure after the daily version of batch 1 was logged, before its lines were merged.
+    assert streaming.record_daily_delta(spark, second, 1, latest, daily)
+    streaming.apply_daily_batch(spark, second, 1, latest, daily)
+    streaming.apply_daily_batch(spark, second, 1, latest, daily)
+    # Re-sending old lines as a new batch changes nothing: they are not newer than what is landed.
+    streaming.apply_daily_batch(spark, first, 2, latest, daily)
+    staged = staging.stage_sales(raw).where(F.col("transaction_date").isNotNull())
+    expected = staged.groupBy("transaction_date").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("daily_revenue"),
+        F.count(F.lit(1)).alias("lines"))
+    assert_same_rows(spark_rows(streaming.read_daily(spark, daily)), spark_rows(expected))
