@@ -97,7 +97,11 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, key: st
         merged = updates
     else:
         keys = updates.select(key).distinct()
-        old_parts = existing.join(keys, key, "left_semi").select(*partition_cols).distinct()
+        # Files are sorted by key within partitions, so the batch's key range lets Parquet
+        # statistics skip row groups that cannot hold an older copy.
+        bounds = updates.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+        candidates = existing.where(F.col(key).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+        old_parts = candidates.join(keys, key, "left_semi").select(*partition_cols).distinct()
         touched = materialize(new_parts.unionByName(old_parts).distinct())
         in_touched = _in_partitions(existing, touched, partition_cols)
         if newest is not None:
