@@ -16,6 +16,7 @@ from caskline.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="caskline", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, e.g. vendor_mart")
     parser.add_argument("source_dir")

@@ -135,6 +135,7 @@ def check_coverage(dim: DataFrame, mart: DataFrame, key: str = "store_id") -> Da
 
 
 def expected_churn_status(inactivity) -> F.Column:
+    """The churn status an inactivity in days falls into."""
     status = None
     for bound, name in CHURN_STATUS_BANDS:
         status = (F.when(inactivity <= bound, F.lit(name)) if status is None

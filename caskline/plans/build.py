@@ -63,6 +63,7 @@ STAGED_PARTITION = "transaction_month"
 
 
 def with_staged_partition(staged: DataFrame) -> DataFrame:
+    """Staged lines with their partition column, the month of the transaction date."""
     return staged.withColumn(STAGED_PARTITION, F.trunc("transaction_date", "month"))
 
 
@@ -84,6 +85,7 @@ def refresh_staged(spark: SparkSession, raw: DataFrame, target: str) -> list:
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
+    """The stored staged table with the staged columns."""
     schema = with_staged_partition(staging.stage_sales(spark.createDataFrame([], RAW_SCHEMA))).schema
     return spark.read.schema(schema).parquet(target).select(*staging.STAGED_COLUMNS)
 
@@ -109,6 +111,7 @@ def refresh_fact(spark: SparkSession, fact: DataFrame, target: str,
 
 
 def read_fact(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The stored fact table with the fact columns."""
     return spark.read.schema(schema).parquet(target).select(*fact_plan.FACT_COLUMNS)
 
 

@@ -116,6 +116,7 @@ def growth_matrix(category_mart: DataFrame) -> DataFrame:
 # --- vendors -----------------------------------------------------------------
 
 def vendor_totals(vendor_mart: DataFrame) -> DataFrame:
+    """Whole-period revenue per vendor of the vendor mart."""
     return vendor_mart.groupBy(VENDOR).agg(F.sum("total_revenue").alias("total_revenue"))
 
 
@@ -211,6 +212,7 @@ def top_stores(store_mart: DataFrame, k: int = 10) -> DataFrame:
 
 
 def revenue_per_liter(store_mart: DataFrame) -> DataFrame:
+    """Stores with revenue per litre; NULL when either side is NULL or no litres were sold."""
     return store_mart.withColumn("revenue_per_liter",
                                  safe_divide("total_revenue", "total_volume_liters"))
 

@@ -66,6 +66,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, target: str) -> list:
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
+    """The landed raw table: 24 text columns plus the year and month folder numbers."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS] +
                           [T.StructField("year", T.IntegerType()),
                            T.StructField("month", T.IntegerType())])

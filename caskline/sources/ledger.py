@@ -53,6 +53,7 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 
 def read_ledger(spark, path: str) -> DataFrame:
+    """The stored ledger written by ``write_ledger``."""
     return (spark.read.option("header", True)
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .schema("partition string, expected_rows bigint, checked_at timestamp").csv(path))

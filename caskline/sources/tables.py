@@ -68,6 +68,7 @@ SCHEMAS = {
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of table ``name`` in a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -80,26 +81,32 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed raw invoice lines, all text."""
     return read_table(spark, source_dir, "invoice_lines")
 
 
 def vendor_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vendor alias list."""
     return read_table(spark, source_dir, "vendor_aliases")
 
 
 def category_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category alias list with groups and spirit types."""
     return read_table(spark, source_dir, "category_aliases")
 
 
 def store_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The saved type-2 store history."""
     return read_table(spark, source_dir, "store_versions")
 
 
 def feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetched feed page attempts with their JSON bodies."""
     return read_table(spark, source_dir, "feed_pages")
 
 
 def count_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source row counts per month, as checked over time."""
     return read_table(spark, source_dir, "count_checks")
 
 

@@ -99,6 +99,7 @@ def available() -> list[str]:
 
 
 def query_text(name: str) -> str:
+    """The SELECT of one reference file, without upstream jobs."""
     return _files()[name].read_text().strip().rstrip(";")
 
 
