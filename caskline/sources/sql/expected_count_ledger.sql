@@ -1,6 +1,6 @@
 -- Latest expected count per month beside the distinct landed lines of that month.
 WITH c AS (
-  SELECT partition, expected_rows, checked_at::TIMESTAMP AS checked_at FROM count_checks
+  SELECT partition, expected_rows, timezone('UTC', checked_at) AS checked_at FROM count_checks
   QUALIFY row_number() OVER (PARTITION BY partition ORDER BY checked_at DESC, expected_rows DESC NULLS LAST) = 1
 ),
 l AS (SELECT substr(date, 1, 7) AS ym, count(DISTINCT invoice_line_no) AS n FROM invoice_lines GROUP BY 1)
