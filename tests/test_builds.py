@@ -63,3 +63,13 @@ def test_lookback_refresh_equals_rebuild_when_changes_are_recent(spark, data_roo
     build.refresh_fact(spark, full, target, lookback_days=100000)
     assert_same_rows(spark_rows(build.read_fact(spark, target, full.schema)), spark_rows(full))
 
+
+
+def test_serving_views_expose_fixed_columns(spark, data_root):
+    source = str(data_root / "sf0.001")
+    report = {r["view_name"]: r for r in jobs.serving_views(spark, source).collect()}
+    assert set(report) == {"sales_fct", "store_view", "category_view", "vendor_view", "county_view"}
+    assert spark.table("vendor_view").columns == ["vendor_name_standardized", "total_revenue",
+                                                  "revenue_share"]
+    assert spark.table("sales_fct").count() == report["sales_fct"]["rows"]
+    assert report["sales_fct"]["rows"] == jobs.build_fact_sales(spark, source).count()
