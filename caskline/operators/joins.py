@@ -16,6 +16,7 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left",
                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a lookup table, broadcasting it only when its row count is within ``max_rows``."""
-    rows = lookup.count()
-    side = F.broadcast(lookup) if rows <= max_rows else lookup
+    # Counting stops after max_rows + 1 rows, so a large lookup is never counted in full.
+    small = lookup.limit(max_rows + 1).count() <= max_rows
+    side = F.broadcast(lookup) if small else lookup
     return df.join(side, on=on, how=how)
