@@ -296,3 +296,13 @@ def test_hot_store_and_piles_of_copies(spark):
     assert len(stores) == len({r["store_id"] for r in staged.select("store_id").collect()})
     assert quality.check_unique(raw, "invoice_line_no").where("invoice_line_no = 'HOT'") \
         .first()["occurrences"] == 601
+
+
+def test_lookup_join_falls_back_to_a_shuffle_join(spark):
+    from caskline.operators.joins import lookup_join
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    lookup = spark.createDataFrame([("a", "x"), ("b", "y")], "k string, name string")
+    small = lookup_join(df, lookup, "k").orderBy("k").collect()
+    big = lookup_join(df, lookup, "k", max_rows=1)
+    assert "BroadcastHashJoin" not in big._jdf.queryExecution().sparkPlan().toString()
+    assert big.orderBy("k").collect() == small
