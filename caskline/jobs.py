@@ -362,6 +362,11 @@ def check_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_inactivity(materialize(store_mart(spark, source_dir)))
 
 
+def staged_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks of the staged table: missing date, store, bottles or revenue; repeated ids."""
+    return quality.quality_summary(build.staged_checks(stage_sales(spark, source_dir)))
+
+
 def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every check after a build: violations written, one summary row per check."""
     raw = tables.invoice_lines(spark, source_dir)

@@ -69,6 +69,7 @@ DEPENDS: dict[str, list[str]] = {
     "check_churn": ["store_mart"],
     "check_inactivity": ["store_mart"],
     "check_reconciliation": ["build_fact_sales", "vendor_mart", "county_mart", "category_mart"],
+    "staged_quality_checks": ["stage_sales"],
     "run_quality_suite": ["check_unique", "check_not_null", "check_not_empty", "check_between",
                           "check_non_negative", "check_reconciliation", "check_grid",
                           "check_coverage", "check_churn", "check_inactivity"],
