@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskline.llm import mixing, packing, pseudonyms, quality_rules, simhash
+from caskline.llm import (embedding_index, language, mixing, packing, pseudonyms, quality_classifier,
+                          quality_rules, simhash, token_files, warc)
+from caskline.session import new_work_dir
 from caskline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -28,6 +30,15 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get("spark.caskline.pseudonymKey", "trial key")
 
 
+def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back, and report each record's payload."""
+    archives = warc.write_archives(read_table(spark, source_dir, "pages"), new_work_dir(spark, "archives"))
+    chunks = warc.read_chunks(archives)
+    return chunks.where("is_last").select(
+        "page_id", F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"),
+        "record_type", "refers_to")
+
+
 def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics of every document and whether the learned quality rules keep it."""
     judged = quality_rules.judge_documents(read_table(spark, source_dir, "documents"),
@@ -43,6 +54,39 @@ def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def held_out() -> Column:
+    """One document in five, by the checksum of its id, is kept from every training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learned quality score of every document; 0.3 and more counts as good."""
+    docs = read_table(spark, source_dir, "documents")
+    model = quality_classifier.train_from(docs, read_table(spark, source_dir, "labels"), ~held_out())
+    return quality_classifier.score_documents(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = read_table(spark, source_dir, "documents")
+    found = language.identify(docs, language.train_from(docs, ~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def link_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links, group and survivor flag of every embedding at a cosine of 0.9."""
+    groups = embedding_index.near_duplicates(read_table(spark, source_dir, "embeddings"), threshold=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def compress_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents as Huffman-coded token files and describe what is read back from them."""
+    files = token_files.write_token_files(read_table(spark, source_dir, "documents"), new_work_dir(spark, "tokens"),
+                                          tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=4, max_bits=4)

@@ -13,7 +13,7 @@ from functools import lru_cache
 from string import ascii_letters, punctuation
 from struct import pack
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 SPACE_RUN = re.compile(r" (?=\s|$)")
 BEFORE_WORD = re.compile(r"(?= \S)")
 
