@@ -20,6 +20,11 @@ from caskline.sources import feed, landing, ledger, tables
 from caskline.streaming import jobs as streaming
 
 # Run time of the store snapshot applied by the store jobs.
+def stream_path(source_dir: str, name: str) -> str:
+    """A pattern that a file stream follows alike for a table in one file and in a folder of files."""
+    return tables.table_path(source_dir, name)[:-1] + "[t]"
+
+
 SNAPSHOT_RUN_AT = "2025-07-04 06:30:00+00:00"
 
 
@@ -481,12 +486,32 @@ def serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows
 
 
+def update_count_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored count ledger after a new round of checks: each month keeps only its latest check."""
+    merged = ledger.update_count_ledger(tables.read_table(spark, source_dir, "count_ledger"),
+                                        tables.count_checks(spark, source_dir))
+    return build.save_table(merged, f"{new_work_dir(spark, 'ledger')}/count_ledger")
+
+
+def growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's monthly revenue change, split into a volume part and a price part."""
+    return insights.growth_drivers(category_mart(spark, source_dir))
+
+
+def run_mart_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violation counts of the county and store mart checks; the violating rows are stored."""
+    fact = materialize(build_fact_sales(spark, source_dir).select(
+        "invoice_id", "store_id", "county", "sales_month", "revenue", "volume_liters_sold"))
+    return build.run_mart_checks(fact, marts.county_mart(fact), materialize(store_mart(spark, source_dir)),
+                                 new_work_dir(spark, "mart-checks"))
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 def stream_land_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw lines landed continuously from a file stream."""
     work = new_work_dir(spark, "stream-landing")
-    lines = streaming.file_stream(spark, source_dir, tables.RAW_SCHEMA, "invoice_lines.parquet")
+    lines = streaming.file_stream(spark, stream_path(source_dir, "invoice_lines"), tables.RAW_SCHEMA)
     streaming.stream_land_lines(spark, lines, f"{work}/landed", f"{work}/_checkpoint") \
         .awaitTermination()
     return landing.read_landed(spark, f"{work}/landed")
@@ -495,7 +520,7 @@ def stream_land_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed pages parsed continuously; current raw lines per line id."""
     work = new_work_dir(spark, "stream-feed")
-    pages = streaming.file_stream(spark, source_dir, tables.FEED_PAGE_SCHEMA, "feed_pages.parquet")
+    pages = streaming.file_stream(spark, stream_path(source_dir, "feed_pages"), tables.FEED_PAGE_SCHEMA)
     streaming.stream_feed_pages(spark, pages, f"{work}/pages", f"{work}/seen",
                                 f"{work}/_checkpoint").awaitTermination()
     return streaming.read_feed_lines(spark, f"{work}/pages")
@@ -504,7 +529,7 @@ def stream_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily net revenue and line counts kept current from a stream of lines."""
     work = new_work_dir(spark, "stream-daily")
-    lines = streaming.file_stream(spark, source_dir, tables.RAW_SCHEMA, "invoice_lines.parquet")
+    lines = streaming.file_stream(spark, stream_path(source_dir, "invoice_lines"), tables.RAW_SCHEMA)
     streaming.stream_daily_revenue(spark, lines, f"{work}/latest", f"{work}/daily",
                                    f"{work}/_checkpoint").awaitTermination()
     return streaming.read_daily(spark, f"{work}/daily")

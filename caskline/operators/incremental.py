@@ -26,6 +26,11 @@ from pyspark.sql.utils import AnalysisException
 from caskline.operators.dedup import keep_newest
 from caskline.operators.materialize import materialize, scalar
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was ever written at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -35,7 +40,9 @@ def read_table_or_none(spark: SparkSession, path: str, schema: T.StructType) ->
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 
@@ -70,9 +77,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     out = df.hint("rebalance", *partition_cols)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
-    writer = out.write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Stated either way: a session may default to dynamic, which would keep old partitions.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.partitionBy(*partition_cols).parquet(path)
 
 
@@ -88,27 +94,29 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, key: st
     """
     updates = materialize(updates)
     schema = updates.schema
+    existing = read_table_or_none(spark, path, schema)
     if updates.isEmpty():
+        if existing is None:        # readers then find an empty table instead of no table
+            write_partitioned(updates, path, partition_cols)
         return []
-    existing = read_table_or_none(spark, path, schema)
     new_parts = updates.select(*partition_cols).distinct()
     if existing is None:
-        touched = new_parts
-        merged = updates
+        touched_rows = new_parts.collect()
+        replace_partitions(spark, path, updates, partition_cols, touched_rows, sort_cols)
+        return touched_rows
+    keys = updates.select(key).distinct()
+    # Files are sorted by key within partitions, so the batch's key range lets Parquet
+    # statistics skip row groups that cannot hold an older copy.
+    bounds = updates.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    candidates = existing.where(F.col(key).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    old_parts = candidates.join(keys, key, "left_semi").select(*partition_cols).distinct()
+    touched = materialize(new_parts.unionByName(old_parts).distinct())
+    in_touched = _in_partitions(existing, touched, partition_cols)
+    if newest is not None:
+        merged = keep_newest(in_touched.unionByName(updates), [key], list(newest))
     else:
-        keys = updates.select(key).distinct()
-        # Files are sorted by key within partitions, so the batch's key range lets Parquet
-        # statistics skip row groups that cannot hold an older copy.
-        bounds = updates.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-        candidates = existing.where(F.col(key).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-        old_parts = candidates.join(keys, key, "left_semi").select(*partition_cols).distinct()
-        touched = materialize(new_parts.unionByName(old_parts).distinct())
-        in_touched = _in_partitions(existing, touched, partition_cols)
-        if newest is not None:
-            merged = keep_newest(in_touched.unionByName(updates), [key], list(newest))
-        else:
-            kept = in_touched.join(keys, key, "left_anti")
-            merged = kept.unionByName(updates)
+        kept = in_touched.join(keys, key, "left_anti")
+        merged = kept.unionByName(updates)
     merged = materialize(merged.select(*schema.names))
     touched_rows = touched.collect()
     replace_partitions(spark, path, merged, partition_cols, touched_rows, sort_cols)
@@ -168,7 +176,9 @@ def read_watermark(spark: SparkSession, path: str, name: str) -> str | None:
     """
     try:
         return scalar(spark.read.schema("value string").json(f"{path}/_{name}"), F.max("value"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 

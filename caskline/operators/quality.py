@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caskline.functions.text import is_blank
 from caskline.operators.materialize import scalar
+from caskline.operators.timeseries import exact_sum
 
 # Accepted revenue range of a sales line, bounds included.
 REVENUE_RANGE = (-100000.0, 500000.0)
@@ -78,12 +79,12 @@ def check_reconciliation(fact: DataFrame, marts: Mapping[str, tuple[DataFrame, s
         fact_side = (fact.where(F.col("sales_month").isNotNull()
                                 & (F.col(entity).isNotNull() | F.lit(strict)))
                      .groupBy("sales_month", entity)
-                     .agg(F.sum(metric).alias(f"fact_{metric}")))
+                     .agg(exact_sum(metric).alias(f"fact_{metric}")))
         mart_rows = mart.where(F.col(entity).isNotNull() | F.lit(strict))
         if strict and "transaction_count" in mart.columns:
             mart_rows = mart_rows.where(F.col("transaction_count") > 0)
         mart_side = (mart_rows.groupBy("sales_month", entity)
-                     .agg(F.sum(f"total_{metric}").alias(f"mart_{metric}")))
+                     .agg(exact_sum(f"total_{metric}").alias(f"mart_{metric}")))
         m, f = mart_side.alias("m"), fact_side.alias("f")
         if strict:
             on = (F.col("m.sales_month") == F.col("f.sales_month")) & \

@@ -20,10 +20,12 @@ from caskline.operators.materialize import materialize
 def rank_and_running_sum(df: DataFrame, order: Sequence[Column], value: str,
                          rank_col: str = "rank", running_col: str = "running_sum",
                          partitions: int | None = None) -> DataFrame:
-    """Add a 1-based rank by ``order`` (a total order) and the running sum of ``value``."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    """Add a 1-based rank by ``order`` (a total order) and the running sum of ``value``.
+
+    Without ``partitions`` adaptive execution sizes the ranges, so few rows make few tasks.
+    """
     # Checkpointing fixes each row's range partition, so both branches below see the same split.
-    ranged = materialize(df.repartitionByRange(n, *order)
+    ranged = materialize(df.repartitionByRange(*([partitions] if partitions else []), *order)
                            .withColumn("_part", F.spark_partition_id()))
     local_order = Window.partitionBy("_part").orderBy(*order)
     local = (ranged

@@ -38,8 +38,7 @@ def _means(assigned: DataFrame, k: int) -> dict[int, tuple[float, float]]:
     return {r["cluster_id"]: (r["cx"], r["cy"]) for r in rows}
 
 
-def kmeans_segments(points: DataFrame, key: str, x: str, y: str, k: int = 3, seed: int = 42,
-                    max_steps: int = 100) -> DataFrame:
+def kmeans_segments(points: DataFrame, key: str, x: str, y: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Converged k-means labels for points (``x``, ``y``; NULL read as 0)."""
     pts = materialize(points.select(key, F.coalesce(F.col(x), F.lit(0.0)).cast("double").alias("x"),
                                     F.coalesce(F.col(y), F.lit(0.0)).cast("double").alias("y")))
@@ -58,7 +57,7 @@ def kmeans_segments(points: DataFrame, key: str, x: str, y: str, k: int = 3, see
         row = far.orderBy(dist.desc(), F.col(key)).select("x", "y").first()
         centers.append((row["x"], row["y"]))
 
-    for _ in range(max_steps):
+    while True:
         assigned = _assign(pts, centers)
         means = _means(assigned, k)
         for i in range(k):

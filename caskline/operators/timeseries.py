@@ -16,6 +16,11 @@ from caskline.functions.casts import safe_divide
 MONTH = "sales_month"
 
 
+def exact_sum(column: str):
+    """Sum of money or litres through decimals, so that the order of addition never shows."""
+    return F.sum(F.col(column).try_cast("decimal(28,6)")).cast("double")
+
+
 def monthly_metrics(fact: DataFrame, keys: Sequence[str], with_stores: bool = False) -> DataFrame:
     """Per key and month: revenue and litre sums, line count (and distinct stores).
 
@@ -23,7 +28,7 @@ def monthly_metrics(fact: DataFrame, keys: Sequence[str], with_stores: bool = Fa
     distinct invoice ids without a distinct aggregate.
     """
     aggs = [
-        F.sum("revenue").alias("total_revenue"),
+        exact_sum("revenue").alias("total_revenue"),
         F.sum("volume_liters_sold").alias("total_volume"),
         F.count("invoice_id").alias("transaction_count"),
     ]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,6 +140,32 @@ def quality_checks(raw: DataFrame, core: DataFrame, fact: DataFrame, vendor_mart
     }
 
 
+def run_mart_checks(fact: DataFrame, county_mart: DataFrame, store_mart: DataFrame, out_dir: str) -> DataFrame:
+    """Checks of the county grid and of the county and store marts, one row each.
+
+    Every check's violating rows are stored under ``out_dir`` by its name.
+    """
+    pairs = fact.where(F.col("sales_month").isNotNull()).select("county", "sales_month").distinct()
+    grid = county_mart.select(F.col("county").alias("_county"), F.col("sales_month").alias("_month"))
+    same = F.col("county").eqNullSafe(F.col("_county")) & (F.col("sales_month") == F.col("_month"))
+    repeated = (store_mart.where(F.col("store_id").isNotNull()).groupBy("store_id").count()
+                .where(F.col("count") > 1).select("store_id"))
+    missing = lambda *columns: reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    checks = {
+        "county_grid": (pairs, pairs.join(grid, same, "left_anti")),
+        "county_metrics": (county_mart, county_mart.where(missing("total_revenue", "total_volume"))),
+        "store_unique": (store_mart, store_mart.join(repeated, "store_id", "left_semi")),
+        "store_not_null": (store_mart, store_mart.where(missing("store_id"))),
+        "store_metrics": (store_mart, store_mart.where(missing("total_revenue", "total_transactions"))),
+    }
+    rows = []
+    for name, (examined, violating) in checks.items():
+        violations = save_table(violating, f"{out_dir}/{name}").count()
+        rows.append((name, examined.count(), violations, "FAIL" if violations else "PASS"))
+    return fact.sparkSession.createDataFrame(
+        rows, "check_name string, checked bigint, violations bigint, status string")
+
+
 def staged_checks(staged: DataFrame) -> dict[str, DataFrame]:
     """Checks of the staged table: required values and unique line and row ids."""
     return {

@@ -295,3 +295,20 @@ def filter_domains(fact: DataFrame, category_mart: DataFrame,
         F.sort_array(F.collect_set("c")).alias("categories"),
         F.sort_array(F.collect_set("v")).alias("vendors"),
     )
+
+
+def growth_drivers(category_mart: DataFrame) -> DataFrame:
+    """Revenue change of each category month against the one before it, as volume and price effects.
+
+    Volume counts at the earlier price per litre, price at this month's volume, so both add up.
+    """
+    keys = ["category_group", "category_name_standardized"]
+    before = Window.partitionBy(*keys).orderBy("sales_month")
+    priced = category_mart.select(*keys, "sales_month", "total_revenue", "total_volume",
+                                  safe_divide("total_revenue", "total_volume").alias("price_per_liter"))
+    last = {c: F.lag(c).over(before) for c in ("total_revenue", "total_volume", "price_per_liter")}
+    return priced.select(
+        *keys, "sales_month", "price_per_liter",
+        (F.col("total_revenue") - last["total_revenue"]).alias("revenue_change"),
+        ((F.col("total_volume") - last["total_volume"]) * last["price_per_liter"]).alias("volume_effect"),
+        ((F.col("price_per_liter") - last["price_per_liter"]) * F.col("total_volume")).alias("price_effect"))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from caskline.operators.dedup import keep_newest
 from caskline.sources.tables import FEED_FIELDS
 
-RECORD_SCHEMA = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in FEED_FIELDS]))
+RECORD_SCHEMA = T.ArrayType(T.StructType([T.StructField(c, T.VariantType()) for c in FEED_FIELDS]))
 PAGE_KEYS = ["month", "page_number"]
 
 
@@ -31,9 +31,13 @@ def latest_attempt_order():
 
 def usable_attempts(pages: DataFrame) -> DataFrame:
     """Attempts with status 200 whose body parses completely as a JSON array of records."""
-    parsed = pages.withColumn("records", F.from_json("body", RECORD_SCHEMA))
-    complete = (F.json_array_length("body").isNotNull() & F.col("records").isNotNull()
-                & F.col("body").rlike(r"\]\s*$"))
+    # Read as variants, numbers are written in their shortest form: 5.0 becomes 5.
+    texts = F.transform(F.from_json("body", RECORD_SCHEMA),
+                        lambda r: F.struct(*[r[c].cast("string").alias(c) for c in FEED_FIELDS]))
+    parsed = pages.withColumn("records", texts)
+    # Inside an object, text after the array's end makes the whole object unreadable.
+    alone = F.json_object_keys(F.concat(F.lit('{"p":'), "body", F.lit("}"))) == F.array(F.lit("p"))
+    complete = F.json_array_length("body").isNotNull() & F.col("records").isNotNull() & alone
     return parsed.where((F.col("http_status") == 200) & complete)
 
 

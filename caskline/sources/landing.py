@@ -15,14 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from caskline.functions.casts import to_iso_day
 from caskline.operators.dedup import newest_landed
-from caskline.operators.incremental import merge_partitions, write_partitioned
+from caskline.operators.incremental import (is_missing_path, merge_partitions, partition_predicate,
+                                              replace_partitions)
 from caskline.operators.materialize import materialize
 from caskline.sources.tables import RAW_COLUMNS
 
@@ -73,37 +74,39 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schema).parquet(target)
 
 
-def _done_months(spark: SparkSession, progress: str) -> set[str]:
+def _done_folders(spark: SparkSession, progress: str) -> set[tuple]:
     try:
-        done = spark.read.schema("month string").json(progress)
-        return {r["month"] for r in done.distinct().collect()}
-    except AnalysisException:
+        return {(r["year"], r["month"]) for r in
+                spark.read.schema("year int, month int").json(progress).distinct().collect()}
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return set()
 
 
 def land_months(spark: SparkSession, raw: DataFrame, target: str, progress: str,
-                months: Sequence[str] | None = None) -> list[str]:
-    """Land ``raw`` one sale month (``YYYY-MM``) at a time, recording finished months.
+                months: Sequence[tuple] | None = None) -> list[tuple]:
+    """Land ``raw`` one (year, month) folder at a time, recording finished folders.
 
-    Months already recorded in ``progress`` are skipped; the first unfinished
-    month is overwritten whole, which clears a half-written folder.  ``months``
-    limits this call to some months.  Returns the months landed by this call.
+    Folders already recorded in ``progress`` are skipped before any line is read in full; the
+    first unfinished one is overwritten whole, which clears a half-written folder.  Lines without
+    a readable year or month have a folder too.  ``months`` limits this call to some folders.
+    Returns the folders landed by this call.
     """
-    rows = materialize(landed_rows(raw).withColumn("_ym", F.substring("date", 1, 7)))
-    all_months = sorted(r["_ym"] for r in rows.select("_ym").distinct().collect()
-                        if r["_ym"] is not None)
-    wanted = [m for m in all_months if months is None or m in set(months)]
-    done = _done_months(spark, progress)
-    landed = []
-    for ym in wanted:
-        if ym in done:
-            continue
-        write_partitioned(rows.where(F.col("_ym") == ym).drop("_ym"), target, PARTITIONS,
-                          sort_cols=["invoice_line_no"])
-        spark.createDataFrame([(ym,)], "month string").coalesce(1).write.mode("append") \
-            .json(progress)
-        landed.append(ym)
-    return landed
+    folders = [tuple(r) for r in with_month_folders(raw.select("date")).select(*PARTITIONS).distinct().collect()]
+    folders.sort(key=lambda f: tuple((v is None, v or 0) for v in f))
+    done = _done_folders(spark, progress)
+    todo = [f for f in folders if f not in done and (months is None or f in set(months))]
+    if not todo:
+        return []
+    rows = materialize(landed_rows(raw))
+    for folder in todo:
+        row = Row(**dict(zip(PARTITIONS, folder)))
+        replace_partitions(spark, target, rows.where(partition_predicate(PARTITIONS, [row])), PARTITIONS, [row],
+                           sort_cols=["invoice_line_no"])
+        (spark.createDataFrame([folder], "year int, month int").coalesce(1)
+         .write.mode("append").option("ignoreNullFields", False).json(progress))
+    return todo
 
 
 def month_slice(raw: DataFrame, year: int, month: int, col: str = "date") -> DataFrame:

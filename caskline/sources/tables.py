@@ -64,6 +64,7 @@ SCHEMAS = {
     "store_versions": STORE_HISTORY_SCHEMA,
     "feed_pages": FEED_PAGE_SCHEMA,
     "count_checks": COUNT_CHECK_SCHEMA,
+    "count_ledger": COUNT_CHECK_SCHEMA,
 }
 
 

@@ -20,8 +20,8 @@ from pyspark.sql.utils import AnalysisException
 
 from caskline.functions.casts import DECIMAL_TEXT, to_iso_day
 from caskline.operators.dedup import keep_newest
-from caskline.operators.incremental import read_table_or_none, replace_partitions
-from caskline.operators.materialize import materialize
+from caskline.operators.incremental import is_missing_path, read_table_or_none, replace_partitions
+from caskline.operators.materialize import materialize, scalar
 from caskline.sources import feed
 from caskline.sources.landing import land_batch, landed_rows, newest_first, read_landed
 from caskline.sources.tables import FEED_FIELDS, FEED_PAGE_SCHEMA
@@ -84,12 +84,15 @@ def day_contributions(lines: DataFrame, sign: int) -> DataFrame:
                  (F.count(F.lit(1)) * sign).alias("lines")))
 
 
-def _applied_epochs(spark: SparkSession, daily: str) -> set[int]:
+def _last_epoch(spark: SparkSession, daily: str) -> int:
+    """The newest batch applied, -1 before the first; batches are numbered and applied in order."""
     try:
-        log = spark.read.schema("epoch long").json(f"{daily}/_applied")
-        return {r["epoch"] for r in log.distinct().collect()}
-    except AnalysisException:
-        return set()
+        last = scalar(spark.read.schema("epoch long").json(f"{daily}/_applied"), F.max("epoch"))
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        last = None
+    return -1 if last is None else last
 
 
 def _daily_version(spark: SparkSession, daily: str, epoch: int) -> DataFrame:
@@ -104,8 +107,8 @@ def record_daily_delta(spark: SparkSession, batch: DataFrame, epoch_id: int, lat
     than what is landed) and subtracts the versions they replace.  Returns
     False, changing nothing, when the batch was already applied.
     """
-    applied = _applied_epochs(spark, daily)
-    if epoch_id in applied:
+    last = _last_epoch(spark, daily)
+    if epoch_id <= last:
         return False
     new = materialize(landed_rows(batch))
     landed = read_table_or_none(spark, latest_lines, new.schema)
@@ -115,8 +118,8 @@ def record_daily_delta(spark: SparkSession, batch: DataFrame, epoch_id: int, lat
     won = keep_newest(versions, [KEY], newest_first()).where("_new").select(KEY)
     delta = (day_contributions(new.join(won, KEY, "left_semi"), 1)
              .unionByName(day_contributions(old.join(won, KEY, "left_semi"), -1)))
-    if applied:
-        delta = delta.unionByName(_daily_version(spark, daily, max(applied)))
+    if last >= 0:
+        delta = delta.unionByName(_daily_version(spark, daily, last))
     current = (delta.groupBy("transaction_date")
                .agg(F.sum("revenue").cast(EXACT_MONEY).alias("revenue"),
                     F.sum("lines").alias("lines"))
@@ -150,10 +153,10 @@ def stream_daily_revenue(spark: SparkSession, lines: DataFrame, latest_lines: st
 
 def read_daily(spark: SparkSession, daily: str) -> DataFrame:
     """The latest applied version of the daily table."""
-    applied = _applied_epochs(spark, daily)
-    if not applied:
+    last = _last_epoch(spark, daily)
+    if last < 0:
         return spark.createDataFrame([], "transaction_date date, daily_revenue double, lines bigint")
-    return _daily_version(spark, daily, max(applied)).select(
+    return _daily_version(spark, daily, last).select(
         "transaction_date", F.col("revenue").cast("double").alias("daily_revenue"), "lines")
 
 

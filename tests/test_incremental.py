@@ -13,6 +13,7 @@ from caskline.operators import staging
 from caskline.operators.incremental import lookback_window, merge_partitions
 from caskline.plans import build
 from caskline.plans import fact as fact_plan
+from caskline.operators.incremental import write_partitioned
 from caskline.sources import landing, tables
 from compare import assert_same_rows, spark_rows
 
@@ -101,12 +102,13 @@ def test_incremental_fact_matches_brute_force(spark, data_root):
 def test_landing_by_month_restarts_after_a_stop(spark, data_root, scratch_dir):
     raw = tables.invoice_lines(spark, str(data_root / "sf0.001"))
     target, progress = f"{scratch_dir}/landed", f"{scratch_dir}/progress"
-    months = sorted(r[0] for r in raw.select(F.substring("date", 1, 7)).distinct().collect())
+    months = sorted(tuple(r) for r in landing.with_month_folders(raw.select("date"))
+                    .select(*landing.PARTITIONS).distinct().collect())
     landing.land_months(spark, raw, target, progress, months=months[:3])
     # A crash while writing the fourth month leaves all its raw rows, copies included.
     dirty = landing.with_month_folders(raw.select(*tables.RAW_COLUMNS)) \
-        .where(F.substring("date", 1, 7) == months[3])
-    landing.write_partitioned(dirty, target, landing.PARTITIONS)
+        .where((F.col("year") == months[3][0]) & (F.col("month") == months[3][1]))
+    write_partitioned(dirty, target, landing.PARTITIONS)
     assert landing.land_months(spark, raw, target, progress)[0] == months[3]
     assert landing.land_months(spark, raw, target, progress) == []
     expected = landing.landed_rows(raw)
