@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caskline.llm.text_features import ngram_features
+from caskline.operators.joins import lookup_join
+from caskline.operators.materialize import materialize
 
 BITS, CHAR_SIZES = 16, (1, 2, 3)
 MAX_TRAINING_DOCUMENTS = 1000      # of each language
@@ -127,9 +129,13 @@ def train_from(docs: DataFrame, usable: Column, max_documents: int = MAX_TRAININ
     Only rows with a language and a text with letters count; without any there is no model.  The
     rows are those with the lowest hash of their id, so reruns train alike.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang")
-              .withColumn("at", F.row_number().over(order)).where(F.col("at") <= max_documents).select("doc_id"))
+    known = materialize(docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "doc_id", "lang", (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)).alias("at")))
+    # Twice the share wanted of each language passes first, so that no task ranks all rows of a common one.
+    shares = known.groupBy("lang").agg((2 * max_documents / F.count(F.lit(1))).alias("share"))
+    order = Window.partitionBy("lang").orderBy("at", "doc_id")
+    chosen = (lookup_join(known, materialize(shares), "lang").where(F.col("at") <= F.col("share"))
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_documents).select("doc_id"))
     sample = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.distinct()), "doc_id").toPandas()
     sample = sample[sample["lang"].notna() & sample["text"].notna()].sort_values("doc_id", kind="stable")
     return train(sample["text"].tolist(), sample["lang"].tolist(), family_of) if len(sample) else None
