@@ -539,7 +539,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day calendar over the whole years spanned by the sale days."""
-    return calendar.dim_date(materialize(build_fact_sales(spark, source_dir)))
+    return calendar.dim_date(build_fact_sales(spark, source_dir))
 
 
 def dim_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from caskline.operators.incremental import (
     lookback_window,
     merge_partitions,
     new_loads,
+    partition_predicate,
     read_watermark,
     record_watermark,
     write_partitioned,
@@ -68,6 +69,11 @@ def with_staged_partition(staged: DataFrame) -> DataFrame:
     return staged.withColumn(STAGED_PARTITION, F.trunc("transaction_date", "month"))
 
 
+def _newest_in(table: DataFrame, partition: str, touched: list, column: str):
+    """Greatest value of ``column`` in the partitions that a merge rewrote."""
+    return scalar(table.where(partition_predicate([partition], touched)), F.max(column))
+
+
 def refresh_staged(spark: SparkSession, raw: DataFrame, target: str) -> list:
     """Stage only loads newer than the last recorded load and merge them by invoice_id.
 
@@ -78,10 +84,12 @@ def refresh_staged(spark: SparkSession, raw: DataFrame, target: str) -> list:
     updates = with_staged_partition(staging.stage_sales(new_loads(raw, last)))
     touched = merge_partitions(spark, target, updates, "invoice_id", [STAGED_PARTITION],
                                newest=[F.col("load_id").desc(), F.col("row_id").desc()],
-                               sort_cols=["store_id", "invoice_id"])
+                               sort_cols=["invoice_id"])
     if touched:
-        newest = scalar(read_staged(spark, target), F.max("load_id"))
-        record_watermark(spark, target, "last_load_id", newest)
+        stored = spark.read.schema(updates.schema).parquet(target)
+        newest = _newest_in(stored, STAGED_PARTITION, touched, "load_id")
+        if newest is not None:
+            record_watermark(spark, target, "last_load_id", newest)
     return touched
 
 
@@ -103,9 +111,9 @@ def refresh_fact(spark: SparkSession, fact: DataFrame, target: str,
     last_day = dt.date.fromisoformat(recorded) if recorded else None
     updates = lookback_window(fact, last_day, lookback_days)
     touched = merge_partitions(spark, target, updates, "invoice_id", ["sales_month"],
-                               sort_cols=["store_id", "invoice_id"])
+                               sort_cols=["invoice_id"])
     if touched:
-        newest = scalar(read_fact(spark, target, fact.schema), F.max("transaction_date"))
+        newest = _newest_in(read_fact(spark, target, fact.schema), "sales_month", touched, "transaction_date")
         if newest is not None:
             record_watermark(spark, target, "last_day", newest.isoformat())
     return touched

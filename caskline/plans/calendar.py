@@ -11,13 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskline.operators.materialize import scalar
-
 
 def dim_date(fact: DataFrame, date_col: str = "transaction_date") -> DataFrame:
     """One row per calendar day of the whole years spanned by the fact's dates."""
-    lo = scalar(fact, F.min(date_col))
-    hi = scalar(fact, F.max(date_col))
+    lo, hi = fact.agg(F.min(date_col), F.max(date_col)).first()
     spark = fact.sparkSession
     if lo is None:
         return spark.range(0).select(F.lit(None).cast("date").alias("date_day")).where("false")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from builders import fact_rows, raw_lines
 from caskline import jobs
 from caskline.operators import staging
-from caskline.operators.incremental import lookback_window, merge_partitions
+from caskline.operators.incremental import lookback_window, merge_partitions, read_watermark
 from caskline.plans import build
 from caskline.plans import fact as fact_plan
 from caskline.operators.incremental import write_partitioned
@@ -137,3 +137,19 @@ def test_staging_rerun_after_a_stop_before_the_watermark(spark, data_root, scrat
     build.refresh_staged(spark, raw, target)
     assert_same_rows(spark_rows(build.read_staged(spark, target)),
                      spark_rows(staging.stage_sales(raw)))
+
+
+def test_watermark_is_the_newest_load_after_each_refresh(spark, data_root, scratch_dir):
+    raw = tables.invoice_lines(spark, str(data_root / "odd"))
+    target = f"{scratch_dir}/staged"
+    for batch in (raw.where(F.col("load_id") < jobs.FIRST_RUN_BEFORE_LOAD), raw):
+        build.refresh_staged(spark, batch, target)
+        newest = build.read_staged(spark, target).agg(F.max("load_id")).first()[0]
+        assert read_watermark(spark, target, "last_load_id") == newest
+
+
+def test_calendar_needs_no_stored_copy_of_the_fact(spark, data_root, monkeypatch):
+    def refuse(_):
+        raise AssertionError("stored a copy")
+    monkeypatch.setattr(jobs, "materialize", refuse)
+    assert jobs.dim_date(spark, str(data_root / "sf0.001")).count() >= 365
