@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 from caskline.operators import audits, history, profiling, quality, segments, staging, standardize
 from caskline.operators.materialize import materialize
 from caskline.plans import fact as fact_plan
-from caskline.plans import build, calendar, insights, marts, monthly
+from caskline.plans import build, calendar, insights, marts, monthly, repairs, revisions
 from caskline.session import new_work_dir
-from caskline.sources import feed, landing, ledger, tables
+from caskline.sources import aliases, feed, fetching, landing, ledger, tables
 from caskline.streaming import jobs as streaming
 
-# Run time of the store snapshot applied by the store jobs.
 def stream_path(source_dir: str, name: str) -> str:
     """A pattern that a file stream follows alike for a table in one file and in a folder of files."""
     return tables.table_path(source_dir, name)[:-1] + "[t]"
 
 
+# Run time of the store snapshot applied by the store jobs.
 SNAPSHOT_RUN_AT = "2025-07-04 06:30:00+00:00"
 
 
@@ -112,6 +112,11 @@ def store_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.store_mart(_fact_from_staged(spark, source_dir, staged), dim)
 
 
+def store_version_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of each store version, before and after a rename or move."""
+    return marts.store_version_sales(dim_store(spark, source_dir), build_fact_sales(spark, source_dir))
+
+
 # --- executive, category and vendor analyses -------------------------------
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,6 +404,25 @@ def ingest_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.ingest_feed_pages(tables.feed_pages(spark, source_dir))
 
 
+def fetch_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page of the feed with its body, asked for up to three times; stored attempts answer for the server."""
+    pages = tables.feed_pages(spark, source_dir)
+    return fetching.fetch_pages(pages, fetching.recorded_source(pages))
+
+
+def load_alias_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both alias lists, kept as CSV files, as one lookup table; unusable entries are stored apart."""
+    folder, entries = new_work_dir(spark, "aliases"), []
+    for alias_list, canonical in (("vendor", "canonical_vendor_name"), ("category", "canonical_category")):
+        table = tables.read_table(spark, source_dir, f"{alias_list}_aliases")
+        aliases.write_alias_csv(table, f"{folder}/{alias_list}")
+        stored = aliases.read_alias_csv(spark, f"{folder}/{alias_list}", table.schema)
+        entries.append(aliases.alias_entries(stored, alias_list, f"raw_{alias_list}_name", canonical))
+    both = entries[0].unionByName(entries[1])
+    both.where(~F.col("is_usable")).drop("is_usable").write.parquet(f"{folder}/set_aside")
+    return aliases.alias_lookup(both)
+
+
 def feed_page_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages (month, page_number) attempted but never fetched usably, to plan re-fetches."""
     return feed.missing_pages(tables.feed_pages(spark, source_dir))
@@ -448,18 +472,46 @@ def incremental_stage_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.read_staged(spark, target)
 
 
-def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact refreshed from new loads with the ten-day lookback merge."""
+def _refreshed_fact(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
+    """Path of a fact stored in two incremental runs, and the fact as a full build gives it."""
     raw = tables.invoice_lines(spark, source_dir)
-    aliases = (tables.vendor_aliases(spark, source_dir), tables.category_aliases(spark, source_dir))
+    lists = (tables.vendor_aliases(spark, source_dir), tables.category_aliases(spark, source_dir))
     target = new_work_dir(spark, "fact")
-    first = fact_plan.build_fact(raw.where(raw.load_id < FIRST_RUN_BEFORE_LOAD), *aliases)
+    first = fact_plan.build_fact(raw.where(raw.load_id < FIRST_RUN_BEFORE_LOAD), *lists)
     build.refresh_fact(spark, first, target)
-    full = fact_plan.build_fact(raw, *aliases)
+    full = fact_plan.build_fact(raw, *lists)
     build.refresh_fact(spark, full, target)
+    return target, full
+
+
+def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact refreshed from new loads with the ten-day lookback merge."""
+    target, full = _refreshed_fact(spark, source_dir)
     return build.read_fact(spark, target, full.schema)
 
 
+def repair_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that the ten-day lookback left missing or outdated in the stored fact, which is mended."""
+    return repairs.repair_fact(spark, *_refreshed_fact(spark, source_dir))
+
+
+def restandardize_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue that moves between vendors when the spacing entries join the alias list; the stored fact follows."""
+    new = tables.vendor_aliases(spark, source_dir)
+    old = new.where(~F.col("notes").eqNullSafe("Spacing"))
+    staged = materialize(stage_sales(spark, source_dir))
+    fact = fact_plan.fact_sales(standardize.standardize_sales(
+        staging.core_sales(staged), old, tables.category_aliases(spark, source_dir)))
+    target = new_work_dir(spark, "fact")
+    build.save_table(fact, target, ["sales_month"])
+    return repairs.restandardize_vendors(spark, target, staged, fact.schema, old, new)
+
+
+def restated_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue as first landed and after corrections."""
+    return revisions.restated_revenue(tables.invoice_lines(spark, source_dir))
+
+
 # --- builds ---------------------------------------------------------------------------------
 
 def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -498,6 +550,11 @@ def growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.growth_drivers(category_mart(spark, source_dir))
 
 
+def anomaly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category months whose revenue departs unusually far from trend and season."""
+    return insights.anomaly_report(materialize(category_mart(spark, source_dir)))
+
+
 def run_mart_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violation counts of the county and store mart checks; the violating rows are stored."""
     fact = materialize(build_fact_sales(spark, source_dir).select(
@@ -564,4 +621,4 @@ def monthly_close(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly.monthly_close(
         spark, month, pages, landed, staged, fact, tables.vendor_aliases(spark, source_dir),
         tables.category_aliases(spark, source_dir), tables.store_versions(spark, source_dir),
-        tables.count_checks(spark, source_dir), f"{work}/close")
+        tables.read_table(spark, source_dir, "count_ledger"), tables.count_checks(spark, source_dir), f"{work}/close")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskline.functions.casts import safe_divide
@@ -312,3 +312,40 @@ def growth_drivers(category_mart: DataFrame) -> DataFrame:
         (F.col("total_revenue") - last["total_revenue"]).alias("revenue_change"),
         ((F.col("total_volume") - last["total_volume"]) * last["price_per_liter"]).alias("volume_effect"),
         ((F.col("price_per_liter") - last["price_per_liter"]) * F.col("total_volume")).alias("price_effect"))
+
+
+def _neighbour_trend(value: str, keys: list[str]) -> Column:
+    """Median of the two months before and the two after; NULL with fewer than two of them."""
+    in_order = Window.partitionBy(*keys).orderBy("sales_month")
+    near = F.sort_array(F.array_compact(F.array(*[F.lag(value, k).over(in_order) for k in (-2, -1, 1, 2)])))
+    middle = [F.get(near, F.floor((F.size(near) + k) / 2).cast("int")) for k in (-1, 0)]
+    return F.when(F.size(near) > 1, (middle[0] + middle[1]) / 2)
+
+
+def anomaly_report(category_mart: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Category months whose revenue lies unusually far from trend and season, furthest first.
+
+    The season is what the median category did against its neighbouring months (with fewer than
+    three categories: nothing).  The trend is the median of a month's neighbours without their
+    season, so a month never hides its own jump.  ``score`` is the relative departure in units of
+    the category's usual departure, at least 5%.  Months with fewer than two neighbours, or with a
+    trend or season of zero or less, are not judged.
+    """
+    keys = ["category_group", "category_name_standardized"]
+    same_month = Window.partitionBy("sales_month")
+    judged = (category_mart.select(*keys, "sales_month", "total_revenue")
+              .withColumn("_near", _neighbour_trend("total_revenue", keys))
+              .withColumn("_ratio", F.when(F.col("_near") > 0, F.col("total_revenue") / F.col("_near")))
+              .withColumn("_season", F.when(F.count("_ratio").over(same_month) > 2, F.median("_ratio").over(same_month))
+                          .otherwise(F.lit(1.0)))
+              .withColumn("_plain", F.when(F.col("_season") > 0, F.col("total_revenue") / F.col("_season")))
+              .withColumn("_trend", _neighbour_trend("_plain", keys))
+              .where((F.col("_trend") > 0) & F.col("_plain").isNotNull())
+              .withColumn("_departure", F.col("_plain") / F.col("_trend") - 1))
+    # 1.4826 turns a median absolute departure into a standard deviation.
+    usual = 1.4826 * F.median(F.abs("_departure")).over(Window.partitionBy(*keys))
+    scored = judged.withColumn("score", F.col("_departure") / F.greatest(usual, F.lit(0.05)))
+    return (scored.where(F.abs("score") > threshold)
+            .select(*keys, "sales_month", "total_revenue", (F.col("_trend") * F.col("_season")).alias("expected_revenue"),
+                    "score")
+            .orderBy(F.abs("score").desc(), *keys, "sales_month"))

@@ -13,7 +13,7 @@ them, and every later window runs on them instead of on sales lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskline.functions.casts import safe_divide
@@ -21,6 +21,7 @@ from caskline.operators.materialize import materialize, scalar
 from caskline.operators.timeseries import (
     decompose,
     dense_grid,
+    exact_sum,
     market_share,
     month_range,
     monthly_hhi,
@@ -145,3 +146,27 @@ def store_mart(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     })
     out = out.withColumns(churn_columns(F.col("inactivity_days")))
     return out.select(*STORE_MART_COLUMNS)
+
+
+def store_version_sales(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Sales of each store version: a line counts for the version in force on its day (UTC).
+
+    Lines from before a store's first version count for that one.  Lines are summed per store and
+    day before they meet the versions, so a large store never shuffles line by line.
+    """
+    days = (fact.where(F.col("transaction_date").isNotNull())
+            .groupBy(F.col("store_id").alias("_store"), F.col("transaction_date").alias("_day"))
+            .agg(F.count(F.lit(1)).alias("_lines"), exact_sum("revenue").alias("_revenue")))
+    in_order = Window.partitionBy("store_id").orderBy("valid_from")
+    versions = (dim.select("store_id", "valid_from", "store_name", "city", "county", F.date_from_unix_date(
+                    F.floor(F.unix_seconds("valid_from") / 86400).cast("int")).alias("_start"))
+                .withColumn("_is_first", F.row_number().over(in_order) == 1)
+                .withColumn("_end", F.lead("_start").over(in_order)))
+    in_force = ((F.col("store_id") == F.col("_store"))
+                & (F.col("_is_first") | (F.col("_day") >= F.col("_start")))
+                & (F.col("_end").isNull() | (F.col("_day") < F.col("_end"))))
+    return (versions.join(days, in_force, "left")
+            .groupBy("store_id", "valid_from", "store_name", "city", "county")
+            .agg(F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"),
+                 F.coalesce(exact_sum("_revenue"), F.lit(0.0)).alias("revenue"),
+                 F.count("_day").alias("active_days"), F.min("_day").alias("first_sale"), F.max("_day").alias("last_sale")))

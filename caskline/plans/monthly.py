@@ -6,7 +6,7 @@ Steps, each reading what the previous one stored:
    pages that never arrived;
 2. stamp the records with a load id later than every landed load and merge
    them into the landed table (newest version per line wins);
-3. update the expected-count ledger against the landed lines;
+3. merge the new checks into the stored count ledger and compare it with the landed lines;
 4. stage only the new load and merge it by invoice_id;
 5. refresh the fact with the ten-day lookback;
 6. snapshot store history at the run time (taken from the fetch times, never
@@ -41,8 +41,8 @@ def load_id_after(pages: DataFrame, landed: DataFrame):
 
 def monthly_close(spark: SparkSession, month: str, pages: DataFrame, landed_path: str,
                   staged_path: str, fact_path: str, vendor_aliases: DataFrame,
-                  category_aliases: DataFrame, store_history: DataFrame, checks: DataFrame,
-                  out_dir: str) -> DataFrame:
+                  category_aliases: DataFrame, store_history: DataFrame, count_ledger: DataFrame,
+                  checks: DataFrame, out_dir: str) -> DataFrame:
     """Run the monthly close for ``month`` (``YYYY-MM``); returns one report row per step."""
     report: list[tuple[str, str, int]] = []
     month_pages = materialize(pages.where(F.col("month") == month))
@@ -59,7 +59,8 @@ def monthly_close(spark: SparkSession, month: str, pages: DataFrame, landed_path
                    batch.count()))
     landed = landing.read_landed(spark, landed_path)
 
-    counts = build.save_table(ledger.expected_count_ledger(checks, landed), f"{out_dir}/count_ledger")
+    expected = build.save_table(ledger.update_count_ledger(count_ledger, checks), f"{out_dir}/count_ledger")
+    counts = build.save_table(ledger.expected_count_ledger(expected, landed), f"{out_dir}/count_differences")
     report.append(("count_ledger", "months with a source count", counts.count()))
 
     touched = build.refresh_staged(spark, landed, staged_path)

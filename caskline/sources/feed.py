@@ -13,7 +13,7 @@ keep their literal text ('5', '2.5'), and unknown fields such as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,16 +29,20 @@ def latest_attempt_order():
     return [F.col("fetched_at").desc(), F.col("page_id").desc()]
 
 
+def is_complete_array(body: str) -> Column:
+    """Whether a body parses completely as one JSON array."""
+    # Inside an object, text after the array's end makes the whole object unreadable.
+    alone = F.json_object_keys(F.concat(F.lit('{"p":'), F.col(body), F.lit("}"))) == F.array(F.lit("p"))
+    return F.json_array_length(body).isNotNull() & alone
+
+
 def usable_attempts(pages: DataFrame) -> DataFrame:
     """Attempts with status 200 whose body parses completely as a JSON array of records."""
     # Read as variants, numbers are written in their shortest form: 5.0 becomes 5.
     texts = F.transform(F.from_json("body", RECORD_SCHEMA),
                         lambda r: F.struct(*[r[c].cast("string").alias(c) for c in FEED_FIELDS]))
     parsed = pages.withColumn("records", texts)
-    # Inside an object, text after the array's end makes the whole object unreadable.
-    alone = F.json_object_keys(F.concat(F.lit('{"p":'), "body", F.lit("}"))) == F.array(F.lit("p"))
-    complete = F.json_array_length("body").isNotNull() & F.col("records").isNotNull() & alone
-    return parsed.where((F.col("http_status") == 200) & complete)
+    return parsed.where((F.col("http_status") == 200) & F.col("records").isNotNull() & is_complete_array("body"))
 
 
 def chosen_pages(pages: DataFrame) -> DataFrame:

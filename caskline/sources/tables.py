@@ -109,9 +109,3 @@ def feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def count_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source row counts per month, as checked over time."""
     return read_table(spark, source_dir, "count_checks")
-
-
-def read_alias_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """An alias list kept as CSV with a header; quoted values may hold commas and quotes."""
-    return (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("mode", "FAILFAST").csv(path))

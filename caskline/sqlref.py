@@ -83,6 +83,11 @@ DEPENDS: dict[str, list[str]] = {
     "union_batches": ["ingest_feed_pages"],
     "expected_count_ledger": [],
     "incremental_stage_sales": ["stage_sales"],
+    "fetch_feed_pages": [],
+    "load_alias_lists": [],
+    "restandardize_fact": ["core_sales"],
+    "restated_revenue": [],
+    "store_version_sales": ["dim_store", "stage_sales"],
     "stream_land_lines": ["land_raw_lines"],
     "stream_feed_pages": ["ingest_feed_pages"],
     "stream_daily_revenue": ["stage_sales"],

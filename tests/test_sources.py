@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from caskline.sources import ledger, tables
+from caskline.sources import aliases, fetching, ledger, tables
 from compare import assert_same_rows, spark_rows
 
 
@@ -15,7 +15,7 @@ def test_alias_csv_keeps_quoted_commas(spark, scratch_dir):
         fh.write("raw_vendor_name,canonical_vendor_name,notes\n")
         fh.write('"Oak ""Reserve"", Inc.",OAK RESERVE,Suffix Cleanup\n')
         fh.write("PINE  BARREL LLC, PINE BARREL,\n")
-    rows = tables.read_alias_csv(spark, path, tables.VENDOR_ALIAS_SCHEMA).collect()
+    rows = aliases.read_alias_csv(spark, path, tables.VENDOR_ALIAS_SCHEMA).collect()
     assert rows[0]["raw_vendor_name"] == 'Oak "Reserve", Inc.'
     assert rows[1]["canonical_vendor_name"] == " PINE BARREL" and rows[1]["notes"] is None
 
@@ -32,3 +32,34 @@ def test_ledger_update_and_round_trip(spark, scratch_dir):
     ledger.write_ledger(updated, f"{scratch_dir}/ledger")
     assert_same_rows(spark_rows(ledger.read_ledger(spark, f"{scratch_dir}/ledger")),
                      spark_rows(updated))
+
+
+def test_alias_csv_round_trip_keeps_every_character(spark, scratch_dir):
+    # Made-up names with characters that CSV files treat specially.
+    rows = [('a "b", c', " d\\", "line\nbreak"), ("e\\\"", "\u00a0f ", None), (None, "g", "h\r\ni"), ("#j", "'k'", "\tl"),
+            (None, None, None)]
+    table = spark.createDataFrame(rows, tables.VENDOR_ALIAS_SCHEMA)
+    aliases.write_alias_csv(table, f"{scratch_dir}/list")
+    read = aliases.read_alias_csv(spark, f"{scratch_dir}/list", tables.VENDOR_ALIAS_SCHEMA)
+    assert sorted(map(repr, map(tuple, read.collect()))) == sorted(map(repr, rows))
+
+
+def test_unusable_aliases_are_set_aside_and_conflicts_reported(spark):
+    # Made-up entries; the first two share a key.
+    table = spark.createDataFrame([("Oak  Inc", "OAK", None), ("OAK\u00a0INC ", " ASH", "x"), ("  ", "ELM", None), ("fir", None, None)],
+                                  tables.VENDOR_ALIAS_SCHEMA)
+    entries = aliases.alias_entries(table, "vendor", "raw_vendor_name", "canonical_vendor_name")
+    assert entries.where("NOT is_usable").count() == 2
+    assert [tuple(r) for r in aliases.alias_lookup(entries).collect()] == [("vendor", "OAK INC", "ASH", None, None, 2, True)]
+
+
+def test_live_pages_are_retried_and_failures_stay_apart(spark):
+    def answer(month, page):
+        if page == 3:
+            raise OSError("made up for the test: no connection")
+        return (200, "[]") if page == 1 else (503, None)
+
+    wanted = spark.createDataFrame([("2025-01", 1), ("2025-01", 2), ("2025-01", 3)], "month string, page_number int")
+    got = fetching.fetch_pages(wanted, fetching.live_source(answer, connections=2, wait=(0.0, 0.01)))
+    assert [tuple(r)[1:] for r in got.orderBy("page_number").collect()] == [
+        (1, 1, 200, True, 0, "[]"), (2, 3, 503, False, None, None), (3, 3, None, False, None, None)]
