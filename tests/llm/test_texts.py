@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from caskline.llm import (language, mixing, packing, pseudonyms, quality_classifier, quality_rules, simhash,
                           token_files)
 from caskline.llm.token_ids import word_ids
@@ -169,6 +170,15 @@ def test_packing_places_every_piece_once_without_gaps(docs):
     assert len(sequences) <= 1.03 * sum(p["length"] for p in pieces) / 64 + 1
 
 
+def test_packed_corpus_holds_the_ids_of_every_document(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole = {}
+    for p in sorted(corpus_pipeline.pack_sequences(spark, docs(ODD), "").collect(), key=lambda p: (p["doc_id"], p["piece"])):
+        assert zlib.crc32(p["ids"]) == p["ids_crc32"]
+        whole[p["doc_id"]] = whole.get(p["doc_id"], b"") + p["ids"]
+    assert whole == {k: word_ids(path).encode(t) + bytes(4) for k, t in enumerate(ODD)}
+
+
 def test_codes_stay_within_the_limit_and_decode(spark):
     rng = np.random.default_rng(2)
     for size, top in ((1, 3), (64, 2), (65, 900), (70_000, 40_000)):
