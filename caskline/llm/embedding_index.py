@@ -10,8 +10,8 @@ verified by its cosine in double precision.
 
 Only the codebooks and the reach come from the sample; all vectors are
 indexed.  Equal vectors enter the index once with their count.  Crowded cells
-are cut into slices for separate tasks, and dense groups return one link count
-per vector and a spanning forest, not their pairs.
+are cut into slices for separate tasks, and dense groups return link counts
+per vector and spanning forests, not their pairs.
 """
 
 from __future__ import annotations
@@ -114,29 +114,58 @@ def _unit(rows: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _compare(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, filed: np.ndarray,
-             threshold: float) -> pd.DataFrame:
-    """Link counts of one group and a forest of its links: filed vectors against all others."""
-    members, guests = np.flatnonzero(filed), np.flatnonzero(~filed)
+def _compare(members: tuple, guests: tuple | None, threshold: float) -> pd.DataFrame:
+    """Link counts and a forest of the links between members and guests; without guests, among the members.
+
+    Either side is its ids, copies and unit vectors.
+    """
+    inside = guests is None
+    sides = [members] if inside else [members, guests]
+    ids, copies, vectors = (np.concatenate([side[k] for side in sides]) for k in range(3))
+    size = len(members[0])
     links = np.zeros(len(ids), np.int64)
     root = np.arange(len(ids))
-    for against, inside in ((guests, False), (members, True)):
-        for at in range(0, len(against), 512):
-            some = against[at:at + 512]
-            near = vectors[some] @ vectors[members].T >= threshold
-            if inside:
-                near[np.arange(len(some)), np.arange(at, at + len(some))] = False
-            links[some] += near @ copies[members]
-            if not inside:
-                links[members] += copies[some] @ near
-            for k in np.flatnonzero(near.any(axis=1)):
-                joined = np.unique(np.append(root[members[near[k]]], root[some[k]]))
-                if len(joined) > 1:
-                    root[np.isin(root, joined)] = joined[0]
+    for at in range(0 if inside else size, len(ids), 512):
+        some = np.arange(at, min(at + 512, len(ids)))
+        near = vectors[some] @ vectors[:size].T >= threshold
+        if inside:
+            near[np.arange(len(some)), some] = False
+        links[some] += near @ copies[:size]
+        if not inside:
+            links[:size] += copies[some] @ near
+        for k in np.flatnonzero(near.any(axis=1)):
+            joined = np.unique(np.append(root[:size][near[k]], root[some[k]]))
+            if len(joined) > 1:
+                root[np.isin(root, joined)] = joined[0]
     linked = links > 0
     return pd.DataFrame({"vec_id": ids[linked], "links": links[linked], "root": ids[root[linked]]})
 
 
+def search_slices(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """Partial link counts and forests of slices, whose filed vectors arrive before their guests.
+
+    Only the filed vectors of one slice are held; each batch of guests is compared as it arrives.
+    """
+    side = lambda rows: (rows["first"].to_numpy(), rows["copies"].to_numpy(), _unit(rows["embedding"]))
+    key, arriving, members = None, [], None
+    for batch in batches:
+        for group_key, group in batch.groupby(["target", "part"], sort=False):
+            if group_key != key:
+                if arriving:
+                    yield _compare(side(pd.concat(arriving)), None, threshold)
+                key, arriving, members = group_key, [], None
+            filed, guests = group[group["filed"]], group[~group["filed"]]
+            if len(filed):
+                arriving.append(filed)
+            if len(guests) and arriving:
+                members, arriving = side(pd.concat(arriving)), []
+                yield _compare(members, None, threshold)
+            if len(guests) and members is not None:
+                yield _compare(members, side(guests), threshold)
+    if arriving:
+        yield _compare(side(pd.concat(arriving)), None, threshold)
+
+
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, sample_vectors: int = SAMPLE_VECTORS) -> DataFrame:
     """``(vec_id, n_links, component_id)`` per row of ``embeddings`` (``vec_id``, ``embedding``).
 
@@ -179,25 +208,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, sample_vector
                     (F.col("own") & (F.col("part") == F.col("home"))).alias("filed")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def compare(group: pd.DataFrame) -> pd.DataFrame:
-            return _compare(group["first"].to_numpy(), group["copies"].to_numpy(), _unit(group["embedding"]),
-                            group["filed"].to_numpy(), threshold)
-        members = guests = None
-        key = None
-        for batch in batches:
-            for group_key, group in batch.groupby(["target", "part"], sort=False):
-                if group_key != key:
-                    if members is not None and guests:
-                        yield compare(pd.concat([members, *guests]))
-                    elif members is not None:
-                        yield compare(members)
-                    key, members, guests = group_key, None, []
-                own, other = group[group["filed"]], group[~group["filed"]]
-                members = own if members is None else pd.concat([members, own])
-                if len(other):
-                    guests.append(other)
-        if members is not None:
-            yield compare(pd.concat([members, *guests]))
+        return search_slices(batches, threshold)
 
     found = materialize(sent.repartition("target", "part").sortWithinPartitions("target", "part", F.desc("filed"))
                         .mapInPandas(search, "vec_id bigint, links bigint, root bigint"))

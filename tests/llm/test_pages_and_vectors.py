@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from caskline.llm import embedding_index, warc
@@ -50,3 +51,19 @@ def test_embedding_links_match_brute_force(spark, monkeypatch, slice_rows):
     assert found[600]["component_id"] == 0
     assert all(found[k]["n_links"] == 0 and found[k]["component_id"] == k for k in range(605, 610))
     assert embedding_index.near_duplicates(frame.where("false")).count() == 0
+
+
+def test_guests_of_a_slice_are_compared_batch_by_batch(monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(5, 8))[np.arange(400) % 5] + rng.normal(size=(400, 8)) * 0.2
+    rows = pd.DataFrame({"target": 0, "part": 0, "first": np.arange(400), "copies": 1 + np.arange(400) % 3,
+                         "embedding": list(vectors), "filed": np.arange(400) < 30})
+    unit, held = embedding_index._unit, []
+    monkeypatch.setattr(embedding_index, "_unit", lambda some: held.append(len(some)) or unit(some))
+    found = pd.concat(embedding_index.search_slices((rows[at:at + 20] for at in range(0, 400, 20)), 0.9))
+    near = unit(rows["embedding"]) @ unit(rows["embedding"]).T >= 0.9
+    near[30:, 30:] = False
+    np.fill_diagonal(near, False)
+    links = near @ rows["copies"].to_numpy()
+    assert found.groupby("vec_id")["links"].sum().to_dict() == {k: n for k, n in enumerate(links) if n}
+    assert max(held) == 30
