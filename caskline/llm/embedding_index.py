@@ -26,12 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.llm.graph import components
+from caskline.operators.joins import lookup_join
 from caskline.operators.materialize import materialize
 
 SAMPLE_VECTORS = 20_000
 CELL_VECTORS = 1024
 MAX_CENTROIDS = 128
 SLICE_ROWS = 2048
+TASK_CELLS = 64
+BROADCAST_ROUTES = 200_000
 TARGET_RECALL = 0.97
 
 
@@ -166,6 +169,22 @@ def search_slices(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator
         yield _compare(side(pd.concat(arriving)), None, threshold)
 
 
+def _routes(occupied: DataFrame, index: MultiIndex) -> DataFrame:
+    """``(cell, target, parts)``: the occupied cells that each cell sends its vectors to, and their slices.
+
+    Of two cells within reach only the higher-numbered one sends its vectors to the other.
+    """
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for cell in batch["cell"].tolist():
+                targets = [other for other in index.visits(cell) if other <= cell]
+                yield pd.DataFrame({"cell": cell, "target": targets})
+
+    tasks = -(-occupied.count() // TASK_CELLS)
+    visits = occupied.select("cell").repartition(max(1, tasks), "cell").mapInPandas(visit, "cell int, target int")
+    return visits.join(F.broadcast(occupied.withColumnRenamed("cell", "target")), "target")
+
+
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, sample_vectors: int = SAMPLE_VECTORS) -> DataFrame:
     """``(vec_id, n_links, component_id)`` per row of ``embeddings`` (``vec_id``, ``embedding``).
 
@@ -190,22 +209,16 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, sample_vector
             yield batch.assign(cell=index.cells(_unit(batch["embedding"])))
 
     filed = materialize(groups.mapInPandas(file, "embedding array<float>, first bigint, copies bigint, cell int"))
-    # The grid bounds both tables below, however many vectors there are.
-    sizes = {r["cell"]: r["count"] for r in filed.groupBy("cell").count().collect()}
-    slices = {cell: -(-count // SLICE_ROWS) for cell, count in sizes.items()}
-    # Of two cells within reach only the higher-numbered one sends its vectors to the other.
-    routes = pd.DataFrame([(cell, other, part, other == cell) for cell in sizes for other in index.visits(cell)
-                           if other in sizes and other <= cell for part in range(slices[other])],
-                          columns=["cell", "target", "part", "own"])
-    spark = embeddings.sparkSession
-    routes = spark.createDataFrame(routes, "cell int, target int, part int, own boolean")
-    parts = spark.createDataFrame([(c, n) for c, n in slices.items()], "cell int, parts int")
-    home = F.pmod(F.xxhash64("first"), F.col("parts"))
+    occupied = materialize(filed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("parts")))
+    # The grid bounds the number of cells, however many vectors there are.
+    home = F.pmod(F.xxhash64("first"), F.col("parts")).cast("int")
+    placed = filed.join(F.broadcast(occupied), "cell").withColumn("home", home).drop("parts")
     # In its own cell a vector is a member of one slice and a guest of the earlier ones.
-    sent = (filed.join(F.broadcast(parts), "cell").withColumn("home", home).join(F.broadcast(routes), "cell")
-            .where(~F.col("own") | (F.col("part") <= F.col("home")))
+    last = F.when(F.col("cell") == F.col("target"), F.col("home")).otherwise(F.col("parts") - 1)
+    sent = (lookup_join(placed, materialize(_routes(occupied, index)), "cell", "inner", max_rows=BROADCAST_ROUTES)
+            .withColumn("part", F.explode(F.sequence(F.lit(0), last)))
             .select("target", "part", "first", "copies", "embedding",
-                    (F.col("own") & (F.col("part") == F.col("home"))).alias("filed")))
+                    ((F.col("cell") == F.col("target")) & (F.col("part") == F.col("home"))).alias("filed")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return search_slices(batches, threshold)

@@ -67,3 +67,14 @@ def test_guests_of_a_slice_are_compared_batch_by_batch(monkeypatch):
     links = near @ rows["copies"].to_numpy()
     assert found.groupby("vec_id")["links"].sum().to_dict() == {k: n for k, n in enumerate(links) if n}
     assert max(held) == 30
+
+
+@pytest.mark.parametrize("broadcast_routes", [0, 200_000])
+def test_cells_are_visited_in_tasks(spark, monkeypatch, broadcast_routes):
+    monkeypatch.setattr(embedding_index, "BROADCAST_ROUTES", broadcast_routes, raising=False)
+    monkeypatch.setattr(embedding_index, "CELL_VECTORS", 10)
+    monkeypatch.setattr(embedding_index.MultiIndex, "visits", None)      # here only, not in the workers
+    rng = np.random.default_rng(8)
+    rows = [(k, (np.eye(8)[k % 8] + rng.normal(size=8) * 0.01).tolist()) for k in range(160)]
+    found = embedding_index.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
+    assert {(r["n_links"], r["component_id"] == r["vec_id"] % 8) for r in found.collect()} == {(19, True)}
