@@ -3,7 +3,8 @@
 Words repeat, and the tokenizers used here never join text across the start of
 a word, so a text is cut before each space that a word follows and every piece
 is tokenized once per worker.  The result equals the tokenizer's own ids for
-the whole text; strings that look like special tokens are ordinary text.
+the whole text; texts that hold an added token such as ``<|endoftext|>`` go
+through the tokenizer itself, which gives it a single id.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ class WordIds(dict):
         tokenizer = Tokenizer.from_file(path)
         self._normalizer, self._splitter, self._model = (
             tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model)
+        self._tokenizer = tokenizer
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._parts: dict[str, bytes] = {}
         # What the normalizer does to plain ASCII words, if it is as simple as str or str.lower.
         normal = ascii_letters if self._normalizer is None else self._normalizer.normalize_str(ascii_letters)
@@ -84,6 +87,9 @@ class WordIds(dict):
         """The ids of a whole text; none for NULL."""
         if not text:
             return b""
+        if any(token in text for token in self._added):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            return pack(f"<{len(ids)}I", *ids)
         if SPACE_RUN.search(text):
             first, *rest = BEFORE_WORD.split(text)
             if first == "":     # the text starts with a space and a word

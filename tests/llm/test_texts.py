@@ -144,8 +144,8 @@ def test_mixing_takes_blank_and_missing_tables(docs):
 def test_cached_ids_equal_the_tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    texts = ODD[1:] + ["  a b", "a  b \n c ", "It's 12ab, don't!", "İSTANBUL ΣΑΣ", "<|endoftext|> x", "é ́ a\x1c b"]
+    texts = ODD[1:] + ["  a b", "a  b \n c ", "It's 12ab, don't!", "İSTANBUL ΣΑΣ", "<|endoftext|> x",
+             "a <|startoftext|>b c<|endoftext|>", "é ́ a\x1c b"]
     assert [np.frombuffer(word_ids(path).encode(t), "<u4").tolist() for t in texts] == \
         [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
