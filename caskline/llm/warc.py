@@ -54,53 +54,69 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
             .select("page_id", "refers_to").distinct())
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> Iterator[bytes]:
-    http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n").encode()
-    revisit = refers_to is not None
+def payload_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """A row per payload chunk, those of a page in order, with the size and digest of the whole payload.
+
+    Pages have ``page_id``, ``url``, ``html`` and ``refers_to``; a revisit is one row without a part.
+    """
+    payload, revisit = F.coalesce(F.col("html"), F.lit("")), F.col("refers_to").isNotNull()
+    whole = pages.select("page_id", "url", "refers_to", payload.cast("binary").alias("payload"),
+                         F.octet_length(payload).alias("size"), F.sha1(payload).alias("digest"))
+    last = F.when(revisit, 0).otherwise(F.floor((F.greatest("size", F.lit(1)) - 1) / chunk_bytes).cast("int"))
+    part = F.substring(F.col("payload"), F.col("chunk") * chunk_bytes + 1, F.lit(chunk_bytes))
+    return (whole.withColumn("chunk", F.explode(F.sequence(F.lit(0), last)))
+            .select("page_id", "url", "refers_to", "size", "digest", "chunk", F.when(~revisit, part).alias("part")))
+
+
+def _record_head(row, date: str) -> bytes:
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row.size}\r\n\r\n".encode()
+    revisit = not pd.isna(row.refers_to)
     head = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{RECORD_URN}{page_id}>",
+        "WARC-Record-ID": f"<{RECORD_URN}{int(row.page_id)}>",
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url or "", safe=";/?:@&=+$,-_.!~*'()#%[]"),
-        "WARC-Payload-Digest": "sha1:" + base32_sha1(hashlib.sha1(payload)),
+        "WARC-Target-URI": quote(row.url or "", safe=";/?:@&=+$,-_.!~*'()#%[]"),
+        "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(row.digest)).decode(),
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(http) + (0 if revisit else len(payload)),
+        "Content-Length": len(http) + (0 if revisit else row.size),
     }
     if revisit:
-        head |= {"WARC-Refers-To": f"<{RECORD_URN}{refers_to}>",
+        head |= {"WARC-Refers-To": f"<{RECORD_URN}{int(row.refers_to)}>",
                  "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
-    yield ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()) + "\r\n").encode() + http
-    if not revisit:
-        for at in range(0, len(payload), CHUNK_BYTES):
-            yield payload[at:at + CHUNK_BYTES]
-    yield b"\r\n\r\n"
+    return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()) + "\r\n").encode() + http
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z",
-                   least_bytes: int = 0) -> DataFrame:
+                   least_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``); returns the archives' paths.
 
-    Payloads are the html in UTF-8, empty for NULL.  Each record is a gzip member of its own.  Rows
-    need a ``page_id``; rows that repeat one give a record each.
+    Payloads are the html in UTF-8, empty for NULL, and are written chunk by chunk.  Each record is a
+    gzip member of its own.  Rows need a ``page_id``; rows that repeat one give a record each.
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        path = out = None
+        path = out = member = digest = None
         for batch in batches:
             for row in batch.itertuples(index=False):
                 if out is None:
                     path, out = create(folder, ".warc.gz")
-                refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                member = zlib.compressobj(3, wbits=31)
-                for part in _record(int(row.page_id), row.url, (row.html or "").encode(), refers_to, date):
-                    out.write(member.compress(part))
-                out.write(member.flush())
+                if row.chunk == 0:
+                    member, digest, left = zlib.compressobj(3, wbits=31), hashlib.sha1(), row.size
+                    out.write(member.compress(_record_head(row, date)))
+                if row.part is not None:
+                    out.write(member.compress(row.part))
+                    digest.update(row.part)
+                    left -= len(row.part)
+                    if not left and digest.hexdigest() != row.digest:
+                        raise ValueError(f"the chunks of page {row.page_id} do not give its digest")
+                if row.part is None or not left:
+                    out.write(member.compress(b"\r\n\r\n") + member.flush())
         if out is not None:
             out.close()
             yield pd.DataFrame({"path": [path]})
 
     rows = lookup_join(pages.select("page_id", "url", "html"), materialize(revisits(pages, least_bytes)), "page_id",
                        max_rows=BROADCAST_REVISITS)
-    return materialize(rows.mapInPandas(write, "path string"))
+    return materialize(payload_chunks(rows, chunk_bytes).mapInPandas(write, "path string"))
 
 
 def _head(stream) -> dict[str, str]:

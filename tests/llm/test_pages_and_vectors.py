@@ -32,6 +32,16 @@ def test_archives_round_trip_in_chunks(spark, scratch_dir):
     assert warc.read_chunks(warc.write_archives(pages.where("false"), scratch_dir)).count() == 0
 
 
+def test_payloads_are_cut_before_they_are_written(spark, scratch_dir):
+    html = ["é" * 5000, "", None, "x" * 1400]     # made up
+    pages = spark.createDataFrame([(k, None, h, None) for k, h in enumerate(html)],
+                                  "page_id bigint, url string, html string, refers_to bigint")
+    assert max(len(r["part"]) for r in warc.payload_chunks(pages, chunk_bytes=700).collect()) == 700
+    archives = warc.write_archives(pages, scratch_dir, least_bytes=1, chunk_bytes=700)
+    payloads = {r["page_id"]: bytes(r["payload"]) for r in warc.read_chunks(archives).collect()}
+    assert payloads == {k: (h or "").encode() for k, h in enumerate(html)}
+
+
 @pytest.mark.parametrize("slice_rows", [2048, 16])
 def test_embedding_links_match_brute_force(spark, monkeypatch, slice_rows):
     monkeypatch.setattr(embedding_index, "SLICE_ROWS", slice_rows)      # 16: crowded cells are split
