@@ -12,13 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskline.llm import (embedding_index, language, mixing, packing, pseudonyms, quality_classifier,
-                          quality_rules, simhash, token_files, warc)
+from caskline.llm import (embedding_index, language, licences, mixing, packing, pseudonyms, quality_classifier,
+                          quality_rules, simhash, token_files, warc, whitening)
 from caskline.session import new_work_dir
 from caskline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 
+# Licence notices that every corpus report counts.
+LICENCE_PHRASES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
 
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder named by TOKENIZER_DIR."""
@@ -102,3 +110,18 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, sources weighted 5, 2, 1 in turn."""
     mixed = mixing.mix_sources(read_table(spark, source_dir, "documents"), weights=(5, 2, 1), share=1.5, max_copies=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, one row per component."""
+    white = whitening.whiten(read_table(spark, source_dir, "embeddings"), "vec_id", "embedding", components=16)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return white.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def scan_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices and tags in every document."""
+    found = licences.scan_licences(read_table(spark, source_dir, "documents"), LICENCE_PHRASES)
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
+                        F.concat_ws(",", "base_labels").alias("base_labels"), F.concat_ws(",", "labels").alias("labels"), "score")
