@@ -14,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +33,16 @@ def count_words(docs: DataFrame, min_letters: int = 7, min_count: int = 2, text:
     """
     run = re.compile(f"{LETTERS}{{{min_letters},}}")     # greedy: a run is taken whole or not at all
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spelled, found = Counter(), Counter()
-            for body in batch["text"]:
-                if body:
-                    spelled.update(run.findall(body))
+            for body in batch.column("text"):
+                spelled.update(run.findall(body.as_py() or ""))
             for word, n in spelled.items():
                 found[word.translate(LOWER)] += n
-            yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+            yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
-    counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n bigint")
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "word string, n bigint")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
@@ -79,11 +78,13 @@ def trie_nodes(words: DataFrame, backward: bool = False) -> DataFrame:
         ends[part] = (*start, last, nodes)
         before = last
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("place", pa.int64()), ("nodes", pa.list_(pa.int64())), ("new", pa.list_(pa.bool_()))])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, place = None, 0
         for batch in batches:
             places, found, new = [], [], []
-            for part, word in zip(batch["part"].tolist(), batch["path"]):
+            for part, word in zip(batch.column("part").to_pylist(), batch.column("path").to_pylist()):
                 if part != current:
                     current, place = part, 0
                     before, passed, last, last_nodes = ends[part]
@@ -101,10 +102,11 @@ def trie_nodes(words: DataFrame, backward: bool = False) -> DataFrame:
                 found.append(passed)
                 new.append([a != b for a, b in zip(word, "\0" + word)])
                 place += 1
-            yield pd.DataFrame({"word": batch["word"], "place": places, "nodes": found, "new": new})
+            columns = [pa.array(values, kind) for values, kind in zip((places, found, new), schema.types)]
+            yield pa.RecordBatch.from_arrays([batch.column("word"), *columns], names=["word", *schema.names])
 
     return (ordered.repartition("part").sortWithinPartitions("part", "path")
-            .mapInPandas(number, "word string, place bigint, nodes array<bigint>, new array<boolean>"))
+            .mapInArrow(number, "word string, place bigint, nodes array<bigint>, new array<boolean>"))
 
 
 def neighbours(spelled: DataFrame) -> DataFrame:

@@ -209,7 +209,7 @@ def whiten(vectors: DataFrame, key: str, vector: str, components: int = 16, step
                     "key": batch["key"].iloc[at].to_numpy(), "n": n,
                     "deviation": pd.Series(exact, dtype="Int64").where(fits),
                     "whitened": list(project(x)), "explained": [models[length][2]] * len(x),
-                    "identity_error": errors[length]})
+                    "identity_error": errors.get(length, 0.0)})
 
     white = usable.mapInPandas(apply, "key string, n bigint, deviation bigint, whitened array<double>, "
                                       "explained array<double>, identity_error double")
