@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caskline.operators import audits, history, profiling, quality, segments, staging, standardize
 from caskline.operators.materialize import materialize
 from caskline.plans import fact as fact_plan
-from caskline.plans import build, calendar, insights, marts, monthly, repairs, revisions
+from caskline.plans import build, calendar, insights, marts, monthly, refetch, repairs, revisions
 from caskline.session import new_work_dir
 from caskline.sources import aliases, feed, fetching, landing, ledger, tables
 from caskline.streaming import jobs as streaming
@@ -407,7 +407,7 @@ def ingest_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def fetch_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page of the feed with its body, asked for up to three times; stored attempts answer for the server."""
     pages = tables.feed_pages(spark, source_dir)
-    return fetching.fetch_pages(pages, fetching.recorded_source(pages))
+    return fetching.fetch_pages(pages, fetching.recorded_source(pages)).drop("page_id", "fetched_at")
 
 
 def load_alias_lists(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,27 +472,33 @@ def incremental_stage_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.read_staged(spark, target)
 
 
-def _refreshed_fact(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
-    """Path of a fact stored in two incremental runs, and the fact as a full build gives it."""
-    raw = tables.invoice_lines(spark, source_dir)
-    lists = (tables.vendor_aliases(spark, source_dir), tables.category_aliases(spark, source_dir))
-    target = new_work_dir(spark, "fact")
-    first = fact_plan.build_fact(raw.where(raw.load_id < FIRST_RUN_BEFORE_LOAD), *lists)
-    build.refresh_fact(spark, first, target)
-    full = fact_plan.build_fact(raw, *lists)
-    build.refresh_fact(spark, full, target)
-    return target, full
+def _to_fact(spark: SparkSession, source_dir: str):
+    lists = tables.vendor_aliases(spark, source_dir), tables.category_aliases(spark, source_dir)
+    return lambda staged: fact_plan.fact_from_staged(staged, *lists)
+
+
+def _refreshed_fact(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    """Paths of the staged table and the fact after two incremental runs."""
+    raw, work = tables.invoice_lines(spark, source_dir), new_work_dir(spark, "refreshes")
+    staged, fact = f"{work}/staged", f"{work}/fact"
+    for loads in (raw.where(raw.load_id < FIRST_RUN_BEFORE_LOAD), raw):
+        build.refresh_staged(spark, loads, staged)
+        build.refresh_fact(spark, staged, fact, _to_fact(spark, source_dir))
+    return staged, fact
 
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact refreshed from new loads with the ten-day lookback merge."""
-    target, full = _refreshed_fact(spark, source_dir)
-    return build.read_fact(spark, target, full.schema)
+    staged, fact = _refreshed_fact(spark, source_dir)
+    return build.read_fact(spark, fact, _to_fact(spark, source_dir)(build.read_staged(spark, staged)).schema)
 
 
 def repair_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that the ten-day lookback left missing or outdated in the stored fact, which is mended."""
-    return repairs.repair_fact(spark, *_refreshed_fact(spark, source_dir))
+    staged, fact = _refreshed_fact(spark, source_dir)
+    # The first run built the whole fact, so only lines landed since can be wrong.
+    landed_since = build.read_staged(spark, staged).where(F.col("load_id") >= FIRST_RUN_BEFORE_LOAD)
+    return repairs.repair_fact(spark, fact, _to_fact(spark, source_dir)(landed_since))
 
 
 def restandardize_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -512,6 +518,27 @@ def restated_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.restated_revenue(tables.invoice_lines(spark, source_dir))
 
 
+def _landed_history(spark: SparkSession, source_dir: str, work: str) -> tuple[str, str, str]:
+    """Paths of the landed table, the staged table and the fact, with all invoice lines in them."""
+    landed, staged, fact = f"{work}/landed", f"{work}/staged", f"{work}/fact"
+    landing.land_batch(spark, tables.invoice_lines(spark, source_dir), landed)
+    build.refresh_staged(spark, landing.read_landed(spark, landed), staged)
+    build.refresh_fact(spark, staged, fact, _to_fact(spark, source_dir))
+    return landed, staged, fact
+
+
+def refetch_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines added, corrected or withdrawn by months that are fetched again; all stored tables follow."""
+    work, pages = new_work_dir(spark, "refetch"), tables.feed_pages(spark, source_dir)
+    stored = _landed_history(spark, source_dir, work)
+    fetched = fetching.fetch_pages(pages, fetching.latest_source(pages), store=f"{work}/pages")
+    months = build.save_table(refetch.month_states(fetched), f"{work}/months")        # reports incomplete months
+    complete = [r["month"] for r in months.where("missing_pages = 0").collect()]
+    load_id = monthly.load_id_after(pages, landing.read_landed(spark, stored[0]))
+    return refetch.apply_refetch(spark, feed.ingest_feed_pages(fetched), complete, load_id, *stored,
+                                 _to_fact(spark, source_dir))
+
+
 # --- builds ---------------------------------------------------------------------------------
 
 def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -606,19 +633,12 @@ def dim_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """Close the latest fetched month on top of the landed history."""
-    raw = tables.invoice_lines(spark, source_dir)
     pages = tables.feed_pages(spark, source_dir)
     work = new_work_dir(spark, "monthly-close")
-    landed, staged, fact = f"{work}/landed", f"{work}/staged", f"{work}/fact"
-    # State before the close: the landed history, staged and in the fact.
-    landing.land_batch(spark, raw, landed)
-    build.refresh_staged(spark, landing.read_landed(spark, landed), staged)
-    history_fact = fact_plan.fact_sales(standardize.standardize_sales(
-        staging.core_sales(build.read_staged(spark, staged)),
-        tables.vendor_aliases(spark, source_dir), tables.category_aliases(spark, source_dir)))
-    build.refresh_fact(spark, history_fact, fact)
+    landed, staged, fact = _landed_history(spark, source_dir, work)
     month = pages.agg(F.max("month")).first()[0]
+    fetched = fetching.fetch_pages(pages.where(F.col("month") == month), fetching.latest_source(pages), store=f"{work}/pages")
     return monthly.monthly_close(
-        spark, month, pages, landed, staged, fact, tables.vendor_aliases(spark, source_dir),
+        spark, month, fetched, landed, staged, fact, tables.vendor_aliases(spark, source_dir),
         tables.category_aliases(spark, source_dir), tables.store_versions(spark, source_dir),
         tables.read_table(spark, source_dir, "count_ledger"), tables.count_checks(spark, source_dir), f"{work}/close")

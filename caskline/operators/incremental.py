@@ -5,9 +5,13 @@ partitions that receive an update, plus the partitions that still hold an
 older copy of an updated key (a key can move to another month), are read,
 merged and overwritten with dynamic partition overwrite.  Untouched
 partitions are never read or rewritten.  A partition left without rows is
-overwritten with an empty file so no stale copy survives.  The merged rows
-are checkpointed before writing, so the write never reads the files it
-replaces.
+overwritten with an empty file so no stale copy survives.
+
+Which partitions hold a key is noted in a narrow table of its own beside the
+data, ``<path>/_keys``.  Neighbouring ids share a block of it, so a batch reads
+the few blocks of its own ids instead of the ids of all history.  Entries are
+only ever added, before the data is written: a stopped merge leaves one too
+many, never one too few, and each hint is checked against the partition itself.
 
 Merges are idempotent: applying the same updates twice gives the same table,
 which makes reruns and replayed streaming micro-batches safe.
@@ -17,8 +21,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -82,45 +88,91 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     writer.partitionBy(*partition_cols).parquet(path)
 
 
+# Blocks of the key table, and how many last characters of an id its neighbours may differ in.
+KEY_BLOCKS = 4096
+NEIGHBOUR_CHARACTERS = 6
+
+
+def _key_block(key: str) -> Column:
+    text = F.col(key).cast("string")
+    start = F.left(text, F.greatest(F.length(text) - NEIGHBOUR_CHARACTERS, F.lit(0)))
+    return F.pmod(F.xxhash64(start), F.lit(KEY_BLOCKS)).cast("int")
+
+
+def note_keys(path: str, rows: DataFrame, key: str, partition_cols: Sequence[str]) -> None:
+    """Add to the key table of the table at ``path`` that these keys are in these partitions."""
+    (rows.select(key, *partition_cols, _key_block(key).alias("block")).hint("rebalance", "block")
+     .write.mode("append").partitionBy("block").parquet(f"{path}/_keys"))
+
+
+def is_keyed(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has a key table, to which every new place of a key must be added."""
+    return read_watermark(spark, path, "keyed") is not None
+
+
+def _key_hints(spark: SparkSession, path: str, existing: DataFrame, keys: DataFrame, key: str,
+               partition_cols: Sequence[str]) -> list:
+    """Partitions in which some of ``keys`` may be; every partition that holds one is among them."""
+    if not is_keyed(spark, path):
+        # A table written in another way gets its key table with the first merge into it.
+        note_keys(path, existing, key, partition_cols)
+        record_watermark(spark, path, "keyed", True)
+    schema = T.StructType([existing.schema[c] for c in (key, *partition_cols)] + [T.StructField("block", T.IntegerType())])
+    blocks = [r[0] for r in keys.select(_key_block(key)).distinct().collect()]
+    noted = spark.read.schema(schema).parquet(f"{path}/_keys").where(F.col("block").isin(blocks))
+    return noted.join(keys, key, "left_semi").select(*partition_cols).distinct().collect()
+
+
+def stored_copies(spark: SparkSession, path: str, schema: T.StructType, keys: DataFrame, key: str,
+                  partition_cols: Sequence[str]) -> DataFrame | None:
+    """The rows stored at ``path`` under any of ``keys``, read from their partitions alone; None without a table."""
+    existing = read_table_or_none(spark, path, schema)
+    if existing is None:
+        return None
+    hints = _key_hints(spark, path, existing, keys, key, partition_cols)
+    return in_partitions(existing, hints, partition_cols).join(keys.select(key), key, "left_semi")
+
+
 def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, key: str,
                      partition_cols: Sequence[str], newest: Sequence[Column] | None = None,
-                     sort_cols: Sequence[str] = ()) -> list:
-    """Merge ``updates`` into the partitioned table at ``path`` by ``key``; never deletes keys.
+                     sort_cols: Sequence[str] = (), removed: DataFrame | None = None) -> list:
+    """Merge ``updates`` into the partitioned table at ``path`` by ``key``; deletes only the keys in ``removed``.
 
     With ``newest`` the row that orders first by it wins among the old and the
     new versions of a key (late or replayed rows cannot overwrite newer ones);
     without it every update replaces its key.  Returns the rewritten
     partitions as rows of the partition columns.
     """
-    updates = materialize(updates)
     schema = updates.schema
     existing = read_table_or_none(spark, path, schema)
-    if updates.isEmpty():
-        if existing is None:        # readers then find an empty table instead of no table
-            write_partitioned(updates, path, partition_cols)
+    if existing is None:            # also without a row: readers then find an empty table instead of no table
+        write_partitioned(updates, path, partition_cols, sort_cols=sort_cols)
+        return spark.read.schema(schema).parquet(path).select(*partition_cols).distinct().collect()
+    updates = materialize(updates)
+    keys = updates.select(key) if removed is None else materialize(updates.select(key).union(removed.select(key)))
+    new_parts = updates.select(*partition_cols).distinct().collect()
+    hints = _key_hints(spark, path, existing, keys, key, partition_cols)
+    found = (in_partitions(existing, hints, partition_cols).select(key, *partition_cols)
+             .join(keys.distinct().withColumn("_old", F.lit(True)), key, "left")
+             .groupBy(*partition_cols).agg(F.count("_old").alias("_old"), F.count(F.lit(1)).alias("_all"))
+             .where("_old > 0").collect() if hints else [])
+    touched = list({*new_parts, *[Row(**{c: r[c] for c in partition_cols}) for r in found]})
+    if not touched:
         return []
-    new_parts = updates.select(*partition_cols).distinct()
-    if existing is None:
-        touched_rows = new_parts.collect()
-        replace_partitions(spark, path, updates, partition_cols, touched_rows, sort_cols)
-        return touched_rows
-    keys = updates.select(key).distinct()
-    # Files are sorted by key within partitions, so the batch's key range lets Parquet
-    # statistics skip row groups that cannot hold an older copy.
-    bounds = updates.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    candidates = existing.where(F.col(key).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-    old_parts = candidates.join(keys, key, "left_semi").select(*partition_cols).distinct()
-    touched = materialize(new_parts.unionByName(old_parts).distinct())
-    in_touched = _in_partitions(existing, touched, partition_cols)
+    note_keys(path, updates, key, partition_cols)
+    in_touched = in_partitions(existing, touched, partition_cols)
     if newest is not None:
         merged = keep_newest(in_touched.unionByName(updates), [key], list(newest))
+        merged = merged if removed is None else merged.join(removed.select(key), key, "left_anti")
+    else:
+        merged = in_touched.join(keys, key, "left_anti").unionByName(updates)
+    merged = merged.select(*schema.names)
+    if any(r["_old"] == r["_all"] for r in found):      # this partition may end up without rows
+        replace_partitions(spark, path, materialize(merged), partition_cols, touched, sort_cols)
     else:
-        kept = in_touched.join(keys, key, "left_anti")
-        merged = kept.unionByName(updates)
-    merged = materialize(merged.select(*schema.names))
-    touched_rows = touched.collect()
-    replace_partitions(spark, path, merged, partition_cols, touched_rows, sort_cols)
-    return touched_rows
+        # A dynamic overwrite replaces files only once all are written, so it may read what it replaces.
+        write_partitioned(merged, path, partition_cols, sort_cols=sort_cols)
+    return touched
 
 
 def replace_partitions(spark: SparkSession, path: str, rows: DataFrame,
@@ -153,17 +205,14 @@ def partition_predicate(partition_cols: Sequence[str], rows: Sequence) -> Column
     return cond
 
 
-def _in_partitions(df: DataFrame, parts: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+def in_partitions(df: DataFrame, parts: Sequence, partition_cols: Sequence[str]) -> DataFrame:
     """Rows of ``df`` in the listed partitions; NULL partition values match (NULL-safe)."""
-    rows = parts.limit(LITERAL_PARTITION_LIMIT + 1).collect()
-    if len(rows) <= LITERAL_PARTITION_LIMIT:
-        return df.where(partition_predicate(partition_cols, rows))
-    side = parts.select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols])
-    cond = None
-    for c in partition_cols:
-        eq = df[c].eqNullSafe(side[f"_p_{c}"])
-        cond = eq if cond is None else cond & eq
-    return df.join(side, cond, "left_semi")
+    if len(parts) <= LITERAL_PARTITION_LIMIT:
+        return df.where(partition_predicate(partition_cols, parts))
+    kinds = T.StructType([T.StructField(f"_p_{c}", df.schema[c].dataType) for c in partition_cols])
+    side = df.sparkSession.createDataFrame([tuple(r[c] for c in partition_cols) for r in parts], kinds)
+    same = reduce(and_, [df[c].eqNullSafe(side[f"_p_{c}"]) for c in partition_cols])
+    return df.join(F.broadcast(side), same, "left_semi")
 
 
 def read_watermark(spark: SparkSession, path: str, name: str) -> str | None:
@@ -184,8 +233,7 @@ def read_watermark(spark: SparkSession, path: str, name: str) -> str | None:
 
 def record_watermark(spark: SparkSession, path: str, name: str, value) -> None:
     """Append a watermark record after a refresh has been written."""
-    (spark.createDataFrame([(str(value),)], "value string").coalesce(1)
-          .write.mode("append").json(f"{path}/_{name}"))
+    spark.range(1, numPartitions=1).select(F.lit(str(value)).alias("value")).write.mode("append").json(f"{path}/_{name}")
 
 
 def new_loads(raw: DataFrame, last_load_id: str | None, col: str = "load_id") -> DataFrame:

@@ -112,9 +112,8 @@ def check_reconciliation(fact: DataFrame, marts: Mapping[str, tuple[DataFrame, s
     return out
 
 
-def check_grid(fact: DataFrame, mart: DataFrame, entity: str,
-               month: str = "sales_month") -> DataFrame:
-    """Fact entity x fact month pairs without a mart row; a NULL entity matches nothing.
+def grid_pairs(fact: DataFrame, entity: str, month: str = "sales_month") -> DataFrame:
+    """Every distinct entity of the fact with every distinct month, together or not.
 
     The distinct fact months are one per calendar month of the data span, a
     set bounded by the calendar, so they travel as a literal array.
@@ -123,10 +122,14 @@ def check_grid(fact: DataFrame, mart: DataFrame, entity: str,
                     .select(month).distinct().collect())
     if not months:
         return fact.select(entity, month).where(F.lit(False))
-    pairs = (fact.select(entity).distinct()
-             .select(entity, F.explode(F.array(*[F.lit(m) for m in months])).alias(month)))
-    present = mart.select(entity, month)
-    return pairs.join(present, [entity, month], "left_anti")
+    return (fact.select(entity).distinct()
+            .select(entity, F.explode(F.array(*[F.lit(m) for m in months])).alias(month)))
+
+
+def check_grid(fact: DataFrame, mart: DataFrame, entity: str,
+               month: str = "sales_month") -> DataFrame:
+    """Fact entity x fact month pairs without a mart row; a NULL entity matches nothing."""
+    return grid_pairs(fact, entity, month).join(mart.select(entity, month), [entity, month], "left_anti")
 
 
 def check_coverage(dim: DataFrame, mart: DataFrame, key: str = "store_id") -> DataFrame:

@@ -21,7 +21,6 @@ from caskline.operators.incremental import (
     lookback_window,
     merge_partitions,
     new_loads,
-    partition_predicate,
     read_watermark,
     record_watermark,
     write_partitioned,
@@ -69,11 +68,6 @@ def with_staged_partition(staged: DataFrame) -> DataFrame:
     return staged.withColumn(STAGED_PARTITION, F.trunc("transaction_date", "month"))
 
 
-def _newest_in(table: DataFrame, partition: str, touched: list, column: str):
-    """Greatest value of ``column`` in the partitions that a merge rewrote."""
-    return scalar(table.where(partition_predicate([partition], touched)), F.max(column))
-
-
 def refresh_staged(spark: SparkSession, raw: DataFrame, target: str) -> list:
     """Stage only loads newer than the last recorded load and merge them by invoice_id.
 
@@ -81,39 +75,45 @@ def refresh_staged(spark: SparkSession, raw: DataFrame, target: str) -> list:
     text, so text order is load order); with no record, every row is staged.
     """
     last = read_watermark(spark, target, "last_load_id")
-    updates = with_staged_partition(staging.stage_sales(new_loads(raw, last)))
-    touched = merge_partitions(spark, target, updates, "invoice_id", [STAGED_PARTITION],
-                               newest=[F.col("load_id").desc(), F.col("row_id").desc()],
+    fresh = new_loads(raw, last)
+    newest = scalar(fresh, F.max("load_id"))
+    if newest is None and last is not None:
+        return []
+    touched = merge_partitions(spark, target, with_staged_partition(staging.stage_sales(fresh)), "invoice_id",
+                               [STAGED_PARTITION], newest=[F.col("load_id").desc(), F.col("row_id").desc()],
                                sort_cols=["invoice_id"])
-    if touched:
-        stored = spark.read.schema(updates.schema).parquet(target)
-        newest = _newest_in(stored, STAGED_PARTITION, touched, "load_id")
-        if newest is not None:
-            record_watermark(spark, target, "last_load_id", newest)
+    if newest is not None:
+        record_watermark(spark, target, "last_load_id", newest)
     return touched
 
 
-def read_staged(spark: SparkSession, target: str) -> DataFrame:
-    """The stored staged table with the staged columns."""
+def read_staged(spark: SparkSession, target: str, from_day: dt.date | None = None) -> DataFrame:
+    """The stored staged table with the staged columns; with ``from_day`` only that day's month and later ones."""
     schema = with_staged_partition(staging.stage_sales(spark.createDataFrame([], RAW_SCHEMA))).schema
-    return spark.read.schema(schema).parquet(target).select(*staging.STAGED_COLUMNS)
+    stored = spark.read.schema(schema).parquet(target)
+    if from_day is not None:
+        stored = stored.where(F.col(STAGED_PARTITION) >= F.lit(from_day.replace(day=1)))
+    return stored.select(*staging.STAGED_COLUMNS)
 
 
-def refresh_fact(spark: SparkSession, fact: DataFrame, target: str,
+def refresh_fact(spark: SparkSession, staged_path: str, target: str, to_fact: Callable[[DataFrame], DataFrame],
                  lookback_days: int = LOOKBACK_DAYS) -> list:
-    """Merge fact rows dated within ``lookback_days`` of the target's last day (all rows on a
-    first load) by invoice_id, rewriting only the months that change.
+    """Merge the staged lines dated within ``lookback_days`` of the target's last day into the fact by
+    invoice_id (all lines on a first load), rewriting only the months that change.
 
-    The last day is recorded after each merge, so a refresh stopped midway
-    reruns with the same window.
+    ``to_fact`` turns staged lines into fact rows.  It gets the lines of the window alone, so a refresh
+    costs as much as the window, however long the history.  The last day is recorded after each merge,
+    so a refresh stopped midway reruns with the same window.
     """
     recorded = read_watermark(spark, target, "last_day")
     last_day = dt.date.fromisoformat(recorded) if recorded else None
-    updates = lookback_window(fact, last_day, lookback_days)
-    touched = merge_partitions(spark, target, updates, "invoice_id", ["sales_month"],
-                               sort_cols=["invoice_id"])
-    if touched:
-        newest = _newest_in(read_fact(spark, target, fact.schema), "sales_month", touched, "transaction_date")
+    months = read_staged(spark, staged_path, last_day and last_day - dt.timedelta(days=lookback_days))
+    updates = to_fact(lookback_window(months, last_day, lookback_days))
+    touched = merge_partitions(spark, target, updates, "invoice_id", ["sales_month"], sort_cols=["invoice_id"])
+    months = [r["sales_month"] for r in touched if r["sales_month"] is not None]
+    if months:
+        latest = read_fact(spark, target, updates.schema).where(F.col("sales_month") == F.lit(max(months)))
+        newest = scalar(latest, F.max("transaction_date"))
         if newest is not None:
             record_watermark(spark, target, "last_day", newest.isoformat())
     return touched
@@ -153,7 +153,7 @@ def run_mart_checks(fact: DataFrame, county_mart: DataFrame, store_mart: DataFra
 
     Every check's violating rows are stored under ``out_dir`` by its name.
     """
-    pairs = fact.where(F.col("sales_month").isNotNull()).select("county", "sales_month").distinct()
+    pairs = quality.grid_pairs(fact, "county")
     grid = county_mart.select(F.col("county").alias("_county"), F.col("sales_month").alias("_month"))
     same = F.col("county").eqNullSafe(F.col("_county")) & (F.col("sales_month") == F.col("_month"))
     repeated = (store_mart.where(F.col("store_id").isNotNull()).groupBy("store_id").count()
@@ -228,7 +228,10 @@ def full_refresh_build(spark: SparkSession, raw: DataFrame, vendor_aliases: Data
               **quality_checks(raw, core, fact, vendor, county, category, dim, store)}
     summary = run_quality_suite(checks, f"{out_dir}/checks")
     written.append(("quality_summary", f"{out_dir}/checks/summary"))
-    failed = summary.where(F.col("status") == "FAIL").count()
+    mart_summary = keep("mart_checks", run_mart_checks(fact, county, store, f"{out_dir}/checks"))
+    keep("alias_conflicts", standardize.mapping_conflicts(vendor_aliases).unionByName(standardize.mapping_conflicts(
+        category_aliases, "raw_category_name", "canonical_category")).where("is_conflict"))
+    failed = summary.select("status").union(mart_summary.select("status")).where(F.col("status") == "FAIL").count()
     counts = run_concurrently({name: (lambda path=path: spark.read.parquet(path).count())
                                for name, path in written})
     rows = [(name, counts[name], path) for name, path in sorted(written, key=lambda w: w[1])]

@@ -49,7 +49,11 @@ def fact_sales(standardized: DataFrame) -> DataFrame:
     )
 
 
+def fact_from_staged(staged: DataFrame, vendor_aliases: DataFrame, category_aliases: DataFrame) -> DataFrame:
+    """Staged lines to fact rows: core, standardize, fact."""
+    return fact_sales(standardize_sales(core_sales(staged), vendor_aliases, category_aliases))
+
+
 def build_fact(raw: DataFrame, vendor_aliases: DataFrame, category_aliases: DataFrame) -> DataFrame:
     """Raw landed lines to the fact in one lazy plan: stage, core, standardize, fact."""
-    return fact_sales(standardize_sales(core_sales(stage_sales(raw)), vendor_aliases,
-                                        category_aliases))
+    return fact_from_staged(stage_sales(raw), vendor_aliases, category_aliases)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskline.operators import history, staging, standardize
+from caskline.operators import history, staging
 from caskline.operators.materialize import materialize, scalar
 from caskline.plans import build, marts
 from caskline.plans import fact as fact_plan
@@ -67,10 +67,11 @@ def monthly_close(spark: SparkSession, month: str, pages: DataFrame, landed_path
     staged = build.read_staged(spark, staged_path)
     report.append(("refresh_staged", f"{len(touched)} months rewritten", staged.count()))
 
-    fact_new = fact_plan.fact_sales(standardize.standardize_sales(
-        staging.core_sales(staged), vendor_aliases, category_aliases))
-    touched = build.refresh_fact(spark, fact_new, fact_path)
-    fact = build.read_fact(spark, fact_path, fact_new.schema)
+    def to_fact(lines: DataFrame) -> DataFrame:
+        return fact_plan.fact_from_staged(lines, vendor_aliases, category_aliases)
+
+    touched = build.refresh_fact(spark, staged_path, fact_path, to_fact)
+    fact = build.read_fact(spark, fact_path, to_fact(staged).schema)
     report.append(("refresh_fact", f"{len(touched)} months rewritten", fact.count()))
 
     run_at = scalar(month_pages, F.max("fetched_at"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskline.functions.text import normalize_key
-from caskline.operators.incremental import merge_partitions
+from caskline.operators.incremental import merge_partitions, stored_copies
 from caskline.operators.joins import lookup_join
 from caskline.operators.materialize import materialize
 from caskline.operators.standardize import vendor_lookup
@@ -26,9 +26,15 @@ def _replace_lines(spark: SparkSession, target: str, lines: DataFrame) -> None:
 
 
 def repair_fact(spark: SparkSession, target: str, correct: DataFrame) -> DataFrame:
-    """Make the fact stored at ``target`` equal to ``correct``; returns the lines that were missing or outdated."""
+    """Put the ``correct`` lines into the fact stored at ``target``; returns those that were missing or outdated.
+
+    ``correct`` may be all lines or only those that can be wrong, such as lines landed after the fact
+    was last built whole.  The stored side is read only in the months that hold them.
+    """
     facts = F.struct(*[c for c in FACT_COLUMNS if c != "invoice_id"])
-    stored = read_fact(spark, target, correct.schema).select("invoice_id", facts.alias("_stored"))
+    correct = materialize(correct)
+    stored = stored_copies(spark, target, correct.schema, correct.select("invoice_id"), "invoice_id", ["sales_month"])
+    stored = stored.select("invoice_id", facts.alias("_stored"))
     wrong = materialize(correct.join(stored, "invoice_id", "left").where(~facts.eqNullSafe(F.col("_stored"))))
     _replace_lines(spark, target, wrong)
     return wrong.select(

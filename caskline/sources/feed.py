@@ -36,11 +36,18 @@ def is_complete_array(body: str) -> Column:
     return F.json_array_length(body).isNotNull() & alone
 
 
+def _as_text(value: Column) -> Column:
+    """A JSON value as text: strings as they are, numbers in their shortest decimal form (1e1 becomes 10)."""
+    exact = value.try_cast("double").try_cast("decimal(38,18)")
+    plain = F.regexp_replace(exact.cast("string"), r"\.?0+$", "")
+    in_exponent_form = (F.schema_of_variant(value) == "DOUBLE") & (exact.cast("double") == value.try_cast("double"))
+    return F.when(in_exponent_form, plain).otherwise(value.cast("string"))
+
+
 def usable_attempts(pages: DataFrame) -> DataFrame:
     """Attempts with status 200 whose body parses completely as a JSON array of records."""
-    # Read as variants, numbers are written in their shortest form: 5.0 becomes 5.
     texts = F.transform(F.from_json("body", RECORD_SCHEMA),
-                        lambda r: F.struct(*[r[c].cast("string").alias(c) for c in FEED_FIELDS]))
+                        lambda r: F.struct(*[_as_text(r[c]).alias(c) for c in FEED_FIELDS]))
     parsed = pages.withColumn("records", texts)
     return parsed.where((F.col("http_status") == 200) & F.col("records").isNotNull() & is_complete_array("body"))
 

@@ -22,8 +22,8 @@ from pyspark.sql.utils import AnalysisException
 
 from caskline.functions.casts import to_iso_day
 from caskline.operators.dedup import newest_landed
-from caskline.operators.incremental import (is_missing_path, merge_partitions, partition_predicate,
-                                              replace_partitions)
+from caskline.operators.incremental import (is_keyed, is_missing_path, merge_partitions, note_keys,
+                                            partition_predicate, replace_partitions)
 from caskline.operators.materialize import materialize
 from caskline.sources.tables import RAW_COLUMNS
 
@@ -100,10 +100,13 @@ def land_months(spark: SparkSession, raw: DataFrame, target: str, progress: str,
     if not todo:
         return []
     rows = materialize(landed_rows(raw))
+    keyed = is_keyed(spark, target)         # a table that batches are merged into keeps note of its keys
     for folder in todo:
         row = Row(**dict(zip(PARTITIONS, folder)))
-        replace_partitions(spark, target, rows.where(partition_predicate(PARTITIONS, [row])), PARTITIONS, [row],
-                           sort_cols=["invoice_line_no"])
+        lines = rows.where(partition_predicate(PARTITIONS, [row]))
+        if keyed:
+            note_keys(target, lines, "invoice_line_no", PARTITIONS)
+        replace_partitions(spark, target, lines, PARTITIONS, [row], sort_cols=["invoice_line_no"])
         (spark.createDataFrame([folder], "year int, month int").coalesce(1)
          .write.mode("append").option("ignoreNullFields", False).json(progress))
     return todo

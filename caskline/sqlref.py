@@ -85,6 +85,7 @@ DEPENDS: dict[str, list[str]] = {
     "incremental_stage_sales": ["stage_sales"],
     "fetch_feed_pages": [],
     "load_alias_lists": [],
+    "refetch_months": ["land_raw_lines", "ingest_feed_pages"],
     "restandardize_fact": ["core_sales"],
     "restated_revenue": [],
     "store_version_sales": ["dim_store", "stage_sales"],

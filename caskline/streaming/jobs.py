@@ -20,10 +20,10 @@ from pyspark.sql.utils import AnalysisException
 
 from caskline.functions.casts import DECIMAL_TEXT, to_iso_day
 from caskline.operators.dedup import keep_newest
-from caskline.operators.incremental import is_missing_path, read_table_or_none, replace_partitions
+from caskline.operators.incremental import is_missing_path, read_table_or_none, replace_partitions, stored_copies
 from caskline.operators.materialize import materialize, scalar
 from caskline.sources import feed
-from caskline.sources.landing import land_batch, landed_rows, newest_first, read_landed
+from caskline.sources.landing import PARTITIONS, land_batch, landed_rows, newest_first, read_landed
 from caskline.sources.tables import FEED_FIELDS, FEED_PAGE_SCHEMA
 
 KEY = "invoice_line_no"
@@ -111,9 +111,8 @@ def record_daily_delta(spark: SparkSession, batch: DataFrame, epoch_id: int, lat
     if epoch_id <= last:
         return False
     new = materialize(landed_rows(batch))
-    landed = read_table_or_none(spark, latest_lines, new.schema)
-    old = (materialize(landed.join(new.select(KEY), KEY, "left_semi"))
-           if landed is not None else new.where(F.lit(False)))
+    landed = stored_copies(spark, latest_lines, new.schema, new.select(KEY), KEY, PARTITIONS)
+    old = materialize(landed) if landed is not None else new.where(F.lit(False))
     versions = new.withColumn("_new", F.lit(True)).unionByName(old.withColumn("_new", F.lit(False)))
     won = keep_newest(versions, [KEY], newest_first()).where("_new").select(KEY)
     delta = (day_contributions(new.join(won, KEY, "left_semi"), 1)

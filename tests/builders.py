@@ -71,3 +71,14 @@ def series(spark: SparkSession, entity_col: str) -> DataFrame:
     rows = [("A", 1, 100.0), ("A", 3, 150.0), ("B", 1, 100.0), ("B", 2, 50.0), ("B", 3, 50.0)]
     return fact_rows(spark, [{entity_col: e, "transaction_date": dt.date(2025, m, 10),
                               "revenue": v, "store_id": f"S{e}"} for e, m, v in rows])
+
+
+def partitions_read(df: DataFrame) -> int:
+    """How many partition folders the file scans of a query read."""
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan()
+    plan = plan.executedPlan() if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec" else plan
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(k) for k in range(leaves.size())]
+    return sum(scan.selectedPartitions().partitionCount() for scan in scans
+               if scan.getClass().getSimpleName() == "FileSourceScanExec")

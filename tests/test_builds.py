@@ -8,6 +8,7 @@ from caskline import jobs
 from caskline.plans import build
 from caskline.plans import fact as fact_plan
 from caskline.sources import feed, tables
+from builders import partitions_read, raw_lines
 from compare import assert_same_rows, spark_rows
 
 
@@ -56,14 +57,28 @@ def test_lookback_refresh_equals_rebuild_when_changes_are_recent(spark, data_roo
     raw = tables.invoice_lines(spark, source)
     aliases = (tables.vendor_aliases(spark, source), tables.category_aliases(spark, source))
     last_load = raw.agg(F.max("load_id")).first()[0]
-    target = f"{scratch_dir}/fact"
-    older = raw.where(F.col("load_id") < last_load)
-    build.refresh_fact(spark, fact_plan.build_fact(older, *aliases), target)
+    staged, target = f"{scratch_dir}/staged", f"{scratch_dir}/fact"
+    for loads, days in ((raw.where(F.col("load_id") < last_load), 10), (raw, 100000)):
+        build.refresh_staged(spark, loads, staged)
+        build.refresh_fact(spark, staged, target, lambda lines: fact_plan.fact_from_staged(lines, *aliases), days)
     full = fact_plan.build_fact(raw, *aliases)
-    build.refresh_fact(spark, full, target, lookback_days=100000)
     assert_same_rows(spark_rows(build.read_fact(spark, target, full.schema)), spark_rows(full))
 
 
+def test_refresh_reads_only_the_staged_months_of_its_window(spark, scratch_dir):
+    lines = raw_lines(spark, [{"date": f"2025-{month:02d}-15"} for month in range(1, 7)])
+    staged, target = f"{scratch_dir}/staged", f"{scratch_dir}/fact"
+    none = spark.createDataFrame([], tables.VENDOR_ALIAS_SCHEMA), spark.createDataFrame([], tables.CATEGORY_ALIAS_SCHEMA)
+    read = []
+
+    def to_fact(window):
+        read.append(partitions_read(window))
+        return fact_plan.fact_from_staged(window, *none)
+    build.refresh_staged(spark, lines, staged)
+    build.refresh_fact(spark, staged, target, to_fact)
+    build.refresh_fact(spark, staged, target, to_fact)
+    assert read == [6, 1]                      # 15 June less ten days is still June
+
 
 def test_serving_views_expose_fixed_columns(spark, data_root):
     source = str(data_root / "sf0.001")

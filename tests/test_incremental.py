@@ -7,10 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from builders import fact_rows, raw_lines
+from builders import fact_rows, partitions_read, raw_lines
 from caskline import jobs
 from caskline.operators import staging
-from caskline.operators.incremental import lookback_window, merge_partitions, read_watermark
+from caskline.operators.incremental import lookback_window, merge_partitions, read_watermark, stored_copies
 from caskline.plans import build
 from caskline.plans import fact as fact_plan
 from caskline.operators.incremental import write_partitioned
@@ -153,3 +153,44 @@ def test_calendar_needs_no_stored_copy_of_the_fact(spark, data_root, monkeypatch
         raise AssertionError("stored a copy")
     monkeypatch.setattr(jobs, "materialize", refuse)
     assert jobs.dim_date(spark, str(data_root / "sf0.001")).count() >= 365
+
+
+def lines_at(spark, places, load):
+    """Fact rows, made up, with the given (id, month) and a revenue that tells the load."""
+    return fact_rows(spark, [{"invoice_id": n, "transaction_date": dt.date(2025, m, 3), "revenue": float(load)} for n, m in places])
+
+
+def test_a_batch_of_old_lines_reads_only_the_months_that_hold_them(spark, scratch_dir):
+    target, merge = f"{scratch_dir}/fact", (["sales_month"],)
+    places = [(f"INV-{500_000 * k:011d}", k % 12 + 1) for k in range(120)]
+    merge_partitions(spark, target, lines_at(spark, places, 1), "invoice_id", *merge)
+    files = set(spark.read.parquet(target).inputFiles())
+    old = [places[0], places[24], places[100]]                     # January and May
+    corrected = lines_at(spark, old, 2)
+    touched = merge_partitions(spark, target, corrected, "invoice_id", *merge)
+    assert {r["sales_month"].month for r in touched} == {m for _, m in old} == {1, 5}
+    assert len(files - set(spark.read.parquet(target).inputFiles())) == 2
+    copies = stored_copies(spark, target, corrected.schema, corrected.select("invoice_id"), "invoice_id", *merge)
+    assert partitions_read(copies) == 2 and {r["revenue"] for r in copies.collect()} == {2.0}
+    assert spark.read.parquet(target).count() == len(places)
+
+
+def test_merge_finds_lines_that_moved_twice_and_removes_others(spark, scratch_dir):
+    target, args = f"{scratch_dir}/fact", ("invoice_id", ["sales_month"])
+    for load, places in enumerate([[("a", 1), ("b", 1), ("c", 2)], [("a", 2)], [("a", 3), ("d", 3)]]):
+        merge_partitions(spark, target, lines_at(spark, places, load), *args)
+    merge_partitions(spark, target, lines_at(spark, [("e", 5)], 3), *args,
+                     removed=spark.createDataFrame([("c",), ("d",), ("never landed",)], "invoice_id string"))
+    rows = spark.read.parquet(target).collect()
+    assert sorted((r["invoice_id"], r["sales_month"].month) for r in rows) == [("a", 3), ("b", 1), ("e", 5)]
+
+
+def test_months_landed_again_stay_known_to_later_batches(spark, scratch_dir):
+    target = f"{scratch_dir}/landed"
+    line = {"invoice_line_no": "late", "date": "2025-01-10"}
+    landing.land_batch(spark, raw_lines(spark, [{"invoice_line_no": "x"}]), target)
+    landing.land_batch(spark, raw_lines(spark, [{"invoice_line_no": "x"}]), target)       # notes all keys
+    landing.land_months(spark, raw_lines(spark, [line, {"invoice_line_no": "x"}]), target, f"{scratch_dir}/progress")
+    landing.land_batch(spark, raw_lines(spark, [{**line, "date": "2025-06-10", "load_id": "1800000000.000000"}]), target)
+    found = landing.read_landed(spark, target).where("invoice_line_no = 'late'").collect()
+    assert [r["month"] for r in found] == [6]

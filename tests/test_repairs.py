@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from builders import fact_rows, raw_lines
 from caskline import jobs
-from caskline.operators import quality
-from caskline.plans import build, fact, insights, marts, repairs, revisions
-from caskline.sources import tables
+from caskline.operators import quality, staging
+from caskline.plans import build, fact, insights, marts, refetch, repairs, revisions
+from caskline.sources import landing, tables
 from compare import assert_same_rows, spark_rows
 
 
@@ -86,3 +86,47 @@ def test_store_checks_find_planted_faults(spark):
     assert [r["store_id"] for r in quality.check_coverage(dim, mart).collect()] == ["2"]
     assert [r["store_id"] for r in quality.check_churn(mart).collect()] == ["1"]
     assert [r["store_id"] for r in quality.check_inactivity(mart).collect()] == ["1"]
+
+
+def test_refetched_months_replace_their_lines_everywhere(spark, scratch_dir):
+    landed, staged, facts = paths = [f"{scratch_dir}/{name}" for name in ("landed", "staged", "fact")]
+    line = lambda n, day, dollars="15.0": {"invoice_line_no": n, "date": day, "sale_dollars": dollars}
+    landing.land_batch(spark, raw_lines(spark, [line("same", "2025-01-05"), line("gone", "2025-01-06"), line("fixed", "2025-01-07"),
+                                                line("moves", "2025-01-08"), line("february", "2025-02-01")]), landed)
+    to_fact = lambda lines: fact.fact_from_staged(lines, *no_aliases(spark))
+    build.refresh_staged(spark, landing.read_landed(spark, landed), staged)
+    build.refresh_fact(spark, staged, facts, to_fact)
+    # January arrives whole; a page of February is missing, so its absent line may still be valid.
+    records = raw_lines(spark, [line("same", "2025-01-05"), line("fixed", "2025-01-07", "20.0"), line("moves", "2025-02-08"),
+                                line("new", "2025-02-02")]).select(*tables.FEED_FIELDS)
+
+    def run(load_id):
+        changes = refetch.apply_refetch(spark, records, ["2025-01"], load_id, *paths, to_fact)
+        return {r["invoice_line_no"]: tuple(r)[1:] for r in changes.collect()}
+    assert run("1800000000.000000") == {
+        "gone": ("WITHDRAWN", "2025-01-06", "15.0", None, None), "fixed": ("CHANGED", "2025-01-07", "15.0", "2025-01-07", "20.0"),
+        "moves": ("CHANGED", "2025-01-08", "15.0", "2025-02-08", "15.0"), "new": ("ADDED", None, None, "2025-02-02", "15.0")}
+    lines = landing.read_landed(spark, landed)
+    assert {r["invoice_line_no"]: r["month"] for r in lines.collect()} == {"same": 1, "fixed": 1, "moves": 2, "february": 2, "new": 2}
+    assert_same_rows(spark_rows(build.read_staged(spark, staged)), spark_rows(staging.stage_sales(lines)))
+    right = to_fact(staging.stage_sales(lines))
+    assert_same_rows(spark_rows(build.read_fact(spark, facts, right.schema)), spark_rows(right))
+    files = [sorted(spark.read.parquet(path).inputFiles()) for path in paths]
+    assert run("1900000000.000000") == {}
+    assert [sorted(spark.read.parquet(path).inputFiles()) for path in paths] == files
+
+
+def test_mart_checks_find_planted_faults(spark, scratch_dir):
+    lines = fact_rows(spark, [{"transaction_date": dt.date(2025, m, 1), "revenue": 1.0, "county": c}
+                              for m, c in ((1, "NORTH"), (2, "SOUTH"))])
+    # South lacks January in the grid, north February; one cell has no revenue.
+    county = spark.createDataFrame([("NORTH", dt.date(2025, 1, 1), 1.0, 1.0), ("SOUTH", dt.date(2025, 2, 1), None, 1.0)],
+                                   "county string, sales_month date, total_revenue double, total_volume double")
+    store = spark.createDataFrame([("1", 1.0, 1), ("1", 2.0, 1), (None, 1.0, 1), ("2", None, None)],
+                                  "store_id string, total_revenue double, total_transactions bigint")
+    report = build.run_mart_checks(lines, county, store, scratch_dir).collect()
+    assert {r["check_name"]: (r["checked"], r["violations"], r["status"]) for r in report} == {
+        "county_grid": (4, 2, "FAIL"), "county_metrics": (2, 1, "FAIL"), "store_unique": (4, 2, "FAIL"),
+        "store_not_null": (4, 1, "FAIL"), "store_metrics": (4, 1, "FAIL")}
+    missing = spark.read.parquet(f"{scratch_dir}/county_grid").collect()
+    assert {(r["county"], r["sales_month"].month) for r in missing} == {("NORTH", 2), ("SOUTH", 1)}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from caskline.sources import aliases, fetching, ledger, tables
+import pytest
+
+from caskline.sources import aliases, feed, fetching, ledger, tables
 from compare import assert_same_rows, spark_rows
 
 
@@ -61,5 +63,39 @@ def test_live_pages_are_retried_and_failures_stay_apart(spark):
 
     wanted = spark.createDataFrame([("2025-01", 1), ("2025-01", 2), ("2025-01", 3)], "month string, page_number int")
     got = fetching.fetch_pages(wanted, fetching.live_source(answer, connections=2, wait=(0.0, 0.01)))
-    assert [tuple(r)[1:] for r in got.orderBy("page_number").collect()] == [
+    assert [tuple(r)[1:7] for r in got.orderBy("page_number").collect()] == [
         (1, 1, 200, True, 0, "[]"), (2, 3, 503, False, None, None), (3, 3, None, False, None, None)]
+
+
+def test_a_stopped_fetch_goes_on_from_its_store(spark, scratch_dir):
+    wanted = spark.range(1, 41).selectExpr("'2025-01' AS month", "CAST(id AS int) AS page_number")
+    asked = []
+
+    def source(pages, attempt):
+        numbers = sorted(r["page_number"] for r in pages.collect())
+        if len(asked) == 2:
+            raise OSError("made up for the test: the fetch stops here")
+        asked.append(numbers)
+        # Page 7 never arrives.
+        return pages.selectExpr("month", "page_number", "CAST(page_number AS bigint) AS page_id", "current_timestamp() AS fetched_at",
+                                "IF(page_number = 7, 500, 200) AS http_status", "IF(page_number = 7, NULL, '[]') AS body")
+
+    steps = {"store": f"{scratch_dir}/pages", "pages_per_step": 10}
+    with pytest.raises(OSError):
+        fetching.fetch_pages(wanted, source, **steps)
+    before, asked[:] = sum(asked, []), [[], [], []]
+    got = fetching.fetch_pages(wanted, source, **steps)
+    assert sorted(set(before) | set(sum(asked, []))) == list(range(1, 41))
+    assert not set(before) & set(sum(asked, [])) - {7}
+    assert {(r["page_number"], r["attempts"]) for r in got.where("NOT fetched").collect()} == {(7, 3)}
+    assert got.count() == 40 and feed.ingest_feed_pages(got).count() == 0
+
+
+def test_numbers_in_pages_become_their_shortest_text(spark):
+    # Made-up record: JSON numbers in several forms; text stays as it is.
+    body = ('[{"invoice_line_no":"a","sale_bottles":1e1,"sale_dollars":1E-5,"sale_liters":2.50,"pack":5,'
+            '"sale_gallons":-1.25e2,"itemno":"1e1","date":3e30,"county":null}]')
+    pages = spark.createDataFrame([(1, "2025-07", 1, 200, None, 200, body)], tables.FEED_PAGE_SCHEMA)
+    line = feed.ingest_feed_pages(pages).first()
+    assert [line[c] for c in ("sale_bottles", "sale_dollars", "sale_liters", "pack", "sale_gallons", "itemno", "county")] == [
+        "10", "0.00001", "2.5", "5", "-125", "1e1", None]
