@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caskline.operators import audits, history, profiling, quality, segments, staging, standardize
 from caskline.operators.materialize import materialize
 from caskline.plans import fact as fact_plan
-from caskline.plans import build, calendar, insights, marts, monthly, refetch, repairs, revisions
+from caskline.plans import build, calendar, insights, mart_refresh, marts, monthly, refetch, repairs, revisions
 from caskline.session import new_work_dir
 from caskline.sources import aliases, feed, fetching, landing, ledger, tables
 from caskline.streaming import jobs as streaming
@@ -539,6 +539,15 @@ def refetch_months(spark: SparkSession, source_dir: str) -> DataFrame:
                                  _to_fact(spark, source_dir))
 
 
+def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month of the four marts moved when new, late and corrected loads came in."""
+    raw, folder = tables.invoice_lines(spark, source_dir), new_work_dir(spark, "marts")
+    versions = [mart_refresh.refresh_marts(spark, loads, folder, _to_fact(spark, source_dir),
+                                           tables.store_versions(spark, source_dir), SNAPSHOT_RUN_AT)
+                for loads in (raw.where(raw.load_id < FIRST_RUN_BEFORE_LOAD), raw)]
+    return mart_refresh.mart_movements(*[mart_refresh.read_marts(spark, folder, v) for v in versions])
+
+
 # --- builds ---------------------------------------------------------------------------------
 
 def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,8 +67,7 @@ CHURNED = ("CHURNED_90_PLUS", 4)
 NO_ACTIVITY = ("NO_ACTIVITY", 0)
 
 
-def _grid_mart(fact: DataFrame, entity: str, with_stores: bool) -> DataFrame:
-    cells = materialize(monthly_metrics(fact, [entity], with_stores=with_stores))
+def _grid_mart(cells: DataFrame, entity: str, with_stores: bool) -> DataFrame:
     first, last = month_range(cells)
     metrics = ["total_revenue", "total_volume", "transaction_count"]
     if with_stores:
@@ -78,15 +77,46 @@ def _grid_mart(fact: DataFrame, entity: str, with_stores: bool) -> DataFrame:
     return period_growth(monthly_hhi(market_share(grid)), [entity])
 
 
+def vendor_cells(fact: DataFrame) -> DataFrame:
+    """Revenue, litres and lines per vendor and month."""
+    return monthly_metrics(fact, [VENDOR])
+
+
+def county_cells(fact: DataFrame) -> DataFrame:
+    """Revenue, litres, lines and active stores per county and month."""
+    return monthly_metrics(fact, ["county"], with_stores=True)
+
+
+def category_cells(fact: DataFrame) -> DataFrame:
+    """Revenue, litres and lines per category and month."""
+    return monthly_metrics(fact, CATEGORY_KEYS)
+
+
+def vendor_mart_of(cells: DataFrame) -> DataFrame:
+    """The vendor mart from stored vendor cells."""
+    return _grid_mart(cells, VENDOR, with_stores=False).select(*VENDOR_MART_COLUMNS)
+
+
+def county_mart_of(cells: DataFrame) -> DataFrame:
+    """The county mart from stored county cells."""
+    return pooled_seasonality(_grid_mart(cells, "county", with_stores=True)).select(*COUNTY_MART_COLUMNS)
+
+
+def category_mart_of(cells: DataFrame, dense: bool = False) -> DataFrame:
+    """The category mart from category cells."""
+    mart = decompose(seasonal_index(rolling_trend(period_growth(cells, CATEGORY_KEYS, dense),
+                                                  CATEGORY_KEYS), CATEGORY_KEYS))
+    return mart.select(*CATEGORY_MART_COLUMNS)
+
+
 def vendor_mart(fact: DataFrame) -> DataFrame:
     """Vendor x month grid with share, growth and concentration."""
-    return _grid_mart(fact, VENDOR, with_stores=False).select(*VENDOR_MART_COLUMNS)
+    return vendor_mart_of(materialize(vendor_cells(fact)))
 
 
 def county_mart(fact: DataFrame) -> DataFrame:
     """County x month grid with active stores, share, growth, pooled seasonality and HHI."""
-    mart = pooled_seasonality(_grid_mart(fact, "county", with_stores=True))
-    return mart.select(*COUNTY_MART_COLUMNS)
+    return county_mart_of(materialize(county_cells(fact)))
 
 
 def category_mart(fact: DataFrame, dense: bool = False) -> DataFrame:
@@ -95,10 +125,7 @@ def category_mart(fact: DataFrame, dense: bool = False) -> DataFrame:
     Growth compares with the previous observed month; ``dense`` compares with
     the calendar month before instead.
     """
-    cells = monthly_metrics(fact, CATEGORY_KEYS)
-    mart = decompose(seasonal_index(rolling_trend(period_growth(cells, CATEGORY_KEYS, dense),
-                                                  CATEGORY_KEYS), CATEGORY_KEYS))
-    return mart.select(*CATEGORY_MART_COLUMNS)
+    return category_mart_of(category_cells(fact), dense)
 
 
 def store_metrics(fact: DataFrame) -> DataFrame:
@@ -116,6 +143,38 @@ def store_metrics(fact: DataFrame) -> DataFrame:
     ))
 
 
+def store_cells(fact: DataFrame) -> DataFrame:
+    """What one month adds to each store's lifetime metrics; lines without a date have a NULL month.
+
+    A day lies in one month, so day counts add up.  Categories and vendors recur, so their names are kept.
+    """
+    return (fact.groupBy("store_id", "sales_month").agg(
+        F.count("invoice_id").alias("transactions"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("bottles_sold").alias("bottles"),
+        F.sum("volume_liters_sold").alias("liters"),
+        F.min("transaction_date").alias("first_day"),
+        F.max("transaction_date").alias("last_day"),
+        F.count_distinct("transaction_date").alias("days"),
+        F.collect_set("category_group").alias("categories"),
+        F.collect_set(VENDOR).alias("vendors")))
+
+
+def store_metrics_of(cells: DataFrame) -> DataFrame:
+    """Lifetime metrics per store from its monthly cells."""
+    names = lambda c: F.size(F.array_distinct(F.flatten(F.collect_list(c)))).cast("bigint")
+    return (cells.groupBy("store_id").agg(
+        F.sum("transactions").alias("total_transactions"),
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("bottles").alias("total_bottles_sold"),
+        F.sum("liters").alias("total_volume_liters"),
+        F.min("first_day").alias("first_purchase_date"),
+        F.max("last_day").alias("last_purchase_date"),
+        F.sum("days").alias("active_days"),
+        names("categories").alias("category_diversity"),
+        names("vendors").alias("vendor_diversity")))
+
+
 def churn_columns(inactivity) -> dict:
     """churn_status and churn_stage from inactivity days."""
     status = F.when(inactivity.isNull(), F.lit(NO_ACTIVITY[0]))
@@ -131,7 +190,12 @@ def churn_columns(inactivity) -> dict:
 
 def store_mart(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """One row per current store of the dimension with its lifetime metrics and churn stage."""
-    metrics = materialize(store_metrics(fact))
+    return store_mart_of(store_metrics(fact), dim_store)
+
+
+def store_mart_of(metrics: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """The store mart from lifetime metrics per store."""
+    metrics = materialize(metrics)
     latest = scalar(metrics, F.max("last_purchase_date"))
     current = dim_store.where(F.col("is_current")).select("store_id", "store_name", "county", "city")
     joined = current.join(metrics, "store_id", "left")

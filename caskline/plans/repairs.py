@@ -21,22 +21,31 @@ from caskline.plans.fact import FACT_COLUMNS
 VENDOR = "vendor_name_standardized"
 
 
-def _replace_lines(spark: SparkSession, target: str, lines: DataFrame) -> None:
+def replace_lines(spark: SparkSession, target: str, lines: DataFrame) -> None:
+    """Merge fact lines into the fact stored at ``target``."""
     merge_partitions(spark, target, lines.select(*FACT_COLUMNS), "invoice_id", ["sales_month"], sort_cols=["invoice_id"])
 
 
-def repair_fact(spark: SparkSession, target: str, correct: DataFrame) -> DataFrame:
-    """Put the ``correct`` lines into the fact stored at ``target``; returns those that were missing or outdated.
+def differing_lines(spark: SparkSession, target: str, correct: DataFrame) -> DataFrame:
+    """Those of the ``correct`` lines that the fact stored at ``target`` lacks or holds otherwise, as ``_stored``.
 
-    ``correct`` may be all lines or only those that can be wrong, such as lines landed after the fact
-    was last built whole.  The stored side is read only in the months that hold them.
+    The stored side is read only in the months that hold the lines.
     """
     facts = F.struct(*[c for c in FACT_COLUMNS if c != "invoice_id"])
     correct = materialize(correct)
     stored = stored_copies(spark, target, correct.schema, correct.select("invoice_id"), "invoice_id", ["sales_month"])
     stored = stored.select("invoice_id", facts.alias("_stored"))
-    wrong = materialize(correct.join(stored, "invoice_id", "left").where(~facts.eqNullSafe(F.col("_stored"))))
-    _replace_lines(spark, target, wrong)
+    return materialize(correct.join(stored, "invoice_id", "left").where(~facts.eqNullSafe(F.col("_stored"))))
+
+
+def repair_fact(spark: SparkSession, target: str, correct: DataFrame) -> DataFrame:
+    """Mend the fact stored at ``target``; returns the lines that were missing or outdated.
+
+    ``correct`` may be all lines or only those that can be wrong, such as lines landed after the fact
+    was last built whole.
+    """
+    wrong = differing_lines(spark, target, correct)
+    replace_lines(spark, target, wrong)
     return wrong.select(
         "invoice_id", F.when(F.col("_stored").isNull(), "MISSING").otherwise("OUTDATED").alias("problem"), "sales_month",
         F.col("_stored.revenue").alias("stored_revenue"), F.col("revenue").alias("correct_revenue"))
@@ -61,6 +70,6 @@ def restandardize_vendors(spark: SparkSession, target: str, staged: DataFrame, f
                .select("invoice_id", F.coalesce("_after", "vendor_name").alias("new_vendor")))
     moved = materialize(read_fact(spark, target, fact_schema).join(renamed, "invoice_id")
                         .where(~F.col(VENDOR).eqNullSafe(F.col("new_vendor"))))
-    _replace_lines(spark, target, moved.withColumn(VENDOR, F.col("new_vendor")))
+    replace_lines(spark, target, moved.withColumn(VENDOR, F.col("new_vendor")))
     return (moved.groupBy("sales_month", F.col(VENDOR).alias("old_vendor"), "new_vendor")
             .agg(F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue")))
