@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from caskline.operators.dedup import keep_newest
-from caskline.operators.materialize import materialize, scalar
+from caskline.operators.materialize import materialize, scalar, temporary_copies
 
 def is_missing_path(error: AnalysisException) -> bool:
     """Whether a read failed only because nothing was ever written at its path."""
@@ -143,6 +143,12 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, key: st
     without it every update replaces its key.  Returns the rewritten
     partitions as rows of the partition columns.
     """
+    with temporary_copies(spark):
+        return _merge(spark, path, updates, key, partition_cols, newest, sort_cols, removed)
+
+
+def _merge(spark: SparkSession, path: str, updates: DataFrame, key: str, partition_cols: Sequence[str],
+           newest: Sequence[Column] | None, sort_cols: Sequence[str], removed: DataFrame | None) -> list:
     schema = updates.schema
     existing = read_table_or_none(spark, path, schema)
     if existing is None:            # also without a row: readers then find an empty table instead of no table
@@ -182,11 +188,15 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame,
     overwritten with an empty file."""
     write_partitioned(rows, path, partition_cols, sort_cols=sort_cols)
     present = {tuple(r) for r in rows.select(*partition_cols).distinct().collect()}
-    data_cols = [f for f in rows.schema.fields if f.name not in partition_cols]
-    for row in touched:
-        if tuple(row) not in present:
-            empty = spark.createDataFrame([], T.StructType(data_cols))
-            empty.write.mode("overwrite").parquet(f"{path}/{_partition_path(partition_cols, row)}")
+    clear_partitions(spark, path, rows.schema, partition_cols, [row for row in touched if tuple(row) not in present])
+
+
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str],
+                     parts: Sequence) -> None:
+    """Overwrite each of the partitions with an empty file."""
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_cols]))
+    for row in parts:
+        empty.write.mode("overwrite").parquet(f"{path}/{_partition_path(partition_cols, row)}")
 
 
 # Up to this many partitions are selected with a literal predicate, which Spark

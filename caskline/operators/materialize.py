@@ -12,13 +12,36 @@ size of the raw data.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from caskline.session import checkpoint_dir
 
 
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Deletes the copies that ``materialize`` stored inside the block when the block ends.
+
+    For work whose result is written before the block ends, such as a merge or a micro-batch.
+    """
+    outer, made = _copies.get(), []
+    _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.set(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` as a Parquet table in the checkpoint folder and return the stored copy.
 
@@ -34,6 +57,8 @@ def materialize(df: DataFrame) -> DataFrame:
         return kept
     path = f"{base}/caskline-work/stored-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    if _copies.get() is not None:
+        _copies.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

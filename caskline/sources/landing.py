@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from caskline.functions.casts import to_iso_day
+from caskline.operators.compaction import compact
 from caskline.operators.dedup import newest_landed
 from caskline.operators.incremental import (is_keyed, is_missing_path, merge_partitions, note_keys,
                                             partition_predicate, replace_partitions)
@@ -74,6 +75,20 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schema).parquet(target)
 
 
+def append_load(batch: DataFrame, target: str) -> None:
+    """Add a load to the landed table as it is, in files of its own: cheap, but to be compacted now and then."""
+    (with_month_folders(batch.select(*RAW_COLUMNS)).repartition(*PARTITIONS)
+     .write.mode("append").partitionBy(*PARTITIONS).parquet(target))
+
+
+def compact_loads(spark: SparkSession, target: str) -> DataFrame:
+    """Join the files of a landed table and drop superseded line versions; rows and files per month folder."""
+    report = compact(spark, target, read_landed(spark, target).schema, "invoice_line_no", PARTITIONS,
+                     ["load_id", "row_id"], sort_cols=["invoice_line_no"])
+    return spark.createDataFrame(report, "year int, month int, rows_before bigint, rows_after bigint, "
+                                         "files_before bigint, files_after bigint")
+
+
 def _done_folders(spark: SparkSession, progress: str) -> set[tuple]:
     try:
         return {(r["year"], r["month"]) for r in

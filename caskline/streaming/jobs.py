@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from caskline.functions.casts import DECIMAL_TEXT, to_iso_day
 from caskline.operators.dedup import keep_newest
 from caskline.operators.incremental import is_missing_path, read_table_or_none, replace_partitions, stored_copies
-from caskline.operators.materialize import materialize, scalar
+from caskline.operators.materialize import materialize, scalar, temporary_copies
 from caskline.sources import feed
 from caskline.sources.landing import PARTITIONS, land_batch, landed_rows, newest_first, read_landed
 from caskline.sources.tables import FEED_FIELDS, FEED_PAGE_SCHEMA
@@ -132,7 +132,8 @@ def record_daily_delta(spark: SparkSession, batch: DataFrame, epoch_id: int, lat
 def apply_daily_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, latest_lines: str,
                       daily: str) -> None:
     """One micro-batch: record its daily delta (once), then merge its lines (idempotent)."""
-    record_daily_delta(spark, batch, epoch_id, latest_lines, daily)
+    with temporary_copies(spark):
+        record_daily_delta(spark, batch, epoch_id, latest_lines, daily)
     land_batch(spark, batch, latest_lines)
 
 
@@ -186,6 +187,10 @@ def stream_feed_pages(spark: SparkSession, pages: DataFrame, page_state: str, se
     ever attempted is logged to ``seen`` for gap reports.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        with temporary_copies(spark):
+            keep_latest(batch)
+
+    def keep_latest(batch: DataFrame) -> None:
         batch.select(*feed.PAGE_KEYS).distinct().write.mode("append").parquet(seen)
         best = materialize(_page_rows(feed.chosen_pages(batch)))
         if best.isEmpty():

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from builders import raw_lines
 from caskline.operators import staging
 from caskline.sources import feed, landing, tables
 from caskline.streaming import jobs as streaming
@@ -92,3 +95,12 @@ def test_daily_batch_replay_does_not_double_count(spark, data_root, scratch_dir)
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("daily_revenue"),
         F.count(F.lit(1)).alias("lines"))
     assert_same_rows(spark_rows(streaming.read_daily(spark, daily)), spark_rows(expected))
+
+
+def test_batches_leave_no_copies_behind(spark, scratch_dir, monkeypatch):
+    stored = Path(scratch_dir) / "ck"
+    monkeypatch.setattr("caskline.operators.materialize.checkpoint_dir", lambda _: str(stored))
+    for epoch in range(2):
+        streaming.apply_daily_batch(spark, raw_lines(spark, [{"load_id": f"{epoch}"}]), epoch, f"{scratch_dir}/lines", f"{scratch_dir}/daily")
+    assert streaming.read_daily(spark, f"{scratch_dir}/daily").first()["lines"] == 1
+    assert list(stored.glob("caskline-work/*")) == []
