@@ -6,13 +6,16 @@ by weight.  A source's documents then have one expected number of copies each.
 The whole part is certain.  The fraction is settled by pivotal rounding: two
 documents pair up, words move at random from one's chance to the other's until
 one chance is 0 or 1, and the other carries the rest on.  The words expected in
-total never change on the way, so a source misses its target by at most one
-document.
+total never change on the way, so a source misses its target by at most the
+document that is still open at the end.
 
 The rounding is a reduction tree.  Each group of about ``FAN_IN`` documents of a
-source is settled in one task down to a single open document, the open ones
-form the groups of the next level, and the last one per source is drawn.  All
-randomness is a hash of the seed and document ids, so reruns agree.
+source is settled in one task down to a single open document, and the open ones
+form the groups of the next level.  What they leave open is often a long
+document.  About ``LAST_DOCUMENTS`` documents of every source therefore wait for
+the end.  From the longest on, each is paired with all shorter ones together, so
+that the last one open, which is drawn, is a short one.  All randomness is a hash of the
+seed and document ids, so reruns agree.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from caskline.operators.materialize import materialize
 from caskline.operators.ranking import rank_and_running_sum
 
 FAN_IN = 256
+LAST_DOCUMENTS = 1000
 
 
 def _source_key(source: str = "source") -> Column:
@@ -81,6 +85,58 @@ def _pivot(carried: Column, other: Column, seed: int) -> Column:
     return F.when(first, moved(carried, other, to_carried)).otherwise(moved(other, carried, to_other))
 
 
+def _settle(rows: DataFrame, keys: list[str], seed: int) -> DataFrame:
+    """Per group, from its longest document to its shortest: the settled ones (``done``) and the open one (``doc``)."""
+    gathered = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("doc.size")).alias("first"), F.xxhash64(F.lit(seed), "doc.doc_id").alias("then"), "doc"))).alias("all"))
+    kind = gathered.select(F.col("all")[0]["doc"].alias("doc")).schema["doc"].dataType.simpleString()
+
+    def settle(state: Column, item: Column) -> Column:
+        step = F.transform(F.array(_pivot(state["carry"], item["doc"], seed)), lambda s: F.struct(
+            s["carry"].cast(kind).alias("carry"),
+            F.concat(state["done"], F.array(s["done"].cast(kind))).alias("done")))
+        return F.get(step, F.lit(0))
+
+    start = F.struct(F.get("all", F.lit(0))["doc"].cast(kind).alias("carry"),
+                     F.array().cast(f"array<{kind}>").alias("done"))
+    state = F.aggregate(F.slice("all", F.lit(2), F.size("all")), start, settle)
+    return materialize(gathered.select(*keys, state.alias("state")).select(*keys, "state.done", F.col("state.carry").alias("doc")))
+
+
+def _settle_last(rows: DataFrame, seed: int) -> DataFrame:
+    """The documents of the last group of each source, all but one or two with a chance of 0 or 1.
+
+    From the longest on, every document is paired with all shorter ones that ``waited``.  They still have
+    one chance in common, so together they can take up what a long document leaves in a single step.
+    """
+    size, chance = (lambda item, name=name: item["doc"][name] for name in ("size", "chance"))
+    gathered = rows.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("waited", (-F.col("doc.size")).alias("first"),
+                                             F.xxhash64(F.lit(seed), "doc.doc_id").alias("then"), "doc"))).alias("all"),
+        F.sum(F.when(F.col("waited"), F.col("doc.size")).otherwise(0)).cast("double").alias("rest"),
+        F.coalesce(F.max(F.when(F.col("waited"), F.col("doc.chance"))), F.lit(0.0)).alias("common"))
+
+    def whole(value: Column) -> Column:
+        return F.when(value < 1e-12, 0.0).when(value > 1 - 1e-12, 1.0).otherwise(value)
+
+    def settle(state: Column, item: Column) -> Column:
+        own = F.when(item["waited"], state["common"]).otherwise(chance(item))
+        rest = state["rest"] - F.when(item["waited"], size(item)).otherwise(0)
+        gain = F.least(size(item) * (1 - own), rest * state["common"])
+        loss = F.least(size(item) * own, rest * (1 - state["common"]))
+        gains = _uniform(seed + 1, item["doc"]["doc_id"]) * (gain + loss) < loss
+        moved = F.when(gains, gain).otherwise(-loss)
+        common = F.when(rest > 0, whole(state["common"] - moved / F.greatest(rest, F.lit(1.0)))).otherwise(state["common"])
+        return F.struct(rest.alias("rest"), common.alias("common"),
+                        F.concat(state["chances"], F.array(whole(own + moved / size(item)))).alias("chances"))
+
+    start = F.struct("rest", "common", F.array().cast("array<double>").alias("chances"))
+    chances = F.aggregate("all", start, settle)["chances"]
+    settled = materialize(gathered.select(F.arrays_zip(F.col("all.doc").alias("doc"), chances.alias("chance")).alias("pairs")))
+    return settled.select(F.explode("pairs").alias("pair")).select("pair.doc.*", F.col("pair.chance").alias("_chance")) \
+        .withColumn("chance", F.col("_chance")).drop("_chance")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                 max_copies: float = 2.0, seed: int = 42) -> DataFrame:
     """``(doc_id, size, source_size, target, copies)`` for every row of ``docs``.
@@ -97,37 +153,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
             .withColumn("chance", F.greatest(F.col("expected") - F.col("whole"), F.lit(0.0)))
             .withColumn("groups", F.ceil(F.col("documents") / FAN_IN).cast("bigint")))
     document = ["doc_id", "size", "source_size", "target", "whole", "chance"]
-    rows = materialize(rows.select("key", "groups", F.struct(*document).alias("doc")))
+    # Documents settled last, of all lengths: enough words to take up what a long one left open.
+    is_last = F.pmod(F.xxhash64(F.lit(seed - 1), "doc_id"), F.ceil(F.col("documents") / LAST_DOCUMENTS)) == 0
+    rows = materialize(rows.select("key", "groups", is_last.alias("is_last"), F.struct(*document).alias("doc")))
     settled = [rows.where(F.col("doc.chance") == 0).select("doc.*")]
-    pending = rows.where(F.col("doc.chance") > 0)
+    open_rows = rows.where(F.col("doc.chance") > 0)
+    pending, last = open_rows.where(~F.col("is_last")).drop("is_last"), open_rows.where("is_last").select("key", "doc")
     level = 0
     while True:
         group = F.pmod(F.xxhash64(F.lit(seed + level), "doc.doc_id"), F.col("groups"))
-        gathered = (pending.withColumn("group", group).groupBy("key", "groups", "group")
-                    .agg(F.sort_array(F.collect_list(F.struct(
-                        # Large documents settle first, so the one left over is a small one.
-                        (-F.col("doc.size")).alias("first"), F.xxhash64(F.lit(seed), "doc.doc_id").alias("then"),
-                        "doc"))).alias("all")))
-        kind = gathered.select(F.col("all")[0]["doc"].alias("doc")).schema["doc"].dataType.simpleString()
-
-        def settle(state: Column, item: Column) -> Column:
-            step = F.transform(F.array(_pivot(state["carry"], item["doc"], seed)), lambda s: F.struct(
-                s["carry"].cast(kind).alias("carry"),
-                F.concat(state["done"], F.array(s["done"].cast(kind))).alias("done")))
-            return F.get(step, F.lit(0))
-
-        start = F.struct(F.get("all", F.lit(0))["doc"].cast(kind).alias("carry"),
-                         F.array().cast(f"array<{kind}>").alias("done"))
-        stage = materialize(gathered.select("key", "groups", F.aggregate(
-            F.slice("all", F.lit(2), F.size("all")), start, settle).alias("state")))
-        settled.append(stage.select(F.explode("state.done").alias("doc")).select("doc.*"))
-        pending = stage.select("key", F.ceil(F.col("groups") / FAN_IN).cast("bigint").alias("groups"),
-                               F.col("state.carry").alias("doc"))
+        stage = _settle(pending.withColumn("group", group), ["key", "groups", "group"], seed)
+        settled.append(stage.select(F.explode("done").alias("doc")).select("doc.*"))
+        pending = stage.select("key", F.ceil(F.col("groups") / FAN_IN).cast("bigint").alias("groups"), "doc")
         level += 1
         if (stage.agg(F.max("groups")).first()[0] or 1) <= 1:
             break
-    last = _uniform(seed, F.col("doc_id")) < F.col("chance")
-    settled.append(pending.select("doc.*").withColumn("chance", last.cast("double")))
+    final = _settle_last(pending.select("key", "doc", F.lit(False).alias("waited")).unionByName(
+        last.withColumn("waited", F.lit(True))), seed)
+    drawn = _uniform(seed, F.col("doc_id")) < F.col("chance")
+    settled.append(final.withColumn("chance", drawn.cast("double")))
     result = settled[0]
     for part in settled[1:]:
         result = result.unionByName(part)

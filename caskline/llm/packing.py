@@ -15,6 +15,7 @@ a common length, and any number of documents share one small plan.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,10 +31,11 @@ GAP_SHARES = (0.5, 0.4, 0.3, 0.22, 0.15, 0.1, 0.06, 0.03)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0,
-                 text: str = "text") -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: whole texts as ids, closed by ``end_id``.
+                 text: str = "text", with_ids: bool = True) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32, ids)``: whole texts as ids, closed by ``end_id``.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers.  A document longer than ``capacity`` is
+    ``ids`` holds little-endian unsigned 32-bit numbers, ``ids_crc32`` is their checksum; without
+    ``with_ids`` only the checksum leaves the tokenizing tasks.  A document longer than ``capacity`` is
     cut into pieces of that length; only its first piece may be shorter.  NULL and empty texts are
     one piece with just the end id.
     """
@@ -49,14 +51,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
                     total = len(ids) // 4
                     first = total % capacity or capacity
                     bounds = [0, *range(min(first, total), total + 1, capacity)]
-                    rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b])
-                             for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                    for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                        part = ids[4 * a:4 * b]
+                        rows.append((doc_id, k, a, b - a, crc32(part), *([part] if with_ids else [])))
+                yield pd.DataFrame(rows, columns=kinds.names)
 
     read = docs.select("doc_id", F.col(text).alias("text"))
-    return read.mapInPandas(cut, T.StructType([
+    kinds = T.StructType([
         read.schema["doc_id"], T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
-        T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType())]))
+        T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]
+        + ([T.StructField("ids", T.BinaryType())] if with_ids else []))
+    return read.mapInPandas(cut, kinds)
 
 
 def _patterns(lengths: np.ndarray, capacity: int, slack: int) -> np.ndarray:

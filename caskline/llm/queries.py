@@ -58,8 +58,8 @@ def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in gapless training sequences of at most 2048 tokens."""
     pieces = packing.token_pieces(read_table(spark, source_dir, "documents"),
-                                  tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+                                  tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, with_ids=False)
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def held_out() -> Column:

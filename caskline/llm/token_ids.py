@@ -9,10 +9,14 @@ through the tokenizer itself, which gives it a single id.
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from functools import lru_cache
+from pathlib import Path
 from string import ascii_letters, punctuation
 from struct import pack
+from sys import byteorder
 
 CACHED_PIECES = 200_000
 SPACE_RUN = re.compile(r" (?=\s|$)")
@@ -39,7 +43,7 @@ class WordIds(dict):
         self._normalizer, self._splitter, self._model = (
             tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model)
         self._tokenizer = tokenizer
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._parts: dict[str, bytes] = {}
         # What the normalizer does to plain ASCII words, if it is as simple as str or str.lower.
         normal = ascii_letters if self._normalizer is None else self._normalizer.normalize_str(ascii_letters)
@@ -87,7 +91,7 @@ class WordIds(dict):
         """The ids of a whole text; none for NULL."""
         if not text:
             return b""
-        if any(token in text for token in self._added):
+        if any(token in text for token in self.added):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return pack(f"<{len(ids)}I", *ids)
         if SPACE_RUN.search(text):
@@ -99,7 +103,54 @@ class WordIds(dict):
         return self.piece(first) + b"".join(map(self.__getitem__, rest))
 
 
+# What a byte-level tokenizer splits a text into, before it joins bytes within each part.
+BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Joining bytes by rank takes quadratic time within one part, so texts that may have longer ones go by words.
+LONGEST_PART = 500
+
+
+class BytePairIds:
+    """Ids of byte-level tokenizers whose vocabulary is in merging order, joined by rank: twice as fast as by words."""
+
+    def __init__(self, path: str, vocabulary: dict[str, int]):
+        from tiktoken import Encoding
+        # Printable bytes are spelled as themselves, the others as the characters from 256 on.
+        printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
+        others = [b for b in range(256) if b not in printable]
+        byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+        self._words = WordIds(path)
+        ranks = {bytes(map(byte.__getitem__, token)): rank for token, rank in vocabulary.items()
+                 if token not in self._words.added}
+        self._pairs = Encoding("byte pairs", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text; none for NULL."""
+        if not text:
+            return b""
+        lengths = list(map(len, text.split()))
+        spaces = len(text) - sum(lengths)
+        if (max(lengths, default=0) > LONGEST_PART or spaces - len(lengths) > LONGEST_PART
+                or any(token in text for token in self._words.added)):
+            return self._words.encode(text)
+        ids = array("I", self._pairs.encode_ordinary(text))
+        if byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
+
+def _is_ranked(tokenizer: dict) -> bool:
+    """Whether a tokenizer file describes plain byte pairs numbered in the order in which they are joined."""
+    model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    if (tokenizer["normalizer"], splitter.get("type"), splitter.get("add_prefix_space"), model["type"]) != (
+            None, "ByteLevel", False, "BPE"):
+        return False
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    joined = [model["vocab"]["".join(pair)] for pair in pairs]
+    return joined == sorted(set(joined))
+
+
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    """The cache of this worker process for one tokenizer file."""
-    return WordIds(path)
+def word_ids(path: str) -> WordIds | BytePairIds:
+    """The encoder of this worker process for one tokenizer file."""
+    tokenizer = json.loads(Path(path).read_text())
+    return BytePairIds(path, tokenizer["model"]["vocab"]) if _is_ranked(tokenizer) else WordIds(path)

@@ -39,9 +39,10 @@ def base32_sha1(digest) -> str:
 
 
 def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload equals that of a page with a smaller id.
+    """``(page_id, digest, refers_to)`` of pages whose payload equals that of a page with a smaller id.
 
-    Payloads under ``least_bytes`` never count as equal.
+    Payloads under ``least_bytes`` never count as equal.  Where rows repeat a ``page_id``, the digest
+    tells which of them is meant.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     digests = materialize(pages.where(F.col("page_id").isNotNull())
@@ -51,7 +52,7 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
                                                                F.max("page_id").alias("last"))
                          .where(F.col("refers_to") != F.col("last")).drop("last"))
     return (digests.join(shared, ["digest", "size"]).where(F.col("page_id") != F.col("refers_to"))
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "digest", "refers_to").distinct())
 
 
 def payload_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -60,7 +61,8 @@ def payload_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     Pages have ``page_id``, ``url``, ``html`` and ``refers_to``; a revisit is one row without a part.
     """
     payload, revisit = F.coalesce(F.col("html"), F.lit("")), F.col("refers_to").isNotNull()
-    whole = pages.select("page_id", "url", "refers_to", payload.cast("binary").alias("payload"),
+    # As text, references stay exact where most pages have none; pandas would make them doubles.
+    whole = pages.select("page_id", "url", F.col("refers_to").cast("string"), payload.cast("binary").alias("payload"),
                          F.octet_length(payload).alias("size"), F.sha1(payload).alias("digest"))
     last = F.when(revisit, 0).otherwise(F.floor((F.greatest("size", F.lit(1)) - 1) / chunk_bytes).cast("int"))
     part = F.substring(F.col("payload"), F.col("chunk") * chunk_bytes + 1, F.lit(chunk_bytes))
@@ -114,8 +116,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
             out.close()
             yield pd.DataFrame({"path": [path]})
 
-    rows = lookup_join(pages.select("page_id", "url", "html"), materialize(revisits(pages, least_bytes)), "page_id",
-                       max_rows=BROADCAST_REVISITS)
+    named = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
+    rows = lookup_join(named, materialize(revisits(pages, least_bytes)), ["page_id", "digest"], max_rows=BROADCAST_REVISITS)
     return materialize(payload_chunks(rows, chunk_bytes).mapInPandas(write, "path string"))
 
 
@@ -180,6 +182,5 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=names)
-    frame["refers_to"] = frame["refers_to"].astype("Int64")
-    return frame
+    frame = pd.DataFrame(rows, columns=names, dtype=object)
+    return frame.assign(refers_to=frame["refers_to"].astype("Int64"))
