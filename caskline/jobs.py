@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caskline.operators import audits, history, profiling, quality, segments, staging, standardize
 from caskline.operators.materialize import materialize
 from caskline.plans import fact as fact_plan
-from caskline.plans import build, calendar, insights, mart_refresh, marts, monthly, refetch, repairs, revisions
+from caskline.plans import build, calendar, insights, landing_reviews, mart_refresh, marts, monthly, refetch, repairs, revisions
 from caskline.session import new_work_dir
 from caskline.sources import aliases, feed, fetching, landing, ledger, tables
 from caskline.streaming import jobs as streaming
@@ -518,6 +518,16 @@ def restated_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.restated_revenue(tables.invoice_lines(spark, source_dir))
 
 
+def lookback_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late and corrected lines that an incremental refresh misses with each length of lookback."""
+    return landing_reviews.lookback_coverage(tables.invoice_lines(spark, source_dir))
+
+
+def lost_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values that staging cannot read, with the lines that lose them."""
+    return landing_reviews.lost_values(tables.invoice_lines(spark, source_dir))
+
+
 def _landed_history(spark: SparkSession, source_dir: str, work: str) -> tuple[str, str, str]:
     """Paths of the landed table, the staged table and the fact, with all invoice lines in them."""
     landed, staged, fact = f"{work}/landed", f"{work}/staged", f"{work}/fact"

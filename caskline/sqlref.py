@@ -85,6 +85,8 @@ DEPENDS: dict[str, list[str]] = {
     "incremental_stage_sales": ["stage_sales"],
     "fetch_feed_pages": [],
     "load_alias_lists": [],
+    "lookback_coverage": [],
+    "lost_values": ["stage_sales"],
     "refetch_months": ["land_raw_lines", "ingest_feed_pages"],
     "restandardize_fact": ["core_sales"],
     "restated_revenue": [],
