@@ -601,6 +601,21 @@ def anomaly_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.anomaly_report(materialize(category_mart(spark, source_dir)))
 
 
+def forecast_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's revenue for the coming three months, with the typical error of past forecasts."""
+    return insights.forecast_categories(materialize(category_mart(spark, source_dir)))
+
+
+def rebuild_store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store versions dated by sale day, with the changes that monthly snapshots miss or date late."""
+    return history.rebuild_history(stage_sales(spark, source_dir))
+
+
+def suggest_vendor_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A proposed alias-list entry for every vendor name that the list fails to map."""
+    return audits.suggest_vendor_aliases(standardize_sales(spark, source_dir))
+
+
 def run_mart_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violation counts of the county and store mart checks; the violating rows are stored."""
     fact = materialize(build_fact_sales(spark, source_dir).select(

@@ -63,3 +63,32 @@ def find_variants(raw: DataFrame, needle: str, col: str = "vendor_name") -> Data
     return (raw.where(F.upper(F.col(col)).contains(needle.upper()))
             .groupBy(F.col(col).alias("vendor_name"))
             .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def suggest_vendor_aliases(standardized: DataFrame) -> DataFrame:
+    """An alias-list entry for every vendor name that the list misses, for its keepers to review.
+
+    The proposal is the canonical name that most mapped lines with the same vendor numbers have
+    (``basis`` NUMBER), else the first named firm without its legal suffix (CLEANED).  A name of which
+    nothing is left gets none.  Sales are read once and reduced to one row per name, number and match.
+    """
+    cells = materialize(standardized.where(F.col("vendor_name").isNotNull())
+                        .groupBy("vendor_key", "vendor_id", "vendor_mapping_match")
+                        .agg(F.count(F.lit(1)).alias("lines"),
+                             F.sum(F.col("revenue").try_cast("decimal(28,6)")).alias("revenue")))
+    numbered = cells.where(F.col("vendor_id") != "")
+    missed = F.col("vendor_mapping_match").isNull()
+    mapped = (numbered.where(~missed).groupBy("vendor_id", "vendor_mapping_match")
+              .agg(F.sum("lines").alias("lines")))
+    by_number = (numbered.where(missed).select("vendor_key", "vendor_id").join(mapped, "vendor_id")
+                 .groupBy("vendor_key", "vendor_mapping_match").agg(F.sum("lines").alias("lines"))
+                 .groupBy("vendor_key")
+                 .agg(F.min(F.struct(-F.col("lines"), "vendor_mapping_match"))["vendor_mapping_match"].alias("named")))
+    names = (cells.where(missed).groupBy("vendor_key")
+             .agg(F.sum("lines").alias("lines"), F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue")))
+    cleaned = F.nullif(primary_vendor("vendor_key"), F.lit(""))
+    return (names.join(by_number, "vendor_key", "left")
+            .select(F.col("vendor_key").alias("raw_vendor_name"),
+                    F.coalesce("named", cleaned).alias("canonical_vendor_name"),
+                    F.when(F.col("named").isNotNull(), "NUMBER").when(cleaned.isNotNull(), "CLEANED").alias("basis"),
+                    "lines", "revenue"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskline.operators.materialize import materialize
+from caskline.operators.staging import UNASSIGNED
 
 HISTORY_COLUMNS = ["store_id", "store_name", "city", "county", "scd_id", "updated_at",
                    "valid_from", "valid_to"]
@@ -68,3 +69,27 @@ def dim_store(history: DataFrame) -> DataFrame:
         "store_id", "store_name", "city", "county", "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def rebuild_history(staged: DataFrame) -> DataFrame:
+    """Each store's names and places over time, dated by the days of its sales lines.
+
+    A day shows the attributes of its last line by ``invoice_id``.  Lines without a date or store name
+    don't count, nor do lines without a city or county where the store has complete ones.  Lines are
+    reduced to one row per store and day before any window, so a busy store fills no task.
+    """
+    filled = lambda c: F.coalesce(F.col(c) != "", F.lit(False))
+    place = lambda c: F.when(filled(c), F.col(c)).otherwise(F.lit(UNASSIGNED)).alias(c)
+    shown = F.struct("store_name", place("city"), place("county"))
+    complete = filled("city") & filled("county")
+    days = (staged.where(F.col("transaction_date").isNotNull() & filled("store_name"))
+            .groupBy("store_id", F.col("transaction_date").alias("valid_from"))
+            .agg(F.max_by(F.when(complete, shown), F.when(complete, F.col("invoice_id"))).alias("complete"),
+                 F.max_by(shown, "invoice_id").alias("any")))
+    has_complete = F.max(F.col("complete").isNotNull()).over(Window.partitionBy("store_id"))
+    in_order = Window.partitionBy("store_id").orderBy("valid_from")
+    return (days.withColumn("now", F.when(has_complete, F.col("complete")).otherwise(F.col("any")))
+            .where(F.col("now").isNotNull())
+            .withColumn("before", F.lag("now").over(in_order))
+            .where(~F.col("now").eqNullSafe(F.col("before")))
+            .select("store_id", "now.*", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.text import normalize_key, primary_vendor, strip_unicode
-from caskline.operators.joins import lookup_join
+from caskline.operators.joins import BROADCAST_ROW_LIMIT, balanced_join, fits_broadcast
 
 # Group and spirit type given to categories without a match.
 OTHER = "OTHER"
@@ -57,13 +57,21 @@ def category_lookup(aliases: DataFrame) -> DataFrame:
                     F.col("m.spirit").alias("mapped_spirit")))
 
 
+def _with_aliases(sales: DataFrame, lookup: DataFrame, key: str, max_rows: int) -> DataFrame:
+    if fits_broadcast(lookup, max_rows):
+        return sales.join(F.broadcast(lookup), key, "left")
+    return balanced_join(sales, lookup, key)
+
+
 def standardize_sales(core: DataFrame, vendor_aliases: DataFrame,
-                      category_aliases: DataFrame, vendor_fallback: str = "name") -> DataFrame:
+                      category_aliases: DataFrame, vendor_fallback: str = "name",
+                      max_alias_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Canonical vendor and category names with fallbacks and audit columns.
 
     An unmapped vendor keeps its staged name (``vendor_fallback="name"``), or,
     with ``vendor_fallback="primary"``, the first firm of a joint name without
-    its legal suffix.
+    its legal suffix.  Alias lists beyond ``max_alias_rows`` or the byte limit of a
+    broadcast are joined by a shuffle that splits NULL and common names.
     """
     if vendor_fallback not in ("name", "primary"):
         raise ValueError(f"unknown vendor fallback: {vendor_fallback}")
@@ -71,8 +79,8 @@ def standardize_sales(core: DataFrame, vendor_aliases: DataFrame,
         "vendor_key": normalize_key("vendor_name"),
         "category_key": normalize_key("category_name"),
     })
-    joined = lookup_join(keyed, vendor_lookup(vendor_aliases), "vendor_key")
-    joined = lookup_join(joined, category_lookup(category_aliases), "category_key")
+    joined = _with_aliases(keyed, vendor_lookup(vendor_aliases), "vendor_key", max_alias_rows)
+    joined = _with_aliases(joined, category_lookup(category_aliases), "category_key", max_alias_rows)
     return joined.select(
         *core.columns,
         "vendor_key",

@@ -349,3 +349,27 @@ def anomaly_report(category_mart: DataFrame, threshold: float = 3.5) -> DataFram
             .select(*keys, "sales_month", "total_revenue", (F.col("_trend") * F.col("_season")).alias("expected_revenue"),
                     "score")
             .orderBy(F.abs("score").desc(), *keys, "sales_month"))
+
+
+def forecast_categories(category_mart: DataFrame, months: int = 3) -> DataFrame:
+    """Revenue of each category in the months after the mart's last one: latest trend times season.
+
+    ``typical_error`` is the mean absolute miss of the same forecast made for each past month from
+    the months before it.  Without a season for a calendar month the forecast is NULL.
+    """
+    keys = ["category_group", "category_name_standardized"]
+    last = scalar(category_mart, F.max(MONTH))
+    before = Window.partitionBy(*keys).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
+    same_before = (Window.partitionBy(*keys, F.month(MONTH)).orderBy(MONTH)
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    season_then = safe_divide(F.avg("total_revenue").over(same_before), F.avg("total_revenue").over(before))
+    trend_then = F.lag("trend_revenue").over(Window.partitionBy(*keys).orderBy(MONTH))
+    missed = category_mart.withColumn("_miss", F.abs(F.col("total_revenue") - trend_then * season_then))
+
+    ahead = [F.add_months(F.lit(last).cast("date"), k) for k in range(1, months + 1)]
+    season = [F.max(F.when(F.month(MONTH) == F.month(m), F.col("seasonal_index"))) for m in ahead]
+    per_category = missed.groupBy(*keys).agg(
+        F.max_by("trend_revenue", MONTH).alias("_trend"), F.avg("_miss").alias("typical_error"),
+        F.array(*[F.struct(m.alias(MONTH), s.alias("_season")) for m, s in zip(ahead, season)]).alias("_ahead"))
+    return (per_category.select(*keys, "_trend", "typical_error", F.inline("_ahead"))
+            .select(*keys, MONTH, (F.col("_trend") * F.col("_season")).alias("forecast_revenue"), "typical_error"))

@@ -90,6 +90,9 @@ DEPENDS: dict[str, list[str]] = {
     "refetch_months": ["land_raw_lines", "ingest_feed_pages"],
     "restandardize_fact": ["core_sales"],
     "restated_revenue": [],
+    "forecast_categories": ["category_mart"],
+    "rebuild_store_history": ["stage_sales"],
+    "suggest_vendor_aliases": ["standardize_sales"],
     "store_version_sales": ["dim_store", "stage_sales"],
     "stream_land_lines": ["land_raw_lines"],
     "stream_feed_pages": ["ingest_feed_pages"],

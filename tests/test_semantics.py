@@ -306,3 +306,87 @@ def test_lookup_join_falls_back_to_a_shuffle_join(spark):
     big = lookup_join(df, lookup, "k", max_rows=1)
     assert "BroadcastHashJoin" not in big._jdf.queryExecution().sparkPlan().toString()
     assert big.orderBy("k").collect() == small
+
+
+def test_a_lookup_of_few_long_rows_is_not_broadcast(spark):
+    from caskline.operators.joins import fits_broadcast
+    lookup = spark.range(10).select("id", F.repeat(F.lit("x"), 1000).alias("name"))
+    assert fits_broadcast(lookup, max_bytes=11_000)
+    assert not fits_broadcast(lookup, max_bytes=9_000)
+
+
+def test_long_alias_lists_with_one_dominant_vendor_make_no_outsized_task(spark):
+    # Made-up lines: three fifths from one vendor, a fifth without any.
+    names = F.when(F.col("id") % 5 < 3, F.lit("GIANT LLC")).when(F.col("id") % 5 == 3, F.concat(F.lit("V"), "id"))
+    core = spark.range(20_000).select(F.col("id").cast("string").alias("invoice_id"), names.alias("vendor_name"),
+                                      F.lit("RUM").alias("category_name"))
+    vendors = spark.createDataFrame([("giant  llc", "GIANT", None), ("V8", "EIGHT", None), ("V13", "MORE", None)],
+                                    standardize.VENDOR_ALIAS_COLS)
+    categories = spark.createDataFrame([("Rum", "RUM", "CANE", None), ("Gin", "GIN", "GRAIN", None)],
+                                       standardize.CATEGORY_ALIAS_COLS)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for_all = standardize.standardize_sales(core, vendors, categories)
+        shuffled = standardize.standardize_sales(core, vendors, categories, max_alias_rows=1)
+        sizes = [r["count"] for r in shuffled.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 20_000 and max(sizes) < 20_000 * 0.4
+        assert shuffled.exceptAll(for_all).count() == 0 and for_all.exceptAll(shuffled).count() == 0
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_forecast_is_trend_times_season_with_the_error_of_past_forecasts(spark):
+    months = [(2024, m) for m in range(1, 13)] + [(2025, 1)]
+    lines = [{"transaction_date": dt.date(y, m, 3), "revenue": 300.0 if m == 1 else 100.0} for y, m in months]
+    rows = insights.forecast_categories(marts.category_mart(fact_rows(spark, lines))).orderBy("sales_month").collect()
+    assert [r["sales_month"] for r in rows] == [dt.date(2025, m, 1) for m in (2, 3, 4)]
+    trend, mean = (100 + 100 + 300) / 3, (2 * 300 + 11 * 100) / 13
+    assert rows[0]["forecast_revenue"] == pytest.approx(trend * 100 / mean)
+    # Only January 2025 has an earlier month of its kind: trend 100, season 300 over the mean of 2024.
+    assert rows[0]["typical_error"] == pytest.approx(abs(300 - 100 * 300 / (1400 / 12)))
+
+
+def test_forecast_without_a_season_or_past_is_null(spark):
+    lines = [{"transaction_date": dt.date(2025, 6, 3), "revenue": 50.0, "category_name_standardized": None}]
+    mart = marts.category_mart(fact_rows(spark, lines))
+    rows = insights.forecast_categories(mart).collect()
+    assert len(rows) == 3
+    assert all(r["forecast_revenue"] is None and r["typical_error"] is None for r in rows)
+    assert insights.forecast_categories(mart.where("false")).collect() == []
+
+
+def test_rebuilt_history_dates_versions_by_sale_day(spark):
+    def line(day, name="A", city="TOWN", **more):
+        return {"date": f"2025-05-{day:02d}", "name": name, "city": city, **more}
+    raw = raw_lines(spark, [
+        line(1), line(3), line(3, name="OLD", invoice_line_no="INV-0"), line(9, name="B"), line(12), line(13, city=None),
+        line(14, name=" "), line(15, name=None), line(4, store="2", city=None, county=""), line(5, store="2", name="C", city=""),
+    ])
+    rows = history.rebuild_history(staging.stage_sales(raw)).orderBy("store_id", "valid_from").collect()
+    day = lambda d: dt.date(2025, 5, d)
+    assert [tuple(r) for r in rows] == [
+        ("1", "A", "TOWN", "NORTH", day(1), day(9)), ("1", "B", "TOWN", "NORTH", day(9), day(12)),
+        ("1", "A", "TOWN", "NORTH", day(12), None),
+        ("2", "A", "UNASSIGNED", "UNASSIGNED", day(4), day(5)), ("2", "C", "UNASSIGNED", "NORTH", day(5), None)]
+
+
+def test_suggested_aliases_map_every_name_with_a_proposal(spark):
+    from caskline.operators.audits import suggest_vendor_aliases
+    raw = raw_lines(spark, [
+        {"vendor_name": "Known Ltd", "vendor_no": "1"}, {"vendor_name": "known  west", "vendor_no": "1", "sale_dollars": "n/a"},
+        {"vendor_name": "KNOWN WEST", "vendor_no": ""}, {"vendor_name": "New Corp. / Other", "vendor_no": ""},
+        {"vendor_name": "LLC", "vendor_no": None}, {"vendor_name": None, "vendor_no": "1"}])
+    aliases = spark.createDataFrame([("KNOWN LTD", "KNOWN", None)], standardize.VENDOR_ALIAS_COLS)
+    none = spark.createDataFrame([], standardize.CATEGORY_ALIAS_COLS)
+    core = staging.core_sales(staging.stage_sales(raw))
+    proposed = suggest_vendor_aliases(standardize.standardize_sales(core, aliases, none))
+    assert {tuple(r) for r in proposed.collect()} == {
+        ("KNOWN WEST", "KNOWN", "NUMBER", 2, 15.0), ("NEW CORP. / OTHER", "NEW", "CLEANED", 1, 15.0),
+        ("LLC", None, None, 1, 15.0)}
+    longer = aliases.unionByName(proposed.select("raw_vendor_name", "canonical_vendor_name", F.lit(None).cast("string").alias("notes")))
+    left = suggest_vendor_aliases(standardize.standardize_sales(core, longer, none))
+    assert [r["raw_vendor_name"] for r in left.collect()] == ["LLC"]
