@@ -1,16 +1,22 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers (Luhn digit valid), social security numbers, telephone numbers,
-IPv4 addresses, calendar dates and the local parts of e-mail addresses are
-replaced in place by keyed permutations of the values that their format
-allows: a card number stays a valid card number, a date stays a date, lengths
-and separators do not change.  A permutation maps equal values to equal
+Card numbers (Luhn digit valid), bank account numbers (IBAN, check digits valid),
+social security numbers, telephone numbers, IPv4 addresses, calendar dates and
+the local parts of e-mail addresses are replaced in place by keyed permutations
+of the values that their format allows: a card number stays a valid card number,
+a date stays a date, lengths and separators do not change.  A permutation maps equal values to equal
 pseudonyms in every document and different values to different ones, so
 records stay linked without showing the original.
 
 The permutation is a Feistel network over two unequal halves with SHA-256 as
 its round function.  It runs as built-in functions on the matches of a text;
 texts without a digit or an ``@`` pass through untouched.
+
+Left as they are: names and postal addresses, IPv6 addresses, and telephone
+numbers that neither start with ``+`` nor have ten digits in groups of 3, 3 and 4.
+A number that follows an international telephone number after one blank counts
+as part of it, up to 15 digits.  The key is part of the query plan: who may read
+the plans or event logs of a run can undo its pseudonyms.
 """
 
 from __future__ import annotations
@@ -31,8 +37,15 @@ DOT_DATE = r"(?<![\w.])\d\d\.\d\d\.(?:19|20)\d\d(?!\w|\.\d)"
 SLASH_DATE = r"(?<![\w/])\d\d/\d\d/(?:19|20)\d\d(?![\w/])"
 SECURITY = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+ABROAD = r"(?<![\w+])\+[1-9](?:[ .()/-]{0,2}\d){7,14}(?!\w)"
+# An account number in one piece, or in printed groups of four that hold a digit from the third on.
+ACCOUNT = (r"(?<!\w)[A-Z]{2}\d\d(?:(?=(?:[A-Z]*\d){4})[A-Z0-9]{11,30}"
+           r"| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)(?!\w)")
 CARD = r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
-PERSONAL = "|".join([EMAIL, ADDRESS, ISO_DATE, DOT_DATE, SLASH_DATE, SECURITY, PHONE, CARD])
+PERSONAL = "|".join([EMAIL, ADDRESS, ISO_DATE, DOT_DATE, SLASH_DATE, SECURITY, PHONE, ABROAD, ACCOUNT, CARD])
+
+# Country calling codes of one and two digits; all others have three.
+CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 # All days of 1900 to 2099, the years that the date patterns accept: 73,049 = 17 * 4,297.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
@@ -106,6 +119,42 @@ def _phone(found: Column, key: str) -> Column:
     return let(F.regexp_replace(found, r"\D", ""), change)
 
 
+def _phone_abroad(found: Column, key: str) -> Column:
+    """The digits after the country code change."""
+    def change(digits: Column) -> Column:
+        country = F.regexp_extract(digits, CALLING_CODE, 0)
+        return let(F.concat(country, _permute_digits(F.substr(digits, F.length(country) + 1, F.length(digits)), key)),
+                   lambda d: _refill(found, d))
+    return let(F.regexp_replace(found, r"\D", ""), change)
+
+
+def account_digits(country: Column, rest: Column) -> Column:
+    """The two check digits of an account number with this country code and what follows the digits."""
+    def append(remainder: Column, char: Column) -> Column:
+        is_digit = char.between("0", "9")
+        value = F.when(is_digit, F.ascii(char) - 48).otherwise(F.ascii(char) - 55)
+        return (remainder * F.when(is_digit, 10).otherwise(100) + value) % 97
+    remainder = F.aggregate(_characters(F.concat(rest, country, F.lit("00"))), F.lit(0), append)
+    return F.lpad((98 - remainder).cast("string"), 2, "0")
+
+
+def _account(found: Column, key: str) -> Column:
+    """The last digits, at most 18, change; country, letters and digits before them stay."""
+    country = F.substring(found, 1, 2)
+
+    def change(plain: Column) -> Column:
+        rest = F.substr(plain, F.lit(5), F.length(plain))
+
+        def write(digits: Column) -> Column:
+            kept = F.greatest(F.length(digits) - 18, F.lit(0))
+            fresh = F.concat(F.substr(digits, F.lit(1), kept),
+                             _permute_digits(F.substr(digits, kept + 1, F.length(digits)), key))
+            return let(fresh, lambda d: _refill(found, F.concat(account_digits(country, _refill(rest, d)), d)))
+        return F.when(account_digits(country, rest) == F.substring(plain, 3, 2),
+                      let(F.regexp_replace(rest, r"\D", ""), write)).otherwise(found)
+    return let(F.regexp_replace(found, " ", ""), change)
+
+
 def _security(found: Column, key: str) -> Column:
     area, group, serial = (F.substring(found, at, n).cast("int") for at, n in ((1, 3), (5, 2), (8, 4)))
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
@@ -195,6 +244,8 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(found.rlike(r"^(\d{4}-\d\d-\d\d|\d\d([./])\d\d\2\d{4})$"), _date(found, key))
             .when(found.rlike(r"^\d{3}-\d\d-\d{4}$"), _security(found, key))
             .when(found.rlike(rf"^(?:{PHONE})$"), _phone(found, key))
+            .when(found.startswith("+"), _phone_abroad(found, key))
+            .when(found.rlike("^[A-Z]"), _account(found, key))
             .otherwise(_card(found, key)))
 
 

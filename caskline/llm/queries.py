@@ -8,6 +8,7 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret of the pseudonyms, from ``spark.caskline.pseudonymKey``; trials may leave it unset."""
-    return spark.conf.get("spark.caskline.pseudonymKey", "trial key")
+    """The secret of the pseudonyms, from ``spark.caskline.pseudonymKey``; a new random one where that is unset."""
+    return spark.conf.get("spark.caskline.pseudonymKey", None) or secrets.token_hex(16)
 
 
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
