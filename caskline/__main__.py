@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 
 from caskline import jobs
+from caskline.operators.materialize import temporary_copies
 from caskline.session import build_session
 
 
@@ -30,7 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    job(spark, args.source_dir).write.mode("overwrite").parquet(args.output_path)
+    with temporary_copies(spark):
+        job(spark, args.source_dir).write.mode("overwrite").parquet(args.output_path)
     spark.stop()
 
 

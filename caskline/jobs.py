@@ -24,6 +24,12 @@ def stream_path(source_dir: str, name: str) -> str:
     return tables.table_path(source_dir, name)[:-1] + "[t]"
 
 
+# What the store history and the marts read of the staged lines.
+MART_LINE_COLUMNS = ["invoice_id", "store_id", "transaction_date", "store_name", "city", "county", "category_name",
+                     "vendor_name", "bottles_sold", "revenue", "volume_liters_sold", "load_id"]
+# What the vendor, county and category marts read of the fact.
+MART_FACT_COLUMNS = ["invoice_id", "transaction_date", "sales_month", "vendor_name_standardized",
+                     "category_name_standardized", "category_group", "county", "store_id", "revenue", "volume_liters_sold"]
 # Run time of the store snapshot applied by the store jobs.
 SNAPSHOT_RUN_AT = "2025-07-04 06:30:00+00:00"
 
@@ -104,10 +110,17 @@ def _fact_from_staged(spark: SparkSession, source_dir: str, staged: DataFrame) -
         tables.category_aliases(spark, source_dir)))
 
 
+def _staged_for_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged lines stored once for the store history and the marts; columns that neither reads are NULL."""
+    staged = stage_sales(spark, source_dir)
+    kept = materialize(staged.select(*MART_LINE_COLUMNS))
+    return kept.select(*[F.col(f.name) if f.name in MART_LINE_COLUMNS else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in staged.schema])
+
+
 def store_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current stores with lifetime sales, activity, diversity, inactivity and churn stage."""
-    # The fact and the store history both start from the staged lines: stage once.
-    staged = materialize(stage_sales(spark, source_dir))
+    staged = _staged_for_marts(spark, source_dir)
     dim = history.dim_store(_snapshot(spark, source_dir, staged))
     return marts.store_mart(_fact_from_staged(spark, source_dir, staged), dim)
 
@@ -241,7 +254,7 @@ def filter_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date range and sorted category and vendor lists offered by the filters."""
-    fact = materialize(build_fact_sales(spark, source_dir))
+    fact = materialize(build_fact_sales(spark, source_dir).select(*MART_FACT_COLUMNS))
     return insights.filter_domains(fact, marts.category_mart(fact), marts.vendor_mart(fact))
 
 
@@ -344,19 +357,19 @@ def _reconciliation_inputs(fact: DataFrame) -> dict:
 
 def check_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly mart revenue that differs from the fact's by more than a cent."""
-    fact = materialize(build_fact_sales(spark, source_dir))
+    fact = materialize(build_fact_sales(spark, source_dir).select(*MART_FACT_COLUMNS))
     return quality.check_reconciliation(fact, _reconciliation_inputs(fact))
 
 
 def check_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact vendor-month pairs missing from the vendor mart's grid."""
-    fact = materialize(build_fact_sales(spark, source_dir))
+    fact = materialize(build_fact_sales(spark, source_dir).select(*MART_FACT_COLUMNS))
     return quality.check_grid(fact, marts.vendor_mart(fact), marts.VENDOR)
 
 
 def check_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current stores of the dimension missing from the store mart."""
-    staged = materialize(stage_sales(spark, source_dir))
+    staged = _staged_for_marts(spark, source_dir)
     dim = materialize(history.dim_store(_snapshot(spark, source_dir, staged)))
     return quality.check_coverage(
         dim, marts.store_mart(_fact_from_staged(spark, source_dir, staged), dim))
@@ -380,9 +393,9 @@ def staged_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every check after a build: violations written, one summary row per check."""
     raw = tables.invoice_lines(spark, source_dir)
-    staged = materialize(stage_sales(spark, source_dir))
+    staged = _staged_for_marts(spark, source_dir)
     core = staging.core_sales(staged)
-    fact = materialize(_fact_from_staged(spark, source_dir, staged))
+    fact = materialize(_fact_from_staged(spark, source_dir, staged).select(*MART_FACT_COLUMNS, "bottles_sold"))
     dim = materialize(history.dim_store(_snapshot(spark, source_dir, staged)))
     vendor = materialize(marts.vendor_mart(fact))
     county = materialize(marts.county_mart(fact))
@@ -570,8 +583,8 @@ def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five column subsets the dashboards read, as temporary views."""
-    staged = materialize(stage_sales(spark, source_dir))
-    fact = materialize(_fact_from_staged(spark, source_dir, staged))
+    staged = _staged_for_marts(spark, source_dir)
+    fact = _fact_from_staged(spark, source_dir, staged)
     dim = history.dim_store(_snapshot(spark, source_dir, staged))
     views = build.serving_views(fact, materialize(marts.store_mart(fact, dim)),
                                 marts.category_mart(fact), marts.vendor_mart(fact),

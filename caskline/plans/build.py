@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -52,7 +53,7 @@ def run_concurrently(tasks: Mapping[str, Callable[[], T]], workers: int = 4) ->
     """Run independent Spark jobs from a small thread pool; the scheduler interleaves their
     stages so small jobs fill idle executors.  Results keep the order of ``tasks``."""
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        futures = {name: pool.submit(copy_context().run, task) for name, task in tasks.items()}
         return {name: future.result() for name, future in futures.items()}
 
 

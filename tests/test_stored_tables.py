@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from caskline import jobs
 from caskline.operators import quality, segments
 from caskline.operators.incremental import read_table_or_none, write_partitioned
+from caskline.operators.materialize import materialize, temporary_copies
 from caskline.operators.ranking import rank_and_running_sum
 from caskline.plans import insights
+from caskline.plans.build import run_concurrently
+from caskline.session import checkpoint_dir
 from caskline.sources import feed, landing, tables
 
 
@@ -116,3 +121,23 @@ def test_mart_checks_report_every_check(spark, data_root):
     report = {r["check_name"]: r for r in jobs.run_mart_checks(spark, str(data_root / "odd")).collect()}
     assert set(report) == {"county_grid", "county_metrics", "store_unique", "store_not_null", "store_metrics"}
     assert report["county_grid"]["violations"] == 0 and report["county_grid"]["checked"] > 0
+
+
+@pytest.mark.parametrize("name", ["store_mart", "check_grid", "serving_views"])
+def test_jobs_store_only_what_they_read_and_leave_no_copies(spark, data_root, name):
+    stored = lambda: {p for p in Path(checkpoint_dir(spark).removeprefix("file:")).glob("caskline-work/stored-*")}
+    before = stored()
+    with temporary_copies(spark):
+        rows = getattr(jobs, name)(spark, str(data_root / "sf0.001")).collect()
+        made = stored() - before
+        widest = max((spark.read.parquet(str(p)).columns for p in made), key=len)
+        assert made and not {"item_description", "volume_gallons_sold", "row_id"} & set(widest)
+    assert rows and stored() == before
+
+
+def test_copies_made_in_threads_are_deleted_too(spark):
+    with temporary_copies(spark):
+        kept = run_concurrently({k: lambda: materialize(spark.range(5)) for k in "ab"})
+        files = [f for df in kept.values() for f in df.inputFiles()]
+        assert files and all(Path(f.removeprefix("file://")).exists() for f in files)
+    assert not any(Path(f.removeprefix("file://")).exists() for f in files)
