@@ -2,16 +2,17 @@
 
 Each half of a vector has a codebook of its own, and the two codebooks form a
 grid of cells.  A vector is filed under the cell of its nearest centroids and
-compared with the cells around it, visited in order of their distance in a
-multi-sequence traversal: a heap walks the two sorted centroid lists and yields
-their pairs, nearest first.  How far the traversal goes is measured on a
-sample against brute force until the target recall is met.  Every candidate is
+compared with the cells around it, visited in order of their distance from the
+vector in a multi-sequence traversal: a heap walks the two sorted centroid lists
+and yields their pairs, nearest first.  How far the traversal goes is measured on
+a sample against brute force until the target recall is met.  Every candidate is
 verified by its cosine in double precision.
 
 Only the codebooks and the reach come from the sample; all vectors are
 indexed.  Equal vectors enter the index once with their count.  Crowded cells
 are cut into slices for separate tasks, and dense groups return link counts
-per vector and spanning forests, not their pairs.
+per vector and spanning forests, not their pairs.  Vectors of different lengths
+have an index each.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,27 +28,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.llm.graph import components
-from caskline.operators.joins import lookup_join
 from caskline.operators.materialize import materialize
 
 SAMPLE_VECTORS = 20_000
 CELL_VECTORS = 1024
 MAX_CENTROIDS = 128
 SLICE_ROWS = 2048
-TASK_CELLS = 64
-BROADCAST_ROUTES = 200_000
+VISIT_ROWS = 512
 TARGET_RECALL = 0.97
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.argmin((centroids ** 2).sum(axis=1) - 2 * points @ centroids.T, axis=1)
+def _gaps(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Squared distances from each point to all centroids, less the point's own squared length."""
+    return (centroids ** 2).sum(axis=1) - 2 * points @ centroids.T
 
 
 def _codebook(points: np.ndarray, size: int, rng: np.random.Generator, steps: int = 12) -> np.ndarray:
     """Centroids by k-means."""
     centroids = points[rng.choice(len(points), size, replace=False)]
     for _ in range(steps):
-        own = _nearest(points, centroids)
+        own = np.argmin(_gaps(points, centroids), axis=1)
         counts = np.bincount(own, minlength=size)
         sums = np.zeros_like(centroids)
         np.add.at(sums, own, points)
@@ -56,30 +57,41 @@ def _codebook(points: np.ndarray, size: int, rng: np.random.Generator, steps: in
 
 @dataclass
 class MultiIndex:
-    """Codebooks of both halves and, for each cell, the cells that its vectors are compared with."""
+    """Codebooks of both halves and how much farther than its own cell a vector looks."""
     halves: tuple[np.ndarray, np.ndarray]
-    reach: float          # summed squared centroid distance up to which cells are visited
+    reach: float          # added squared distance up to which cells are visited
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
+    def _both_gaps(self, vectors: np.ndarray) -> list[np.ndarray]:
         middle = self.halves[0].shape[1]
-        return (_nearest(vectors[:, :middle], self.halves[0]) * len(self.halves[1])
-                + _nearest(vectors[:, middle:], self.halves[1]))
+        return [_gaps(part, book) for part, book in zip((vectors[:, :middle], vectors[:, middle:]), self.halves)]
+
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        first, second = (np.argmin(gaps, axis=1) for gaps in self._both_gaps(vectors))
+        return first * len(self.halves[1]) + second
+
+    def detours(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How much farther each vector is from the given cell than from its own."""
+        return sum(np.take_along_axis(gaps, at[:, None], 1)[:, 0] - gaps.min(axis=1)
+                   for gaps, at in zip(self._both_gaps(vectors), np.divmod(cells, len(self.halves[1]))))
 
-    def visits(self, cell: int) -> list[int]:
-        """Cells within reach of ``cell``, nearest first; the relation is symmetric."""
+    def visits(self, vectors: np.ndarray) -> Iterator[list[int]]:
+        """For each vector the cells within reach, nearest first: its own cell leads."""
         width = len(self.halves[1])
-        steps = [((book - book[at]) ** 2).sum(axis=1) for book, at in zip(self.halves, divmod(cell, width))]
-        orders = [np.argsort(s, kind="stable") for s in steps]
-        gap = lambda a, b: steps[0][orders[0][a]] + steps[1][orders[1][b]]
-        heap, found = [(gap(0, 0), 0, 0)], []
-        while heap and heap[0][0] <= self.reach:
-            _, a, b = heapq.heappop(heap)
-            found.append(int(orders[0][a]) * width + int(orders[1][b]))
-            if b + 1 < width:
-                heapq.heappush(heap, (gap(a, b + 1), a, b + 1))
-            if b == 0 and a + 1 < len(orders[0]):
-                heapq.heappush(heap, (gap(a + 1, 0), a + 1, 0))
-        return found
+        for at in range(0, len(vectors), VISIT_ROWS):
+            gaps = self._both_gaps(vectors[at:at + VISIT_ROWS])
+            orders = [np.argsort(g, axis=1, kind="stable") for g in gaps]
+            ranked = [np.take_along_axis(g, o, 1).tolist() for g, o in zip(gaps, orders)]
+            for near, far, rows, columns in zip(*ranked, *[o.tolist() for o in orders]):
+                heap, found = [(near[0] + far[0], 0, 0)], []
+                limit = near[0] + far[0] + self.reach
+                while heap and heap[0][0] <= limit:
+                    _, a, b = heapq.heappop(heap)
+                    found.append(rows[a] * width + columns[b])
+                    if b + 1 < width:
+                        heapq.heappush(heap, (near[a] + far[b + 1], a, b + 1))
+                    if b == 0 and a + 1 < len(near):
+                        heapq.heappush(heap, (near[a + 1] + far[0], a + 1, 0))
+                yield found
 
 
 def fit_index(sample: np.ndarray, total: int, threshold: float, target_recall: float = TARGET_RECALL,
@@ -95,12 +107,15 @@ def fit_index(sample: np.ndarray, total: int, threshold: float, target_recall: f
     index = MultiIndex(tuple(_codebook(half, size, rng) for half in (sample[:, :middle], sample[:, middle:])), 0.0)
     probes = sample[:2000]
     near_a, near_b = np.nonzero(np.triu(probes @ probes.T >= threshold, 1))
-    width, own = len(index.halves[1]), index.cells(probes)
-    for one, other in ((own[near_a], own[near_b]), (own, index.cells(_at_cosine(probes, threshold, rng)))):
-        gaps = sum(((book[a] - book[b]) ** 2).sum(axis=1)
-                   for book, a, b in zip(index.halves, divmod(one, width), divmod(other, width)))
-        if len(gaps):
-            index.reach = max(index.reach, float(np.quantile(gaps, target_recall)) * (1 + 1e-9) + 1e-12)
+    own = index.cells(probes)
+    hard = _at_cosine(probes, threshold, rng)
+    pairs = [(probes[near_a], own[near_a], probes[near_b], own[near_b]), (probes, own, hard, index.cells(hard))]
+    for one, one_cell, other, other_cell in pairs:
+        if len(one):
+            # Of two vectors, the one in the higher-numbered cell visits the other.
+            sends = one_cell >= other_cell
+            detours = index.detours(np.where(sends[:, None], one, other), np.where(sends, other_cell, one_cell))
+            index.reach = max(index.reach, float(np.quantile(detours, target_recall)) * (1 + 1e-9) + 1e-12)
     return index
 
 
@@ -169,26 +184,43 @@ def search_slices(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator
         yield _compare(side(pd.concat(arriving)), None, threshold)
 
 
-def _routes(occupied: DataFrame, index: MultiIndex) -> DataFrame:
-    """``(cell, target, parts)``: the occupied cells that each cell sends its vectors to, and their slices.
+def _links(groups: DataFrame, threshold: float, sample_vectors: int) -> DataFrame:
+    """Partial link counts and forests ``(vec_id, links, root)`` of distinct vectors of one length."""
+    chosen = groups.orderBy(F.xxhash64("first"), "first").limit(sample_vectors).select("embedding").toPandas()
+    index = fit_index(_unit(chosen["embedding"]), groups.count(), threshold)
 
-    Of two cells within reach only the higher-numbered one sends its vectors to the other.
-    """
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for cell in batch["cell"].tolist():
-                targets = [other for other in index.visits(cell) if other <= cell]
-                yield pd.DataFrame({"cell": cell, "target": targets})
+            visits = list(index.visits(_unit(batch["embedding"])))
+            # Of two cells only the higher-numbered one sends its vectors to the other.
+            yield batch.assign(cell=[cells[0] for cells in visits],
+                               targets=[[other for other in cells if other <= cells[0]] for cells in visits])
+
+    filed = materialize(groups.mapInPandas(
+        file, "embedding array<float>, first bigint, copies bigint, cell int, targets array<int>"))
+    # The grid bounds the number of cells, however many vectors there are.
+    occupied = materialize(filed.groupBy(F.col("cell").alias("target"))
+                           .agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("parts")))
+    # In its own cell a vector is a member of one slice and a guest of the earlier ones.
+    at_home = F.col("cell") == F.col("target")
+    home = F.pmod(F.xxhash64("first"), F.col("parts")).cast("int")
+    sent = (filed.withColumn("target", F.explode("targets")).join(F.broadcast(occupied), "target")
+            .withColumn("home", home)
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.when(at_home, F.col("home")).otherwise(F.col("parts") - 1))))
+            .select("target", "part", "first", "copies", "embedding",
+                    (at_home & (F.col("part") == F.col("home"))).alias("filed")))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return search_slices(batches, threshold)
 
-    tasks = -(-occupied.count() // TASK_CELLS)
-    visits = occupied.select("cell").repartition(max(1, tasks), "cell").mapInPandas(visit, "cell int, target int")
-    return visits.join(F.broadcast(occupied.withColumnRenamed("cell", "target")), "target")
+    return materialize(sent.repartition("target", "part").sortWithinPartitions("target", "part", F.desc("filed"))
+                       .mapInPandas(search, "vec_id bigint, links bigint, root bigint"))
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, sample_vectors: int = SAMPLE_VECTORS) -> DataFrame:
     """``(vec_id, n_links, component_id)`` per row of ``embeddings`` (``vec_id``, ``embedding``).
 
-    Vectors with a cosine of at least ``threshold`` link.  Vectors that are NULL, empty or zero, or
+    Vectors of the same length with a cosine of at least ``threshold`` link.  Vectors that are NULL, empty or zero, or
     hold NULL, NaN or infinite components, link with nothing and are components of their own.
     """
     value = F.col("embedding")
@@ -199,32 +231,11 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9, sample_vector
     keyed = rows.withColumn("embedding", F.transform("embedding", lambda x: x + F.lit(0).cast("float")))
     groups = materialize(keyed.where(F.col("embedding").isNotNull()).groupBy("embedding")
                          .agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")))
-    chosen = groups.orderBy(F.xxhash64("first"), "first").limit(sample_vectors).select("embedding").toPandas()
-    if chosen.empty:
+    lengths = [r["length"] for r in groups.select(F.size("embedding").alias("length")).distinct().collect()]
+    if not lengths:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    index = fit_index(_unit(chosen["embedding"]), groups.count(), threshold)
-
-    def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(cell=index.cells(_unit(batch["embedding"])))
-
-    filed = materialize(groups.mapInPandas(file, "embedding array<float>, first bigint, copies bigint, cell int"))
-    occupied = materialize(filed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("parts")))
-    # The grid bounds the number of cells, however many vectors there are.
-    home = F.pmod(F.xxhash64("first"), F.col("parts")).cast("int")
-    placed = filed.join(F.broadcast(occupied), "cell").withColumn("home", home).drop("parts")
-    # In its own cell a vector is a member of one slice and a guest of the earlier ones.
-    last = F.when(F.col("cell") == F.col("target"), F.col("home")).otherwise(F.col("parts") - 1)
-    sent = (lookup_join(placed, materialize(_routes(occupied, index)), "cell", "inner", max_rows=BROADCAST_ROUTES)
-            .withColumn("part", F.explode(F.sequence(F.lit(0), last)))
-            .select("target", "part", "first", "copies", "embedding",
-                    ((F.col("cell") == F.col("target")) & (F.col("part") == F.col("home"))).alias("filed")))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return search_slices(batches, threshold)
-
-    found = materialize(sent.repartition("target", "part").sortWithinPartitions("target", "part", F.desc("filed"))
-                        .mapInPandas(search, "vec_id bigint, links bigint, root bigint"))
+    found = reduce(DataFrame.unionByName, [_links(groups.where(F.size("embedding") == length), threshold, sample_vectors)
+                                           for length in sorted(lengths)])
     counts = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("links").alias("links"))
     roots = components(found.select("vec_id", "root")).select(F.col("node").alias("first"), "root")
     named = materialize(groups.join(counts, "first", "left").join(roots, "first", "left").select(

@@ -79,12 +79,32 @@ def test_guests_of_a_slice_are_compared_batch_by_batch(monkeypatch):
     assert max(held) == 30
 
 
-@pytest.mark.parametrize("broadcast_routes", [0, 200_000])
-def test_cells_are_visited_in_tasks(spark, monkeypatch, broadcast_routes):
-    monkeypatch.setattr(embedding_index, "BROADCAST_ROUTES", broadcast_routes, raising=False)
+def test_cells_are_visited_in_tasks(spark, monkeypatch):
     monkeypatch.setattr(embedding_index, "CELL_VECTORS", 10)
     monkeypatch.setattr(embedding_index.MultiIndex, "visits", None)      # here only, not in the workers
     rng = np.random.default_rng(8)
     rows = [(k, (np.eye(8)[k % 8] + rng.normal(size=8) * 0.01).tolist()) for k in range(160)]
     found = embedding_index.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
     assert {(r["n_links"], r["component_id"] == r["vec_id"] % 8) for r in found.collect()} == {(19, True)}
+
+
+def test_vectors_visit_few_cells_and_find_their_neighbours():
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = embedding_index.fit_index(vectors[:4000], 1_000_000, 0.9)
+    held = np.bincount(index.cells(vectors), minlength=len(index.halves[0]) * len(index.halves[1]))
+    probes = vectors[4000:]                     # not part of the sample
+    near = embedding_index._at_cosine(probes, 0.9, rng)
+    own, other = index.cells(probes), index.cells(near)
+    visits, back = (list(index.visits(v)) for v in (probes, near))
+    assert [cells[0] for cells in visits] == own.tolist()
+    found = [b in there if a >= b else a in here for a, b, there, here in zip(own, other, visits, back)]
+    assert np.mean(found) >= 0.9
+    assert np.mean([held[cells].sum() for cells in visits]) < 0.25 * len(vectors)
+
+
+def test_vectors_link_only_within_their_length(spark):
+    rows = [(k, [1.0, 0.0][:1 + k % 2]) for k in range(6)]
+    found = embedding_index.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
+    assert {tuple(r) for r in found.collect()} == {(k, 2, k % 2) for k in range(6)}
