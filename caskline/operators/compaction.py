@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caskline.operators.dedup import keep_newest
-from caskline.operators.incremental import (clear_partitions, in_partitions, partition_predicate, read_watermark,
-                                            record_watermark)
+from caskline.operators.incremental import (clear_partitions, newest_by_partition, partition_predicate, put_partition,
+                                            read_watermark, record_watermark, write_partitioned)
 
 FILE_BYTES = 128 * 1024 * 1024
+# Stored files have one row group, which a single task reads, so each gives one file of the table.
+ROW_GROUP_BYTES = 8 * FILE_BYTES
 
 
 def partition_files(table: DataFrame, partition_cols: Sequence[str]) -> dict[tuple, Row]:
@@ -32,20 +34,21 @@ def partition_files(table: DataFrame, partition_cols: Sequence[str]) -> dict[tup
 
 
 def _put_in_place(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str],
-                  sort_cols: Sequence[str], run: str) -> None:
+                  run: str) -> None:
     """Replace the partitions of a run by its stored rows, and note that it is done."""
     copy = f"{path}/_compaction/{run}"
     touched = spark.read.schema(T.StructType([schema[c] for c in partition_cols])).parquet(f"{copy}/partitions").collect()
-    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("_file", T.LongType())])).parquet(f"{copy}/rows")
-    (rows.repartition(*partition_cols, "_file").sortWithinPartitions(*partition_cols, *sort_cols).drop("_file")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
+    rows = spark.read.schema(schema).parquet(f"{copy}/rows")
     present = {tuple(r) for r in rows.select(*partition_cols).distinct().collect()}
+    for place in touched:
+        if tuple(place) in present:
+            put_partition(rows.where(partition_predicate(partition_cols, [place])), path, partition_cols, place)
     clear_partitions(spark, path, schema, partition_cols, [r for r in touched if tuple(r) not in present])
     record_watermark(spark, path, "compacted", run)
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, key: str, partition_cols: Sequence[str],
-            version_cols: Sequence[str], sort_cols: Sequence[str] = (), file_bytes: int = FILE_BYTES) -> list[tuple]:
+            version_cols: Sequence[str], file_bytes: int = FILE_BYTES) -> list[tuple]:
     """Leave the newest row per ``key`` (greatest ``version_cols``) in as few files as ``file_bytes`` allows.
 
     Returns ``(*partition, rows_before, rows_after, files_before, files_after)`` per partition; files
@@ -53,7 +56,7 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, key: str, part
     """
     started, finished = (read_watermark(spark, path, name) for name in ("compacting", "compacted"))
     if started != finished:
-        _put_in_place(spark, path, schema, partition_cols, sort_cols, started)
+        _put_in_place(spark, path, schema, partition_cols, started)
     table = spark.read.schema(schema).parquet(path)
     newest = [F.col(c).desc() for c in version_cols]
     # Narrow rows tell which partition holds the newest version of a key.
@@ -65,19 +68,14 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, key: str, part
              if kept.get(place, 0) != r["rows"] or r["files"] > wanted[place]]
     if loose:
         run = f"{int(finished or 0) + 1:08d}"
-        files = F.lit(1)
-        for row in loose:
-            if wanted[tuple(row)] > 1:
-                files = F.when(partition_predicate(partition_cols, [row]), wanted[tuple(row)]).otherwise(files)
-        home = winners.select(*[F.col(c).alias(f"_w_{c}") for c in (key, *partition_cols)])
-        rows = keep_newest(in_partitions(table, loose, partition_cols), [key, *partition_cols], newest)
-        at_home = [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in (key, *partition_cols)]
-        rows = rows.join(home, at_home, "left_semi").withColumn("_file", F.pmod(F.xxhash64(key), files).cast("bigint"))
-        rows.write.mode("overwrite").parquet(f"{path}/_compaction/{run}/rows")
+        rows = newest_by_partition(table, key, partition_cols, newest, only=loose,
+                                   files={tuple(row): wanted[tuple(row)] for row in loose})
+        write_partitioned(rows, f"{path}/_compaction/{run}/rows", partition_cols, dynamic=False, dealt=True,
+                          row_group_bytes=ROW_GROUP_BYTES)
         spark.createDataFrame(loose, T.StructType([schema[c] for c in partition_cols])) \
             .write.mode("overwrite").parquet(f"{path}/_compaction/{run}/partitions")
         record_watermark(spark, path, "compacting", run)
-        _put_in_place(spark, path, schema, partition_cols, sort_cols, run)
+        _put_in_place(spark, path, schema, partition_cols, run)
     after = partition_files(spark.read.schema(schema).parquet(path), partition_cols) if loose else before
     count = lambda side, place, what: side[place][what] if place in side else 0
     return [(*place, r["rows"], count(after, place, "rows"), r["files"], count(after, place, "files"))

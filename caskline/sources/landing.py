@@ -23,8 +23,8 @@ from pyspark.sql.utils import AnalysisException
 from caskline.functions.casts import to_iso_day
 from caskline.operators.compaction import compact
 from caskline.operators.dedup import newest_landed
-from caskline.operators.incremental import (is_keyed, is_missing_path, merge_partitions, note_keys,
-                                            partition_predicate, replace_partitions)
+from caskline.operators.incremental import (is_keyed, is_missing_path, merge_partitions, newest_by_partition, note_keys,
+                                            partition_predicate, put_partition)
 from caskline.operators.materialize import materialize
 from caskline.sources.tables import RAW_COLUMNS
 
@@ -63,7 +63,7 @@ def landed_rows(batch: DataFrame) -> DataFrame:
 
 def land_batch(spark: SparkSession, batch: DataFrame, target: str) -> list:
     """Merge a batch of raw lines into the landed table; returns the rewritten folders."""
-    return merge_partitions(spark, target, landed_rows(batch), "invoice_line_no", PARTITIONS,
+    return merge_partitions(spark, target, with_month_folders(batch.select(*RAW_COLUMNS)), "invoice_line_no", PARTITIONS,
                             newest=newest_first(), sort_cols=["invoice_line_no"])
 
 
@@ -84,7 +84,7 @@ def append_load(batch: DataFrame, target: str) -> None:
 def compact_loads(spark: SparkSession, target: str) -> DataFrame:
     """Join the files of a landed table and drop superseded line versions; rows and files per month folder."""
     report = compact(spark, target, read_landed(spark, target).schema, "invoice_line_no", PARTITIONS,
-                     ["load_id", "row_id"], sort_cols=["invoice_line_no"])
+                     ["load_id", "row_id"])
     return spark.createDataFrame(report, "year int, month int, rows_before bigint, rows_after bigint, "
                                          "files_before bigint, files_after bigint")
 
@@ -114,14 +114,15 @@ def land_months(spark: SparkSession, raw: DataFrame, target: str, progress: str,
     todo = [f for f in folders if f not in done and (months is None or f in set(months))]
     if not todo:
         return []
-    rows = materialize(landed_rows(raw))
+    rows = materialize(newest_by_partition(with_month_folders(raw.select(*RAW_COLUMNS)), "invoice_line_no", PARTITIONS,
+                                           newest_first(), only=[Row(**dict(zip(PARTITIONS, f))) for f in todo]))
     keyed = is_keyed(spark, target)         # a table that batches are merged into keeps note of its keys
     for folder in todo:
         row = Row(**dict(zip(PARTITIONS, folder)))
         lines = rows.where(partition_predicate(PARTITIONS, [row]))
         if keyed:
             note_keys(target, lines, "invoice_line_no", PARTITIONS)
-        replace_partitions(spark, target, lines, PARTITIONS, [row], sort_cols=["invoice_line_no"])
+        put_partition(lines, target, PARTITIONS, row)
         (spark.createDataFrame([folder], "year int, month int").coalesce(1)
          .write.mode("append").option("ignoreNullFields", False).json(progress))
     return todo
