@@ -69,6 +69,10 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
+# What the deltas read of a line version.
+DELTA_COLUMNS = [KEY, "date", "sale_dollars", "row_id", "load_id"]
+
+
 def _exact_revenue(c: str):
     return F.when(F.col(c).rlike(DECIMAL_TEXT), F.col(c).try_cast(EXACT_MONEY))
 
@@ -110,7 +114,7 @@ def record_daily_delta(spark: SparkSession, batch: DataFrame, epoch_id: int, lat
     last = _last_epoch(spark, daily)
     if epoch_id <= last:
         return False
-    new = materialize(landed_rows(batch))
+    new = materialize(landed_rows(batch).select(*DELTA_COLUMNS, *PARTITIONS))
     landed = stored_copies(spark, latest_lines, new.schema, new.select(KEY), KEY, PARTITIONS)
     old = materialize(landed) if landed is not None else new.where(F.lit(False))
     versions = new.withColumn("_new", F.lit(True)).unionByName(old.withColumn("_new", F.lit(False)))
