@@ -63,7 +63,7 @@ def monthly_close(spark: SparkSession, month: str, pages: DataFrame, landed_path
     counts = build.save_table(ledger.expected_count_ledger(expected, landed), f"{out_dir}/count_differences")
     report.append(("count_ledger", "months with a source count", counts.count()))
 
-    touched = build.refresh_staged(spark, landed, staged_path)
+    touched = build.refresh_staged(spark, landed, staged_path, landed=True)
     staged = build.read_staged(spark, staged_path)
     report.append(("refresh_staged", f"{len(touched)} months rewritten", staged.count()))
 
