@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caskline.operators.dedup import keep_newest
-from caskline.operators.incremental import (clear_partitions, newest_by_partition, partition_predicate, put_partition,
-                                            read_watermark, record_watermark, write_partitioned)
+from caskline.operators.incremental import (DEALT_ROWS, clear_partitions, newest_by_partition, partition_predicate,
+                                            put_partition, read_watermark, record_watermark, write_partitioned)
 
 FILE_BYTES = 128 * 1024 * 1024
-# Stored files have one row group, which a single task reads, so each gives one file of the table.
-ROW_GROUP_BYTES = 8 * FILE_BYTES
 
 
 def partition_files(table: DataFrame, partition_cols: Sequence[str]) -> dict[tuple, Row]:
@@ -34,15 +32,19 @@ def partition_files(table: DataFrame, partition_cols: Sequence[str]) -> dict[tup
 
 
 def _put_in_place(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str],
-                  run: str) -> None:
-    """Replace the partitions of a run by its stored rows, and note that it is done."""
+                  run: str, file_bytes: int) -> None:
+    """Replace the partitions of a run by its stored rows, and note that it is done.
+
+    The rows were stored in files that a task can sort in memory; here these are only joined.
+    """
     copy = f"{path}/_compaction/{run}"
     touched = spark.read.schema(T.StructType([schema[c] for c in partition_cols])).parquet(f"{copy}/partitions").collect()
     rows = spark.read.schema(schema).parquet(f"{copy}/rows")
-    present = {tuple(r) for r in rows.select(*partition_cols).distinct().collect()}
+    present = partition_files(rows, partition_cols)
     for place in touched:
         if tuple(place) in present:
-            put_partition(rows.where(partition_predicate(partition_cols, [place])), path, partition_cols, place)
+            joined = rows.where(partition_predicate(partition_cols, [place])).coalesce(-(-present[tuple(place)]["bytes"] // file_bytes))
+            put_partition(joined, path, partition_cols, place)
     clear_partitions(spark, path, schema, partition_cols, [r for r in touched if tuple(r) not in present])
     record_watermark(spark, path, "compacted", run)
 
@@ -56,7 +58,7 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, key: str, part
     """
     started, finished = (read_watermark(spark, path, name) for name in ("compacting", "compacted"))
     if started != finished:
-        _put_in_place(spark, path, schema, partition_cols, started)
+        _put_in_place(spark, path, schema, partition_cols, started, file_bytes)
     table = spark.read.schema(schema).parquet(path)
     newest = [F.col(c).desc() for c in version_cols]
     # Narrow rows tell which partition holds the newest version of a key.
@@ -69,13 +71,12 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, key: str, part
     if loose:
         run = f"{int(finished or 0) + 1:08d}"
         rows = newest_by_partition(table, key, partition_cols, newest, only=loose,
-                                   files={tuple(row): wanted[tuple(row)] for row in loose})
-        write_partitioned(rows, f"{path}/_compaction/{run}/rows", partition_cols, dynamic=False, dealt=True,
-                          row_group_bytes=ROW_GROUP_BYTES)
+                                   files={tuple(row): -(-before[tuple(row)]["rows"] // DEALT_ROWS) for row in loose})
+        write_partitioned(rows, f"{path}/_compaction/{run}/rows", partition_cols, dynamic=False, dealt=True)
         spark.createDataFrame(loose, T.StructType([schema[c] for c in partition_cols])) \
             .write.mode("overwrite").parquet(f"{path}/_compaction/{run}/partitions")
         record_watermark(spark, path, "compacting", run)
-        _put_in_place(spark, path, schema, partition_cols, run)
+        _put_in_place(spark, path, schema, partition_cols, run, file_bytes)
     after = partition_files(spark.read.schema(schema).parquet(path), partition_cols) if loose else before
     count = lambda side, place, what: side[place][what] if place in side else 0
     return [(*place, r["rows"], count(after, place, "rows"), r["files"], count(after, place, "files"))

@@ -75,9 +75,13 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schema).parquet(target)
 
 
+# About how many lines of a load go to one file per month; a load is not shuffled for fewer files.
+LOAD_ROWS = 50_000
+
+
 def append_load(batch: DataFrame, target: str) -> None:
     """Add a load to the landed table as it is, in files of its own: cheap, but to be compacted now and then."""
-    (with_month_folders(batch.select(*RAW_COLUMNS)).repartition(*PARTITIONS)
+    (with_month_folders(batch.select(*RAW_COLUMNS)).coalesce(max(1, -(-batch.count() // LOAD_ROWS)))
      .write.mode("append").partitionBy(*PARTITIONS).parquet(target))
 
 

@@ -49,3 +49,12 @@ def test_a_stop_while_replacing_loses_no_line(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(compaction, "_put_in_place", put)
     landing.compact_loads(spark, scratch_dir)
     assert_same_rows(spark_rows(landing.read_landed(spark, scratch_dir)), right)
+
+
+def test_large_months_are_sorted_in_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(compaction, "DEALT_ROWS", 5)
+    lines = raw_lines(spark, [{"invoice_line_no": f"n{k}", "date": "2025-01-01"} for k in range(60)])
+    for _ in range(2):
+        landing.append_load(lines, scratch_dir)
+    assert [tuple(r) for r in landing.compact_loads(spark, scratch_dir).collect()] == [(2025, 1, 120, 60, 2, 1)]
+    assert len(spark.read.parquet(f"{scratch_dir}/_compaction/00000001/rows").inputFiles()) > 1

@@ -48,6 +48,12 @@ def test_restart_and_compaction_shuffle_whole_lines_once(spark, scratch_dir, shu
     assert sum(shuffles) == 1
 
 
+def test_appended_loads_are_not_shuffled(spark, scratch_dir, shuffles):
+    landing.append_load(raw_lines(spark, [{"date": f"2025-0{1 + k % 3}-01"} for k in range(9)]), scratch_dir)
+    assert shuffles == [0]
+    assert len(spark.read.parquet(scratch_dir).inputFiles()) == 3
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_newest_version_wins_wherever_versions_lie(spark, monkeypatch, broadcast):
     monkeypatch.setattr(incremental, "CROWDED", 5)
