@@ -33,6 +33,15 @@ def test_replacing_a_table_drops_its_old_partitions(spark, scratch_dir):
     assert {r["month"] for r in spark.read.parquet(f"{scratch_dir}/t").collect()} == {1}
 
 
+def test_rows_dealt_by_partition_are_written_without_a_sort(spark, scratch_dir):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(6, numPartitions=1).select((9 - F.col("id")).alias("id"), (F.col("id") % 2).alias("month"))
+    write_partitioned(rows, f"{scratch_dir}/t", ["month"], sort_cols=["id"], dealt=True)
+    assert [r["id"] for r in spark.read.parquet(f"{scratch_dir}/t").where("month = 1").collect()] == [8, 6, 4]
+    assert spark.conf.get(setting) == before
+
+
 def test_streams_read_a_table_stored_as_a_folder(spark, scratch_dir):
     lines = raw_lines(spark, [(f"n{k}", f"2025-01-{k + 1:02d}", "1") for k in range(9)])
     lines.repartition(3).write.parquet(f"{scratch_dir}/invoice_lines.parquet")
