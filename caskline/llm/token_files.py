@@ -19,6 +19,7 @@ from struct import calcsize, pack, unpack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,25 +107,48 @@ class Code:
         return ids.ravel()[:count]
 
 
-def _encoded(batches: Iterator[pd.DataFrame], tokenizer_path: str, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
-    encoder, end = word_ids(tokenizer_path), int(end_id).to_bytes(4, "little")
+def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """``(doc_id, wide, ids)`` of every document: little-endian numbers of 16 bits each, or 32 where one is ``wide``."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = word_ids(tokenizer_path), int(end_id).to_bytes(4, "little")
+        for batch in batches:
+            ids = [np.frombuffer(encoder.encode(text.as_py()) + end, "<u4") for text in batch["text"]]
+            wide = [bool(x.max() >> 16) for x in ids]
+            short = [x.astype("<u4" if w else "<u2").tobytes() for x, w in zip(ids, wide)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(wide, pa.bool_()), pa.array(short, pa.binary())],
+                                             ["doc_id", "wide", "ids"])
+
+    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+            .mapInArrow(encode, "doc_id bigint, wide boolean, ids binary"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
+    """Document ids and token ids of successive documents, about ``BLOCK_IDS`` token ids at a time."""
+    names, held, waiting = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            yield doc_id, np.frombuffer(encoder.encode(text) + end, "<u4")
+        for name, wide, ids in zip(batch["doc_id"], batch["wide"], batch["ids"]):
+            names.append(name.as_py())
+            held.append(np.frombuffer(ids.as_py(), "<u4" if wide.as_py() else "<u2"))
+            waiting += len(held[-1])
+            if waiting >= BLOCK_IDS:
+                yield names, held
+                names, held, waiting = [], [], 0
+    if held:
+        yield names, held
 
 
-def id_counts(docs: DataFrame, tokenizer_path: str, end_id: int) -> np.ndarray:
+def id_counts(stored: DataFrame) -> np.ndarray:
     """How often each id occurs in the whole corpus; as many numbers as the vocabulary has entries."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(end_id + 1, np.int64)
-        for _, ids in _encoded(batches, tokenizer_path, end_id):
-            some = np.bincount(ids, minlength=len(total))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for _, held in _blocks(batches):
+            some = np.bincount(np.concatenate(held), minlength=len(total))
             some[:len(total)] += total
             total = some
-        yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    rows = (docs.select("doc_id", "text").mapInPandas(count, "id bigint, n bigint")
-            .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
+    rows = stored.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"].to_numpy(np.int64)] = rows["n"]
     return counts
@@ -136,43 +160,33 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     Each text is closed by ``end_id``; NULL and empty texts have only that.  Rows that repeat a
     ``doc_id`` are neighbours, and NULL ids come first.
     """
-    bits = code_lengths(id_counts(docs, tokenizer_path, end_id))
+    # The code needs the counts of all ids, so the ids are kept until then: texts are tokenized once.
+    stored = materialize(token_ids(docs, tokenizer_path, end_id))
+    bits = code_lengths(id_counts(stored))
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(bits)
         path, out, total = None, None, 0
-        held: list[tuple[int, np.ndarray]] = []
-
-        def flush() -> None:
-            ids = np.concatenate([x for _, x in held])
-            words, checkpoints = code.encode(ids)
-            out.write(pack(BLOCK_HEAD, len(held), len(ids), len(words)))
-            out.write(np.array([NO_ID if pd.isna(d) else int(d) for d, _ in held], "<i8").tobytes())
-            out.write(np.array([len(x) for _, x in held], "<u8").tobytes())
-            out.write(checkpoints.tobytes())
-            out.write(words.tobytes())
-            held.clear()
-
-        waiting = 0
-        for doc_id, ids in _encoded(batches, tokenizer_path, end_id):
+        for names, held in _blocks(batches):
             if out is None:
                 path, out = create(folder, ".ids")
                 table = zlib.compress(bits.tobytes())
                 out.write(MAGIC + pack("<I", len(table)) + table)
-            held.append((doc_id, ids))
-            waiting += len(ids)
+            ids = np.concatenate(held)
+            words, checkpoints = code.encode(ids)
+            out.write(pack(BLOCK_HEAD, len(held), len(ids), len(words)))
+            out.write(np.array([NO_ID if name is None else name for name in names], "<i8").tobytes())
+            out.write(np.array([len(x) for x in held], "<u8").tobytes())
+            out.write(checkpoints.tobytes())
+            out.write(words.tobytes())
             total += len(ids)
-            if waiting >= BLOCK_IDS:
-                flush()
-                waiting = 0
-        if held:
-            flush()
         if out is not None:
             out.close()
-            yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "path": [path], "ids": [total]})
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([path]),
+                                              pa.array([total])], ["part", "path", "ids"])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return materialize(ordered.mapInPandas(write, "part int, path string, ids bigint"))
+    ordered = stored.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    return materialize(ordered.mapInArrow(write, "part int, path string, ids bigint"))
 
 
 def read_token_files(files: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 from string import ascii_letters, punctuation
 from struct import pack
 from sys import byteorder
+from unicodedata import category
 
 CACHED_PIECES = 200_000
 SPACE_RUN = re.compile(r" (?=\s|$)")
@@ -109,15 +110,20 @@ BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 LONGEST_PART = 500
 
 
+def _byte_of() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    # Printable bytes are spelled as themselves, the others as the characters from 256 on.
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 class BytePairIds:
     """Ids of byte-level tokenizers whose vocabulary is in merging order, joined by rank: twice as fast as by words."""
 
     def __init__(self, path: str, vocabulary: dict[str, int]):
         from tiktoken import Encoding
-        # Printable bytes are spelled as themselves, the others as the characters from 256 on.
-        printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
-        others = [b for b in range(256) if b not in printable]
-        byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+        byte = _byte_of()
         self._words = WordIds(path)
         ranks = {bytes(map(byte.__getitem__, token)): rank for token, rank in vocabulary.items()
                  if token not in self._words.added}
@@ -138,19 +144,82 @@ class BytePairIds:
         return ids.tobytes()
 
 
+# The steps before joining of tokenizers that mark the ends of words: lower-case words, single digits, other runs.
+WORD_END = "</w>"
+WORD_END_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+WORD_END_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _latin(kind: str) -> str:
+    return "".join(re.escape(chr(c)) for c in range(0x180) if category(chr(c))[0] == kind)
+
+
+# Latin letters and common punctuation stay single characters in every normal form and are classed alike everywhere.
+NOT_LATIN = re.compile("[^\0-\x1b\x20-\u012f\u0131-\u017f\u2010-\u2027\u2030-\u205e]")
+# A part that is no word: a contraction's end, one digit or a run of other characters.
+BESIDE_WORDS = re.compile(rf"[^\s{_latin('L')}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<![{_latin('N')}])[^\s{_latin('L')}{_latin('N')}]*|)")
+
+
+class WordEndIds:
+    """Ids of tokenizers that mark the ends of words, joined by rank: Latin texts take half the time they take by words.
+
+    Each part of a text is closed by a space, which stands for the mark.
+    """
+
+    def __init__(self, path: str, tokenizer: dict):
+        from tiktoken import Encoding
+        byte, self._path = _byte_of(), path
+        self._added = [token["content"] for token in tokenizer["added_tokens"]]
+        ranks = {bytes(map(byte.__getitem__, token.removesuffix(WORD_END))) + b" " * token.endswith(WORD_END): rank
+                 for token, rank in tokenizer["model"]["vocab"].items() if token not in self._added}
+        self._parts = Encoding("word ends", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _words(self) -> WordIds:
+        return WordIds(self._path)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text; none for NULL."""
+        if not text:
+            return b""
+        if NOT_LATIN.search(text) or any(token in text for token in self._added):
+            return self._words.encode(text)
+        parts = BESIDE_WORDS.sub(r" \g<0> ", text.lower()).split()
+        if max(map(len, parts), default=0) > LONGEST_PART:
+            return self._words.encode(text)
+        return self._parts.encode_to_numpy(" ".join(parts) + " ").astype("<u4", copy=False).tobytes() if parts else b""
+
+
+def _marks_word_ends(tokenizer: dict) -> bool:
+    """Whether a tokenizer file describes byte pairs joined in order within the parts that ``WordEndIds`` makes."""
+    model, steps = tokenizer["model"], (tokenizer["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (tokenizer["normalizer"] == WORD_END_NORMALIZER and model["type"] == "BPE"
+            and model.get("end_of_word_suffix") == WORD_END
+            and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+            and (steps[0]["pattern"], steps[0]["behavior"], steps[0]["invert"]) == ({"Regex": WORD_END_PARTS}, "Removed", True)
+            and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"] and _joined_in_order(model))
+
+
+def _joined_in_order(model: dict) -> bool:
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    joined = [model["vocab"]["".join(pair)] for pair in pairs]
+    return joined == sorted(set(joined))
+
+
 def _is_ranked(tokenizer: dict) -> bool:
     """Whether a tokenizer file describes plain byte pairs numbered in the order in which they are joined."""
     model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
     if (tokenizer["normalizer"], splitter.get("type"), splitter.get("add_prefix_space"), model["type"]) != (
             None, "ByteLevel", False, "BPE"):
         return False
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-    joined = [model["vocab"]["".join(pair)] for pair in pairs]
-    return joined == sorted(set(joined))
+    return _joined_in_order(model)
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds | BytePairIds:
+def word_ids(path: str) -> WordIds | BytePairIds | WordEndIds:
     """The encoder of this worker process for one tokenizer file."""
     tokenizer = json.loads(Path(path).read_text())
+    if _marks_word_ends(tokenizer):
+        return WordEndIds(path, tokenizer)
     return BytePairIds(path, tokenizer["model"]["vocab"]) if _is_ranked(tokenizer) else WordIds(path)

@@ -9,8 +9,8 @@ from struct import unpack
 import pytest
 from pyspark.sql import functions as F
 
-from caskline.llm import mixing, warc
-from caskline.llm.token_ids import BytePairIds, word_ids
+from caskline.llm import mixing, token_files, token_ids, warc
+from caskline.llm.token_ids import BytePairIds, WordEndIds, word_ids
 
 
 def test_references_are_exact_and_repeated_ids_keep_their_payloads(spark, scratch_dir):
@@ -61,3 +61,37 @@ def test_ids_joined_by_rank_equal_the_tokenizers():
     for text in [*texts, "ab" * 100_000]:
         ids = encoder.encode(text)
         assert list(unpack(f"<{len(ids) // 4}I", ids)) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_ids_of_marked_words_equal_the_tokenizers(monkeypatch):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer, rng = word_ids(path), Tokenizer.from_file(path), random.Random(2)
+    assert isinstance(encoder, WordEndIds)
+    latin = [chr(c) for c in range(0x180) if not token_ids.NOT_LATIN.search(chr(c))]
+    pool = ["a", "B", "é", "ß", " ", "  ", "\n", "\xa0", "'s", "'", "'LL", "1", "²", "!", "—", "’", "…", "the", " of", "ing "]
+    texts = ["".join(rng.choices(pool, k=rng.randint(1, 30))) for _ in range(3000)]
+    texts += ["".join(rng.choices(latin, k=40)) for _ in range(1000)]
+    monkeypatch.setattr(WordEndIds, "_words", None)         # no text falls back to the slower way
+    for text in texts:
+        ids = encoder.encode(text)
+        assert list(unpack(f"<{len(ids) // 4}I", ids)) == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_token_files_tokenize_each_text_once(spark, scratch_dir):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        """Stands in for a tokenizer: one id per character, some beyond 16 bits."""
+        def encode(self, text):
+            calls.add(1)
+            return (text or "").encode("utf-32-le")
+
+    docs = spark.createDataFrame([(k, "a🙂b"[:k % 4]) for k in range(40)], "doc_id bigint, text string")
+    before, token_files.word_ids = token_files.word_ids, lambda _: Counting()
+    try:
+        found = token_files.read_token_files(token_files.write_token_files(docs, scratch_dir, "none")).collect()
+    finally:
+        token_files.word_ids = before
+    assert {r["doc_id"]: bytes(r["ids"]).decode("utf-32-le") for r in found} == {k: "a🙂b"[:k % 4] + "\1" for k in range(40)}
+    assert calls.value == 40
