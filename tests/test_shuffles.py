@@ -54,6 +54,33 @@ def test_appended_loads_are_not_shuffled(spark, scratch_dir, shuffles):
     assert len(spark.read.parquet(scratch_dir).inputFiles()) == 3
 
 
+@pytest.fixture()
+def one_file(spark, scratch_dir, monkeypatch):
+    """Lines stored in one file that is several times larger than a split may be."""
+    monkeypatch.setattr(incremental, "SPLIT_BYTES", 5000, raising=False)
+    raw_lines(spark, [{"invoice_line_no": f"n{k}"} for k in range(3000)]).coalesce(1).write.parquet(f"{scratch_dir}/invoice_lines.parquet")
+    return f"{scratch_dir}/invoice_lines.parquet"
+
+
+@pytest.mark.parametrize("by_month", [False])
+def test_landing_reads_large_files_in_parts(spark, one_file, scratch_dir, monkeypatch, by_month):
+    splits, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        if re.search(r"(?<!Broadcast)Exchange ", self._df._jdf.queryExecution().executedPlan().toString()):
+            splits.append(spark.read.parquet(one_file).rdd.getNumPartitions())
+        return write(self, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    lines, before = spark.read.parquet(one_file), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    if by_month:
+        landing.land_months(spark, lines, f"{scratch_dir}/landed", f"{scratch_dir}/progress")
+    else:
+        landing.land_batch(spark, lines, f"{scratch_dir}/landed")
+    assert splits and min(splits) > 1
+    assert landing.read_landed(spark, f"{scratch_dir}/landed").count() == 3000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_newest_version_wins_wherever_versions_lie(spark, monkeypatch, broadcast):
     monkeypatch.setattr(incremental, "CROWDED", 5)
