@@ -24,7 +24,7 @@ from caskline.functions.casts import to_iso_day
 from caskline.operators.compaction import compact
 from caskline.operators.dedup import newest_landed
 from caskline.operators.incremental import (is_keyed, is_missing_path, merge_partitions, newest_by_partition, note_keys,
-                                            partition_predicate, put_partition)
+                                            partition_predicate, put_partition, small_splits)
 from caskline.operators.materialize import materialize
 from caskline.sources.tables import RAW_COLUMNS
 
@@ -118,8 +118,9 @@ def land_months(spark: SparkSession, raw: DataFrame, target: str, progress: str,
     todo = [f for f in folders if f not in done and (months is None or f in set(months))]
     if not todo:
         return []
-    rows = materialize(newest_by_partition(with_month_folders(raw.select(*RAW_COLUMNS)), "invoice_line_no", PARTITIONS,
-                                           newest_first(), only=[Row(**dict(zip(PARTITIONS, f))) for f in todo]))
+    with small_splits(raw.sparkSession):
+        rows = materialize(newest_by_partition(with_month_folders(raw.select(*RAW_COLUMNS)), "invoice_line_no", PARTITIONS,
+                                               newest_first(), only=[Row(**dict(zip(PARTITIONS, f))) for f in todo]))
     keyed = is_keyed(spark, target)         # a table that batches are merged into keeps note of its keys
     for folder in todo:
         row = Row(**dict(zip(PARTITIONS, folder)))

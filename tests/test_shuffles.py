@@ -62,7 +62,7 @@ def one_file(spark, scratch_dir, monkeypatch):
     return f"{scratch_dir}/invoice_lines.parquet"
 
 
-@pytest.mark.parametrize("by_month", [False])
+@pytest.mark.parametrize("by_month", [True, False])
 def test_landing_reads_large_files_in_parts(spark, one_file, scratch_dir, monkeypatch, by_month):
     splits, write = [], DataFrameWriter.parquet
 
