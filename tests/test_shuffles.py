@@ -12,6 +12,7 @@ from builders import raw_lines
 from caskline import jobs
 from caskline.operators import incremental
 from caskline.sources import landing
+from caskline.streaming import jobs as streaming
 from compare import assert_same_rows, spark_rows
 
 
@@ -81,6 +82,17 @@ def test_landing_reads_large_files_in_parts(spark, one_file, scratch_dir, monkey
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
+def test_streams_read_large_files_in_parts(spark, one_file, scratch_dir, monkeypatch):
+    splits, land = [], streaming.land_batch
+
+    def land_batch(spark, batch, target):
+        splits.append(batch.rdd.getNumPartitions())
+        land(spark, batch, target)
+    monkeypatch.setattr(streaming, "land_batch", land_batch)
+    assert jobs.stream_land_lines(spark, scratch_dir).count() == 3000
+    assert min(splits) > 1
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_newest_version_wins_wherever_versions_lie(spark, monkeypatch, broadcast):
     monkeypatch.setattr(incremental, "CROWDED", 5)
